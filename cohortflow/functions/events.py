@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numbers import as_column
 from cohortflow.functions.text import lookup
-from cohortflow.functions.times import DAY, later_by
+from cohortflow.functions.times import DAY, epoch_micros, later_by
 from cohortflow.lifecycle import PLATFORM_OF_DEVICE
 
 # The order of a user's events. Times can tie, ids cannot.
@@ -25,6 +26,14 @@ def event_date() -> Column:
     return F.col("event_ts_utc").cast("date")
 
 
+def event_place() -> Column:
+    """One number that sorts like ``EVENT_ORDER``.
+
+    Its fixed width lets Spark aggregate it by hashing, where a struct would force a sort.
+    """
+    return epoch_micros("event_ts_utc").cast("decimal(18,0)") * Decimal(2**64) + F.col("event_id")
+
+
 def platform(platforms: Mapping[str, str] = PLATFORM_OF_DEVICE) -> Column:
     return F.coalesce(lookup("device_type", platforms), F.lit("other"))
 

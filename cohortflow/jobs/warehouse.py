@@ -60,7 +60,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         if name not in self._tables:
             path, key = f"{self.path}/{name}", _KEYS.get(name)
-            self._tables[name] = KeyedTable(self.spark, path, key) if key else Table(self.spark, path)
+            table = KeyedTable(self.spark, path, key) if key else Table(self.spark, path)
+            self._tables[name] = table
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
@@ -71,7 +72,9 @@ class Warehouse:
 
     def derive(self, names: Sequence[str], source: DataFrame) -> dict[str, DataFrame]:
         """Compute the named tables from ``source`` side by side, and return them as stored."""
-        return for_each(self.spark, names, lambda name: self.store(name, _DERIVATIONS[name](source)))
+        return for_each(
+            self.spark, names, lambda name: self.store(name, _DERIVATIONS[name](source))
+        )
 
     def build(self, raw: DataFrame) -> dict[str, DataFrame]:
         """Check and load ``raw``, derive all other tables, and return the seven by name."""

@@ -61,10 +61,14 @@ def unusual_accounts(events: DataFrame, min_score: float = 3.5) -> DataFrame:
         F.sum("event_count").alias("all_events"),
         *(F.percentile_approx(name, [0.9, 0.99]).alias(name) for name in signals),
     ).first()
-    rarity = {name: _rarity(F.col(name), *(normal[name] or (0, 0))) for name in signals}
-    strongest = F.greatest(*(record(score=score, signal=name) for name, score in rarity.items()))
-    # Going through onboarding again and again, from several countries at once, takes many people.
-    shared = F.least(*(rarity[name] for name in SHARING_SIGNALS)) >= min_score - 1
+    evidence = {
+        name: record(score=_rarity(F.col(name), *(normal[name] or (0, 0))), signal=name)
+        for name in signals
+    }
+    # One person may travel, or sign up twice; it takes many to do both all the time.
+    sharing = F.least(*(evidence[name] for name in SHARING_SIGNALS))
+    strongest = F.greatest(sharing, *(evidence[name] for name in AUTOMATION_SIGNALS))
+    shared = sharing["score"] >= min_score
     return (
         usage.withColumn("strongest", strongest)
         .where(F.col("strongest.score") >= min_score)

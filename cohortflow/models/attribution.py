@@ -27,10 +27,11 @@ def subscribe_attribution(events: DataFrame, goal: str = "subscribe") -> DataFra
     moves = count_moves(events, goal)
     visits = _visits(moves)
     chances = _chances_of_reaching(goal, moves)
-    rows = [
-        (state, count, chances[state], _chances_of_reaching(goal, moves, avoiding=state)[START])
-        for state, count in sorted(visits.items())
-    ]
+    rows = []
+    for state, count in sorted(visits.items()):
+        without = _chances_of_reaching(goal, moves, avoiding=state)[START]
+        # Avoiding a state cannot help, whatever the last digit of two separate solutions says.
+        rows.append((state, count, chances[state], min(without, chances[START])))
     return small_frame(
         events.sparkSession,
         rows,
@@ -40,7 +41,7 @@ def subscribe_attribution(events: DataFrame, goal: str = "subscribe") -> DataFra
 
 def count_moves(events: DataFrame, goal: str) -> Moves:
     """How often journeys move from each state to each other."""
-    timeline = with_next(events.select("user_id", "event_id", "event_name", "event_ts_utc"), following="event_name")
+    timeline = with_next(events, following="event_name")
     pairs = (
         with_running_count(timeline, "goals_so_far", is_event(goal))
         .where(F.col("goals_so_far") == is_event(goal).cast("int"))
@@ -74,7 +75,8 @@ def _chances_of_reaching(goal: str, moves: Moves, avoiding: str | None = None) -
 
     chances = dict.fromkeys(visits, 0.0)
     if states:
-        step = np.array([[moves.get((a, b), 0) / visits[a] for b in [*states, goal]] for a in states])
+        targets = [*states, goal]
+        step = np.array([[moves.get((a, b), 0) / visits[a] for b in targets] for a in states])
         solution = np.linalg.solve(np.eye(len(states)) - step[:, :-1], step[:, -1])
         chances.update(zip(states, solution.clip(0, 1).tolist(), strict=True))
     return chances

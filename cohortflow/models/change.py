@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from itertools import combinations
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cohortflow.models.signups import signup_profiles
 from cohortflow.sources.scratch import checkpoint
 
 _COUNTS = ("users_before", "converted_before", "users_after", "converted_after")
+_FALSE_ALARM_RATE = 0.05
 
 
 def explain_conversion_change(
@@ -33,7 +35,8 @@ def explain_conversion_change(
 
     Segments are ranked by ``z_score``, their contribution in the direction of the change over its
     standard error, so size alone wins nothing. One that scores no better than a broader segment
-    that contains it is left out.
+    that contains it is left out. Among so many, some score well by luck, so ``significant`` says
+    which hold up after a Bonferroni correction.
     """
     cells = checkpoint(_finest_segments(events, as_of, period_days))
     attributes = [name for name in cells.columns if name not in _COUNTS]
@@ -47,12 +50,12 @@ def explain_conversion_change(
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .select(conditions.alias("conditions"), *_COUNTS)
         .withColumns(_contribution(overall))
-        .where(F.col("z_score") > 0)
     )
+    by_chance = NormalDist().inv_cdf(1 - _FALSE_ALARM_RATE / max(segments.count(), 1))
     best_first = [F.desc("z_score"), F.col("segment")]
     effects = ("rate_effect", "mix_effect", "contribution", "overall_change")
     return (
-        _without_redundant(segments)
+        _without_redundant(segments.where(F.col("z_score") > 0))
         .withColumn("segment", F.array_join("conditions", " & "))
         .orderBy(*best_first)
         .limit(limit)
@@ -65,6 +68,7 @@ def explain_conversion_change(
             percent("converted_after", "users_after").alias("pct_after"),
             *(F.round(F.col(name) * 100, 3).alias(f"{name}_pp") for name in effects),
             F.round("z_score", 2).alias("z_score"),
+            (F.col("z_score") > by_chance).alias("significant"),
         )
     )
 
@@ -96,7 +100,8 @@ def _contribution(overall: dict[str, Column]) -> dict[str, Column]:
 
     share, own_rate, excess, variance = {}, {}, {}, {}
     for p in periods:
-        users, converted, everyone = F.col(f"users_{p}"), F.col(f"converted_{p}"), overall[f"users_{p}"]
+        users, converted = F.col(f"users_{p}"), F.col(f"converted_{p}")
+        everyone = overall[f"users_{p}"]
         squares = converted * (1 - average) ** 2 + (users - converted) * average**2
         share[p] = F.try_divide(users, everyone)
         own_rate[p] = F.try_divide(converted, users)
@@ -121,7 +126,7 @@ def _without_redundant(segments: DataFrame) -> DataFrame:
     # Each bit pattern below the full one picks a proper subset.
     patterns = F.sequence(F.lit(0), F.expr("shiftleft(1, size(conditions)) - 2"))
     subset = F.filter("conditions", lambda _, i: F.getbit("pattern", i) == 1)
-    broader = segments.select(F.col("conditions").alias("subset"), F.col("z_score").alias("to_beat"))
+    broader = segments.select("conditions", "z_score").toDF("subset", "to_beat")
     redundant = (
         segments.withColumn("pattern", F.explode(patterns))
         .where(F.col("pattern") > 0)

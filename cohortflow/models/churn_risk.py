@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_date, has_event, is_event
@@ -49,7 +49,7 @@ def _snapshots(events: DataFrame, dates: Sequence[date], span: int) -> DataFrame
     """Per date, the users active in the ``span`` days up to it: their past, and what followed."""
     ago, active = F.col("days_ago"), F.col("active")
 
-    def days_since(flag: str):
+    def days_since(flag: str) -> Column:
         return F.min(F.when(F.col(flag) & (ago >= 0), ago))
 
     subscribed, cancelled = days_since("subscribed"), days_since("cancelled")

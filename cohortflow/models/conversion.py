@@ -25,7 +25,7 @@ def conversion_drivers(events: DataFrame) -> DataFrame:
     """
     flags = {"mobile": platform() == "mobile"} | {n: F.col(n) > 0 for n in ONBOARDING_EVENTS}
     users = checkpoint(undecided_signups(events).withColumns(flags).select(*flags, "converted"))
-    model = fit_logistic(users, {n: F.col(n) for n in flags}, F.col("converted"), tolerance=1e-12)
+    model = fit_logistic(users, {n: F.col(n) for n in flags}, F.col("converted"), tolerance=1e-10)
     terms = [record(term="intercept", users=F.count("*"), coefficient=model.intercept)]
     terms += [
         record(term=name, users=F.count_if(name), coefficient=coefficient)

@@ -35,7 +35,8 @@ def onboarding_step_effects(events: DataFrame, as_of: date = CHURN_AS_OF) -> Dat
     signup_date = F.col("signup_time").cast("date")
     last_signup = as_of - timedelta(days=CONVERSION_DAYS)
     users = checkpoint(undecided_signups(events).where(signup_date <= last_signup))
-    largest = users.groupBy("country").count().orderBy(F.desc("count"), "country")
+    by_size = users.groupBy("country").count().orderBy(F.desc("count"), "country")
+    largest = [row.country for row in by_size.take(_COUNTRY_TERMS)]
     background = {
         "mobile": platform() == "mobile",
         "other_platform": platform() == "other",
@@ -44,7 +45,7 @@ def onboarding_step_effects(events: DataFrame, as_of: date = CHURN_AS_OF) -> Dat
         "night": F.hour("signup_time") < 6,
         "landed_first": F.col("earlier_landings") > 0,
         "landed_repeatedly": F.col("earlier_landings") > 1,
-        **{f"in {row.country}": F.col("country") == row.country for row in largest.take(_COUNTRY_TERMS)},
+        **{f"in {country}": F.col("country") == country for country in largest},
     }
     verified, in_trial = F.col("verify_email") > 0, F.col("start_trial") > 0
     steps = {

@@ -100,5 +100,6 @@ def daily_volume_alerts(
         .withColumn("history", F.sort_array(F.array(*weeks)))
         # Nulls sort first, so the history is complete if its first entry is there.
         .withColumn("baseline", F.when(history[0].isNotNull(), median))
-        .select("event_date", "event_name", volume, baseline, alert.otherwise("none").alias("alert"))
+        .withColumn("alert", alert.otherwise("none"))
+        .drop("history")
     )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.events import (
     event_date,
+    event_place,
     first_event,
     has_churned,
     has_event,
     is_event,
-    last_event,
     last_time,
 )
 from cohortflow.functions.numbers import percent
@@ -37,12 +37,13 @@ def user_last_activity(
 def churn_flags(
     last_activity: DataFrame, as_of: date = CHURN_AS_OF, inactive_days: int = INACTIVE_DAYS
 ) -> DataFrame:
-    """Add ``is_churned``: 1 if the user was last active ``inactive_days`` or more before ``as_of``.
+    """Add ``is_churned``: 1 if last active ``inactive_days`` or more before ``as_of``, else 0.
 
     Activity after ``as_of`` counts. ``churn_history`` gives the rate as it stood at the time.
     """
     churned = has_churned("last_active_date", as_of, inactive_days)
-    return last_activity.withColumn("is_churned", churned.cast("int"))
+    ever_active = last_activity.where(F.col("last_active_date").isNotNull())
+    return ever_active.withColumn("is_churned", churned.cast("int"))
 
 
 def recent_user_status(flags: DataFrame, limit: int = 20) -> DataFrame:
@@ -50,19 +51,27 @@ def recent_user_status(flags: DataFrame, limit: int = 20) -> DataFrame:
     return flags.orderBy(F.desc("last_active_date"), "user_id").limit(limit)
 
 
-def churn_by_cohort(flags: DataFrame, cohort: DataFrame, limit: int = 12) -> DataFrame:
-    """Churn in the newest signup months, among users who both signed up and were active."""
+def churn_by_cohort(
+    flags: DataFrame, cohort: DataFrame | None = None, limit: int = 12
+) -> DataFrame:
+    """Churn in the newest signup months, among users who both signed up and were active.
+
+    Without ``cohort``, the flags must carry the ``signup_date`` themselves.
+    """
+    users = flags if cohort is None else flags.join(cohort, "user_id")
     signup_month = MONTHLY.start_of(F.col("signup_date")).alias("signup_month")
-    months = _churn_rate(flags.join(cohort, "user_id"), signup_month)
+    months = _churn_rate(users.where(F.col("signup_date").isNotNull()), signup_month)
     return months.orderBy(F.desc("signup_month")).limit(limit)
 
 
-def churn_by_segment(flags: DataFrame, dim: DataFrame, by: str, distinct: bool = False) -> DataFrame:
+def churn_by_segment(
+    flags: DataFrame, dim: DataFrame | None, by: str, distinct: bool = False
+) -> DataFrame:
     """Churn for each value of a user attribute, among active users, signed up or not."""
     return _churn_rate(attach_segment(flags, dim, by, distinct), by).orderBy(by)
 
 
-def churn_by_device(flags: DataFrame, dim: DataFrame) -> DataFrame:
+def churn_by_device(flags: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Churn for every device type. A user counts once for each of their dimension rows."""
     return churn_by_segment(flags, dim, "device_type")
 
@@ -144,14 +153,14 @@ def cancel_versus_inactivity(
     events: DataFrame, as_of: date = CHURN_AS_OF, inactive_days: int = INACTIVE_DAYS
 ) -> DataFrame:
     """Users who ever subscribed, by whether they ended on a cancel and whether they went quiet."""
-    last_change = last_event("event_name", where=is_event("subscribe", "cancel"))
+    change = F.when(is_event("subscribe", "cancel"), event_place())
     churned = has_churned(last_time(*ACTIVITY_EVENTS), as_of, inactive_days)
     return (
         events.where(is_event("cancel", *ACTIVITY_EVENTS))
         .groupBy("user_id")
         .agg(
             has_event("subscribe").alias("subscribed"),
-            (last_change["event_name"] == "cancel").cast("int").alias("is_cancelled"),
+            F.max_by(is_event("cancel"), change).cast("int").alias("is_cancelled"),
             churned.cast("int").alias("is_churned"),
         )
         .where("subscribed")

@@ -1,4 +1,7 @@
-"""Conversion by market, device and signup cohort."""
+"""Conversion by market, device and signup cohort.
+
+Reports by segment take milestones and the user dimension, or ``dimensions.user_facts`` alone.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +22,7 @@ from cohortflow.functions.numbers import percent, quotient, wilson_interval
 from cohortflow.functions.rows import as_rows, record
 from cohortflow.functions.times import DAY, HOUR, MONTHLY, micros_between
 from cohortflow.lifecycle import CONVERSION_DAYS, PLATFORM_OF_DEVICE, SUBSCRIPTION_FUNNEL, Funnel
-from cohortflow.operators.dimensions import attach_segment
+from cohortflow.operators.dimensions import attach_segment, user_facts
 from cohortflow.operators.funnel import step_users
 from cohortflow.operators.quantiles import exact_quantiles
 from cohortflow.sources.scratch import checkpoint
@@ -28,7 +31,7 @@ _RATE = "landing_to_subscribe_pct"
 
 
 def conversion_by_segment(
-    milestones: DataFrame, dim: DataFrame, by: str, distinct: bool = False
+    milestones: DataFrame, dim: DataFrame | None, by: str, distinct: bool = False
 ) -> DataFrame:
     """Subscribers as a percentage of landers for each value of the user attribute ``by``."""
     return (
@@ -43,25 +46,25 @@ def conversion_by_segment(
 
 
 def conversion_by_country(
-    milestones: DataFrame, dim: DataFrame, limit: int = 5, ascending: bool = False
+    milestones: DataFrame, dim: DataFrame | None = None, limit: int = 5, ascending: bool = False
 ) -> DataFrame:
     """The best countries, those without landers first; with ``ascending`` the worst."""
     order = F.asc_nulls_last(_RATE) if ascending else F.desc_nulls_first(_RATE)
     return conversion_by_segment(milestones, dim, "country").orderBy(order, "country").limit(limit)
 
 
-def conversion_by_device(milestones: DataFrame, dim: DataFrame) -> DataFrame:
+def conversion_by_device(milestones: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Every device type, best first. A user counts once for each of their dimension rows."""
     devices = conversion_by_segment(milestones, dim, "device_type")
     return devices.orderBy(F.desc_nulls_first(_RATE), "device_type")
 
 
 def conversion_by_platform(
-    milestones: DataFrame, dim: DataFrame, platforms: Mapping[str, str] = PLATFORM_OF_DEVICE
+    events: DataFrame, platforms: Mapping[str, str] = PLATFORM_OF_DEVICE
 ) -> DataFrame:
     """Every platform. A user counts once on each platform that they used."""
-    with_platform = dim.withColumn("platform", platform(platforms))
-    return conversion_by_segment(milestones, with_platform, "platform", distinct=True)
+    facts = user_facts(events.withColumn("platform", platform(platforms)), by=["platform"])
+    return conversion_by_segment(facts, None, "platform")
 
 
 def market_comparison(events: DataFrame, z: float = 1.96) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.events import first_event
+from cohortflow.functions.events import first_event, first_time, last_time
+from cohortflow.lifecycle import ACTIVITY_EVENTS, SUBSCRIPTION_FUNNEL
 
 FACT_SCHEMA = (
     "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, "
@@ -42,13 +45,33 @@ def dim_users_unique(events: DataFrame) -> DataFrame:
     )
 
 
+def user_facts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each user's milestones, ``signup_date`` and ``last_active_date``, from one pass.
+
+    With ``by``, a user has a row for each combination of those attributes that they were seen
+    with, and every such row holds the facts of all their events. That equals a join of the
+    per-user tables with the dimension, which would scan the log once for each of them.
+    """
+    facts = {step.time: (first_time(step.event), F.min) for step in SUBSCRIPTION_FUNNEL.steps}
+    facts["signup_date"] = (first_time("signup").cast("date"), F.min)
+    facts["last_active_date"] = (last_time(*ACTIVITY_EVENTS).cast("date"), F.max)
+    rows = events.groupBy("user_id", *by).agg(*(fact.alias(n) for n, (fact, _) in facts.items()))
+    if not by:
+        return rows
+    user = Window.partitionBy("user_id")
+    return rows.withColumns({name: merge(name).over(user) for name, (_, merge) in facts.items()})
+
+
 def attach_segment(
-    per_user: DataFrame, dim: DataFrame, by: str, distinct: bool = False
+    per_user: DataFrame, dim: DataFrame | None, by: str, distinct: bool = False
 ) -> DataFrame:
     """Add the user attribute ``by`` to rows that have a ``user_id``.
 
     A row is repeated for each of the user's dimension rows, or with ``distinct`` for each of the
-    user's values of ``by``.
+    user's values of ``by``. Without ``dim``, the rows are taken to be repeated that way already,
+    as those of ``user_facts`` are.
     """
+    if dim is None:
+        return per_user
     segments = dim.select("user_id", by)
     return per_user.join(segments.distinct() if distinct else segments, "user_id")

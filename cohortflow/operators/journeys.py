@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.events import first_event, has_event, last_event
+from cohortflow.functions.events import event_place, first_event, has_event, is_event, last_event
 from cohortflow.functions.numbers import percent
+from cohortflow.functions.rows import record
 from cohortflow.functions.times import MINUTE, SECOND, floor_time, micros_between
-from cohortflow.lifecycle import SESSION_GAP_MINUTES
-from cohortflow.operators.quantiles import exact_quantiles
+from cohortflow.lifecycle import LIFECYCLE_EVENTS, SESSION_GAP_MINUTES
+from cohortflow.operators.quantiles import quantiles_of_counts
 from cohortflow.operators.timeline import with_next
+from cohortflow.sources.scratch import checkpoint
 
 
 def classify_users(events: DataFrame) -> DataFrame:
@@ -36,20 +40,20 @@ def event_gaps(events: DataFrame) -> DataFrame:
 def event_transitions(events: DataFrame) -> DataFrame:
     """For each pair of consecutive event names: how often, by how many users, and how fast."""
     pair = ["from_event", "to_event"]
-    moves = (
+    # Both groupings come from one pass, so the events are sorted only once.
+    counts = checkpoint(
         with_next(events, to_event="event_name", next_time="event_ts_utc")
         .where(F.col("to_event").isNotNull())
-        .select(
-            "user_id",
-            F.col("event_name").alias("from_event"),
-            "to_event",
-            micros_between("event_ts_utc", "next_time").alias("micros"),
-        )
+        .withColumnRenamed("event_name", "from_event")
+        .withColumn("value", micros_between("event_ts_utc", "next_time"))
+        .groupingSets([[*pair, "user_id"], [*pair, "value"]], *pair, "user_id", "value")
+        .agg(F.count("*").alias("n"))
     )
-    users = moves.groupBy(*pair).agg(F.count_distinct("user_id").alias("users"))
+    per_user = F.col("value").isNull()
+    users = counts.where(per_user).groupBy(*pair).agg(F.count("*").alias("users"))
     leaving = F.sum("sample_size").over(Window.partitionBy("from_event"))
     return (
-        exact_quantiles(moves, "micros", {"median": 0.5}, by=pair)
+        quantiles_of_counts(counts.where(~per_user), {"median": 0.5}, by=pair)
         .join(users, pair)
         .select(
             *pair,
@@ -61,19 +65,18 @@ def event_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def journey_paths(events: DataFrame) -> DataFrame:
+def journey_paths(events: DataFrame, names: Sequence[str] = LIFECYCLE_EVENTS) -> DataFrame:
     """The orders in which users first meet each event, ranked by their users.
 
     A journey holds each known name once at most, so eight names make fewer than 110,000 of them,
     which is all that the final ranking can ever see.
     """
-    names_in_order = F.sort_array(F.collect_list(F.struct("first", "event_name")))["event_name"]
+    firsts = (record(place=F.min(F.when(is_event(n), event_place())), name=n) for n in names)
+    met = F.filter("firsts", lambda first: first["place"].isNotNull())
     return (
-        events.groupBy("user_id", "event_name")
-        .agg(first_event().alias("first"))
-        .groupBy("user_id")
-        .agg(F.array_join(names_in_order, ">").alias("journey"))
-        .groupBy("journey")
+        events.groupBy("user_id")
+        .agg(F.array(*firsts).alias("firsts"))
+        .groupBy(F.array_join(F.sort_array(met)["name"], ">").alias("journey"))
         .agg(F.count("*").alias("users"))
         .withColumns(
             {

@@ -1,20 +1,25 @@
-"""Funnels whose steps must come in order and within a time limit."""
+"""Funnels whose steps must come in order and within a time limit.
+
+Each event name is given a letter. A stretch of a user's events is then a text, the steps of a
+funnel are a word, and a regular expression finds where each step is made.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import EVENT_ORDER, is_event
 from cohortflow.functions.numbers import percent, quotient
-from cohortflow.functions.text import lower_trimmed
-from cohortflow.functions.times import DAY, epoch_micros
+from cohortflow.functions.text import lookup, lower_trimmed
+from cohortflow.functions.times import DAY, later_by
 from cohortflow.lifecycle import CONVERSION_DAYS
 from cohortflow.operators.skew import sample_limit
 from cohortflow.operators.timeline import sliced
+from cohortflow.sources.datasets import small_frame
 
 # The most events, and the most thinned slices, that are gathered into one array.
 CHUNK_EVENTS = 10_000
@@ -31,43 +36,40 @@ def ordered_funnels(
     its first step, and makes each further step with the first matching event after the last one.
     All funnels share one shuffle of the events.
     """
-    by_index = Window.partitionBy("funnel_name").orderBy("step_index")
-    steps = definitions.withColumn("event_name", lower_trimmed("event_name"))
-    funnels = defaultdict(list)
-    for step in sorted(steps.collect(), key=lambda step: step.step_index):
-        funnels[step.funnel_name].append(step.event_name)
-    patterns = list(funnels.values())
-
-    def steps_reached(pattern: Column) -> Column:
-        times = _match(F.col("journey"), pattern)["at"]
-        return F.aggregate(
-            times,
-            F.lit([]).cast("array<bigint>"),
-            lambda kept, at: F.when(at - F.get(kept, 0) > within_days * DAY, kept).otherwise(
-                F.array_append(kept, at)
-            ),
-            F.size,
+    listed = definitions.select("funnel_name", "step_index", lower_trimmed("event_name")).collect()
+    letters: dict[str, str] = {}
+    words: dict[str, str] = defaultdict(str)
+    rows = []
+    for funnel, index, name in sorted(listed):
+        words[funnel] += letters.setdefault(name, chr(ord("A") + len(letters)))
+        rows.append((funnel, index, name, words[funnel]))
+    steps = small_frame(
+        events.sparkSession,
+        rows,
+        "funnel_name string, step_index int, event_name string, steps_so_far string",
+    )
+
+    users = F.lit(0).cast("bigint")
+    if rows:
+        lettered = events.where(is_event(*letters)).select(
+            "user_id", *EVENT_ORDER, lookup("event_name", letters).alias("letter")
         )
+        counts = (
+            F.struct(F.lit(word), F.count_if(_completes(word, within_days)))
+            for word in sorted({row[-1] for row in rows})
+        )
+        journeys = _short_journeys(lettered, words.values())
+        users = journeys.agg(F.map_from_entries(F.array(*counts))).scalar()[F.col("steps_so_far")]
 
-    funnel_name = F.get(F.lit(list(funnels)).cast("array<string>"), F.col("funnel"))
-    depths = (
-        _decisive_events(events, patterns)
-        .select(F.posexplode(F.transform(_literal(patterns), steps_reached)).alias("funnel", "depth"))
-        .groupBy("funnel", "depth")
-        .agg(F.count("*").alias("users"))
-        .withColumn("funnel_name", funnel_name)
-    )
-    reached = F.when(F.col("depth") >= F.col("position"), F.col("users")).otherwise(0)
+    entered = F.first("users").over(Window.partitionBy("funnel_name").orderBy("step_index"))
     return (
-        steps.withColumn("position", F.row_number().over(by_index))
-        .join(depths, "funnel_name", "left")
-        .groupBy("funnel_name", "step_index", "event_name")
-        .agg(F.sum(reached).alias("users"))
-        .withColumn("pct_of_entered", percent("users", F.first("users").over(by_index)))
+        steps.withColumn("users", users)
+        .withColumn("pct_of_entered", percent("users", entered))
+        .drop("steps_so_far")
     )
 
 
-def _decisive_events(events: DataFrame, patterns: Sequence[list[str]]) -> DataFrame:
+def _short_journeys(events: DataFrame, words: Collection[str]) -> DataFrame:
     """Per user, a short ``journey`` on which every funnel matches as it does on all their events.
 
     Within a stretch of consecutive events, only those matter that a funnel would pick when it
@@ -75,43 +77,36 @@ def _decisive_events(events: DataFrame, patterns: Sequence[list[str]]) -> DataFr
     the stretch. So stretches are thinned to them, joined and thinned again, and no array ever
     holds a heavy user's whole history.
     """
-    names = sorted({name for pattern in patterns for name in pattern})
-    remainders = sorted({tuple(p[done:]) for p in patterns for done in range(len(p))})
-    # No steps are done yet at the start of a user's history.
-    awaited = F.when(F.col("is_start"), _literal(patterns)).otherwise(_literal(remainders))
-    picked = F.flatten(F.transform(awaited, lambda pattern: _match(F.col("journey"), pattern)))
-
-    def join_stretches(stretches: DataFrame, *keys: Column | str) -> DataFrame:
-        journey = F.sort_array(F.array_distinct(F.flatten(F.collect_list(picked))))
-        return stretches.groupBy("user_id", *keys).agg(
-            journey.alias("journey"), F.bool_or("is_start").alias("is_start")
-        )
+    runs = sorted({w[i : j + 1] for w in words for i in range(len(w)) for j in range(i, len(w))})
+    picked = F.array_remove(F.array_distinct(F.array(*map(_position, runs))), 0)
+    thinned = F.when(
+        F.size("journey") > len(runs),
+        F.transform(picked, lambda position: F.element_at("journey", position)),
+    ).otherwise(F.col("journey"))
+
+    def gather(rows: DataFrame, content: Column, *keys: Column | str) -> DataFrame:
+        gathered = rows.groupBy("user_id", *keys).agg(F.sort_array(content).alias("journey"))
+        return gathered.withColumn("text", F.array_join("journey.letter", ""))
 
     rank = F.row_number().over(Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER))
-    event = F.struct(epoch_micros("event_ts_utc").alias("at"), "event_id", "event_name")
-    chunks = (
-        sliced(events.where(is_event(*names)))
-        .withColumn("chunk", quotient(rank - 1, CHUNK_EVENTS))
-        .groupBy("user_id", "slice", "chunk")
-        .agg(F.sort_array(F.collect_list(event)).alias("journey"))
-        .withColumn("is_start", (F.coalesce("slice", F.lit(0)) == 0) & (F.col("chunk") == 0))
-    )
-    stretches = join_stretches(chunks, "slice")
+    chunked = sliced(events).withColumn("chunk", quotient(rank - 1, CHUNK_EVENTS))
+    stretches = gather(chunked, F.collect_list(F.struct(*EVENT_ORDER, "letter")), "slice", "chunk")
+
+    joined = F.flatten(F.collect_list(thinned))
+    stretches = gather(stretches, joined, "slice")
     if sample_limit(events.sparkSession) > CHUNK_SLICES:
-        stretches = join_stretches(stretches, quotient(F.col("slice"), CHUNK_SLICES))
-    return join_stretches(stretches)
-
-
-def _match(journey: Column, pattern: Column) -> Column:
-    """The events of a journey that make a pattern's steps, each as early as possible."""
-    return F.aggregate(
-        journey,
-        F.slice(journey, 1, 0),
-        lambda made, event: F.when(
-            event["event_name"] == F.get(pattern, F.size(made)), F.concat(made, F.array(event))
-        ).otherwise(made),
-    )
+        stretches = gather(stretches, joined, quotient(F.col("slice"), CHUNK_SLICES))
+    return gather(stretches, joined)
+
+
+def _position(word: str) -> Column:
+    """Where in ``text`` the last step of ``word`` is made at the earliest, from 1; 0 if never."""
+    codes = (rf"\x{{{ord(letter):x}}}" for letter in word)
+    skip_to_each = "".join(f"[^{code}]*+{code}" for code in codes)
+    return F.length(F.regexp_extract("text", rf"\A{skip_to_each}", 0))
 
 
-def _literal(patterns: Sequence[Sequence[str]]) -> Column:
-    return F.lit([list(pattern) for pattern in patterns]).cast("array<array<string>>")
+def _completes(word: str, within_days: int) -> Column:
+    """Whether the ``journey`` makes all steps of ``word`` within ``within_days`` of the first."""
+    first, last = (F.get("journey", _position(steps) - 1) for steps in (word[0], word))
+    return last["event_ts_utc"] <= later_by(first["event_ts_utc"], within_days * DAY)

@@ -19,20 +19,25 @@ def exact_quantiles(
 
     Returns ``by``, ``sample_size`` and an exact decimal column for each entry of
     ``probabilities``. The columns of ``by`` must not be null.
+    """
+    values = rows.select(*by, F.col(micros).cast("bigint").alias("value"))
+    for name in values.columns:
+        values = values.where(F.col(name).isNotNull())
+    counts = values.groupBy(*by, "value").agg(F.count("*").alias("n"))
+    return quantiles_of_counts(counts, probabilities, by)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    """``exact_quantiles`` from one row per group and ``value``, which occurs ``n`` times.
 
     Spark's ``percentile`` holds all of a group's values in memory. Here a histogram finds the
     buckets that hold the wanted ranks, and only those buckets are ranked. Whatever the number of
     rows, a window sees at most 2 million buckets per year of duration, or the 17 million distinct
     values that fit into one bucket.
     """
-    by = list(by)
-    counts = (
-        rows.where(F.col(micros).isNotNull())
-        .dropna(subset=by)
-        .groupBy(*by, F.col(micros).cast("bigint").alias("value"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("bucket", F.shiftright("value", _BUCKET_BITS))
-    )
+    counts = counts.withColumn("bucket", F.shiftright("value", _BUCKET_BITS))
     positions = {
         name: (F.col("sample_size") - 1) * F.lit(Decimal(str(probability)))
         for name, probability in probabilities.items()

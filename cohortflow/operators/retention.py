@@ -41,6 +41,25 @@ def activity_offsets(cohort: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def offsets_from_events(events: DataFrame) -> DataFrame:
+    """``activity_offsets`` from one pass over the events, for when its inputs are not stored."""
+    days = _numbered_days(events.where(is_event("signup", *ACTIVITY_EVENTS)))
+    return days.where(F.col("day_number").isNotNull())
+
+
+def _numbered_days(events: DataFrame, *by: str) -> DataFrame:
+    """A row per user, date and ``by``, with a ``day_number`` if a signed-up user was active."""
+    day = F.col("activity_date")
+    signup_date = F.min(F.when(F.col("signed_up"), day)).over(Window.partitionBy("user_id"))
+    day_number = F.when(F.col("active"), F.datediff(day, "signup_date"))
+    return (
+        events.groupBy("user_id", event_date().alias("activity_date"), *by)
+        .agg(has_event("signup").alias("signed_up"), has_event(*ACTIVITY_EVENTS).alias("active"))
+        .withColumn("signup_date", signup_date)
+        .select("user_id", "signup_date", day, day_number.alias("day_number"), *by)
+    )
+
+
 def retention_matrix(
     offsets: DataFrame, days: Sequence[int] = RETENTION_DAYS, limit: int = 30
 ) -> DataFrame:
@@ -66,13 +85,7 @@ def retention_by_segment(
     A user counts once under each of their values, with all of their activity.
     """
     per_user = offsets.groupBy("user_id").agg(*_active_on(days))
-    return (
-        attach_segment(per_user, dim, by, distinct=True)
-        .groupBy(by)
-        .agg(*(F.sum(name).alias(name) for name in per_user.columns[1:]))
-        .select(by, *_retention_rates(days))
-        .orderBy(by)
-    )
+    return _pooled_rates(attach_segment(per_user, dim, by, distinct=True), by, days)
 
 
 def retention_by_device(
@@ -81,10 +94,35 @@ def retention_by_device(
     return retention_by_segment(offsets, dim, "device_type", days)
 
 
+def segment_retention_from_events(
+    events: DataFrame, by: str, days: Sequence[int] = RETENTION_DAYS
+) -> DataFrame:
+    """``retention_by_segment`` from one pass over the events, where its inputs would take three."""
+    user = Window.partitionBy("user_id")
+    on_any_segment = {name: F.least(F.max(name).over(user), F.lit(1)) for name in _day_names(days)}
+    users = (
+        _numbered_days(events, by)
+        .groupBy("user_id", by)
+        .agg(*_active_on(days), F.count("day_number").alias("active_days"))
+        .withColumns({**on_any_segment, "active_days": F.max("active_days").over(user)})
+        .where(F.col("active_days") > 0)
+    )
+    return _pooled_rates(users, by, days)
+
+
+def _pooled_rates(users: DataFrame, by: str, days: Sequence[int]) -> DataFrame:
+    totals = users.groupBy(by).agg(*(F.sum(name).alias(name) for name in _day_names(days)))
+    return totals.select(by, *_retention_rates(days)).orderBy(by)
+
+
+def _day_names(days: Sequence[int]) -> dict[str, int]:
+    return {"d0_users": 0} | {f"d{day}_retained": day for day in days}
+
+
 def _active_on(days: Sequence[int]) -> list[Column]:
     # Offsets are unique per user and day, so plain counts are counts of distinct users.
-    names = {"d0_users": 0} | {f"d{day}_retained": day for day in days}
-    return [F.count_if(F.col("day_number") == day).alias(name) for name, day in names.items()]
+    day_number = F.col("day_number")
+    return [F.count_if(day_number == day).alias(name) for name, day in _day_names(days).items()]
 
 
 def _retention_rates(days: Sequence[int]) -> list[Column]:

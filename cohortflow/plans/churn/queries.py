@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators import churn, retention
-from cohortflow.plans.inputs import cleaned_events, new_warehouse, user_dimension
+from cohortflow.operators import churn, dimensions, retention
+from cohortflow.plans.inputs import cleaned_events, dimension_facts, new_warehouse
 
 
 def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's last activity, and report churn for the newest 12 signup months."""
     events = cleaned_events(spark, data_dir)
-    stored = new_warehouse(spark).derive(["user_last_activity"], events)["user_last_activity"]
-    return churn.churn_by_cohort(churn.churn_flags(stored), retention.signup_cohort(events))
+    tables = new_warehouse(spark).derive(["user_last_activity", "signup_cohort"], events)
+    flags = churn.churn_flags(tables["user_last_activity"])
+    return churn.churn_by_cohort(flags, tables["signup_cohort"])
 
 
 def user_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,13 @@ def recent_user_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn in the newest 12 signup months, without storing any table."""
-    cohort = retention.signup_cohort(cleaned_events(spark, data_dir))
-    return churn.churn_by_cohort(churn_flags(spark, data_dir), cohort)
+    facts = dimensions.user_facts(cleaned_events(spark, data_dir))
+    return churn.churn_by_cohort(churn.churn_flags(facts))
 
 
 def churn_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn for every device type."""
-    return churn.churn_by_device(churn_flags(spark, data_dir), user_dimension(spark, data_dir))
+    return churn.churn_by_device(churn.churn_flags(dimension_facts(spark, data_dir)))
 
 
 def churn_history(spark: SparkSession, data_dir: str) -> DataFrame:

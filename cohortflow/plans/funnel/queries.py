@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.lifecycle import Funnel
 from cohortflow.operators import attempts, changes, cleaning, conversion, funnel, ordered_funnel
-from cohortflow.plans.inputs import cleaned_events, milestones, user_dimension
+from cohortflow.plans.inputs import cleaned_events, dimension_facts, milestones
 from cohortflow.sources.datasets import (
     read_event_feed,
     read_funnel_steps,
@@ -85,27 +85,21 @@ def engagement_gap_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five countries by conversion from landing to subscription."""
-    return conversion.conversion_by_country(
-        milestones(spark, data_dir), user_dimension(spark, data_dir)
-    )
+    return conversion.conversion_by_country(dimension_facts(spark, data_dir))
 
 
 def conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion from landing to subscription for every device type."""
-    return conversion.conversion_by_device(
-        milestones(spark, data_dir), user_dimension(spark, data_dir)
-    )
+    return conversion.conversion_by_device(dimension_facts(spark, data_dir))
 
 
 def conversion_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion from landing to subscription on the web, on phones and elsewhere."""
-    return conversion.conversion_by_platform(
-        milestones(spark, data_dir), user_dimension(spark, data_dir)
-    )
+    return conversion.conversion_by_platform(cleaned_events(spark, data_dir))
 
 
 def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's conversion with a confidence interval, to tell real differences from noise."""
+    """Every country's conversion with a confidence interval, to tell differences from noise."""
     return conversion.market_comparison(cleaned_events(spark, data_dir))
 
 

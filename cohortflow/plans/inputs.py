@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.jobs.warehouse import Warehouse
 from cohortflow.operators.cleaning import stage_events
-from cohortflow.operators.dimensions import dim_users
+from cohortflow.operators.dimensions import dim_users, user_facts
 from cohortflow.operators.funnel import user_milestones
 from cohortflow.sources.csv_files import CsvInbox, restore_exports
 from cohortflow.sources.datasets import read_csv_lines, read_raw_events
@@ -26,6 +26,11 @@ def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_users(cleaned_events(spark, data_dir))
 
 
+def dimension_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the user dimension, each with its user's milestones and last activity."""
+    return user_facts(cleaned_events(spark, data_dir), by=["country", "device_type"])
+
+
 def csv_inbox(spark: SparkSession, data_dir: str) -> CsvInbox:
     """The archived exports, laid out as files again."""
     return restore_exports(read_csv_lines(spark, data_dir), scratch_folder(spark, "exports"))

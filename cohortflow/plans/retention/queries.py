@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import engagement, retention
-from cohortflow.plans.inputs import cleaned_events, new_warehouse, user_dimension
+from cohortflow.plans.inputs import cleaned_events, new_warehouse
 
 
 def retention_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,7 @@ def signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active day of each signed-up user, numbered from their signup date."""
-    return retention.activity_offsets(
-        signup_cohort(spark, data_dir), daily_activity(spark, data_dir)
-    )
+    return retention.offsets_from_events(cleaned_events(spark, data_dir))
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +38,7 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day 1, 7 and 30 retention for every device type."""
-    return retention.retention_by_device(
-        activity_offsets(spark, data_dir), user_dimension(spark, data_dir)
-    )
+    return retention.segment_retention_from_events(cleaned_events(spark, data_dir), "device_type")
 
 
 def weekly_retention_triangle(spark: SparkSession, data_dir: str) -> DataFrame:

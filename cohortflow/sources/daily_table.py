@@ -25,6 +25,7 @@ class DailyTable:
         """``schema`` declares all columns, the last of which is ``event_date``."""
         self.spark = spark
         self._schema = schema
+        self._scans: dict[str, DataFrame] = {}
         self._writes = VersionedFolder(spark, f"{path}/days")
         self._index = Table(
             spark, f"{path}/index", "event_date date, row_count bigint, version string"
@@ -66,7 +67,11 @@ class DailyTable:
         return sizes.withColumn("version", F.lit(version))
 
     def _scan(self, version: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(f"{self._writes.path}/{version}")
+        # A version never changes, so its folders need listing only once.
+        if version not in self._scans:
+            reader = self.spark.read.schema(self._schema)
+            self._scans[version] = reader.parquet(f"{self._writes.path}/{version}")
+        return self._scans[version]
 
 
 def _is_one_of(days: Collection[date]) -> Column:

@@ -112,12 +112,13 @@ class KeyedTable(Table):
             if not version.full
         )
         changes = reduce(DataFrame.unionByName, upserts)
+        values = [name for name in changes.columns if name not in self.key]
         newest = (
             changes.groupBy(*self.key)
-            .agg(F.max_by(F.struct(*oldest.columns, "_deleted"), "_version").alias("row"))
+            .agg(F.max_by(F.struct(*values), "_version").alias("row"))
             .where(~F.col("row._deleted"))
-            .select("row.*")
-            .drop("_deleted")
+            .select(*self.key, "row.*")
+            .select(*oldest.columns)
         )
         if not versions[0].full:
             return newest

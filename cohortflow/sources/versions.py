@@ -7,7 +7,7 @@ marker file is in it::
     fact_events/00000001-full/          superseded by the next full version
     fact_events/00000002-full/          no marker: half-written and ignored
     fact_events/00000003-full/          the table starts here
-    fact_events/00000004-part-batch7/   and includes this addition
+    fact_events/00000004-part-batch-7/  and includes this addition
 
 Nothing is deleted or overwritten. A folder has one writer at a time, and any number of readers.
 """

@@ -6,7 +6,7 @@ delivery can contradict it, so none is ever withdrawn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import is_event
@@ -40,7 +40,9 @@ class ChurnAlerts(StreamJob):
         super().__init__(spark, target)
         self.inactive_days = inactive_days
         self.alerts = Table(
-            spark, f"{target}/churn_alerts", "user_id bigint, last_active_date date, churn_date date"
+            spark,
+            f"{target}/churn_alerts",
+            "user_id bigint, last_active_date date, churn_date date",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ class UnverifiedSignups(StreamJob):
         before = self.pending.read()
         arrived = batch.withColumn("earliest", F.col("time")).withColumnRenamed("time", "latest")
         pending = self.pending.replace(
-            # What the previous batch decided leaves now, with the verifications that only it needed.
+            # Signups that the previous batch decided leave now, as do their verifications.
             before.where(decided_after >= _clock(before))
             .unionByName(arrived)
             .groupBy("kind", "user_id", "at")
@@ -143,5 +145,5 @@ class UnverifiedSignups(StreamJob):
         )
 
 
-def _clock(pending: DataFrame):
+def _clock(pending: DataFrame) -> Column:
     return time_literal(pending.where(F.col("kind") == "clock").agg(F.max("latest")).first()[0])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cohortflow.functions.events import event_date
 from cohortflow.functions.rows import as_rows, record
 from cohortflow.functions.times import HOUR, floor_time, from_instant, to_instant
-from cohortflow.jobs.parallel import for_each
 from cohortflow.lifecycle import ACTIVITY_EVENTS, RETENTION_DAYS, SUBSCRIPTION_FUNNEL, Funnel
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.retention import activity_offsets, daily_activity, signup_cohort
@@ -44,7 +43,10 @@ class HourlyEvents(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = to_instant(floor_time("event_ts_utc", HOUR))
-        ids = [record(is_user=False, id=F.col("event_id")), record(is_user=True, id=F.col("user_id"))]
+        ids = [
+            record(is_user=False, id=F.col("event_id")),
+            record(is_user=True, id=F.col("user_id")),
+        ]
         members = (
             stage_events(stream)
             .where(is_timely() & F.col("event_id").isNotNull())
@@ -128,7 +130,7 @@ class FunnelCounts(StreamJob):
 
 
 class CohortRetention(StreamJob):
-    """Keeps the stored cohorts' active days and their day-N counts current, however late events are.
+    """Keeps the stored cohorts' active days and day-N counts current, however late events are.
 
     Cohorts are fixed by ``seed``; users outside them are ignored.
     """
@@ -149,16 +151,16 @@ class CohortRetention(StreamJob):
 
     def seed(self, events: DataFrame) -> None:
         """Start the tables from the cleaned history. Once that is done, this does nothing."""
-        sources = {
-            "cohort": (self.cohort, signup_cohort(events)),
-            "activity": (self.activity, _by_date(daily_activity(events))),
-        }
-        stored = for_each(self.spark, sources, lambda name: Table.replace(*sources[name], "history"))
-        nobody = F.lit(0).cast("bigint")
-        grid = stored["cohort"].select("signup_date").distinct()
-        grid = grid.select("*", F.explode(F.lit(self.days)).alias("day_number"), *_users(nobody, nobody))
-        active = self._count(stored["activity"], stored_users=F.count("*"))
-        self.counts.upsert(grid.unionByName(active), "history")
+        cohort = self.cohort.replace(signup_cohort(events), "history")
+        # Sorted, so that Parquet's statistics let a batch skip the dates that it does not touch.
+        by_date = daily_activity(events).sortWithinPartitions("activity_date")
+        activity = self.activity.replace(by_date, "history")
+        zeros = (
+            cohort.select("signup_date")
+            .distinct()
+            .select("*", F.explode(F.lit(self.days)).alias("day_number"), *_users(0, 0))
+        )
+        self.counts.upsert(zeros.unionByName(self._count(activity, F.count("*"))), "history")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_events(stream, ACTIVITY_EVENTS).select("user_id", "event_name", "event_ts_utc")
@@ -173,13 +175,13 @@ class CohortRetention(StreamJob):
         )
         # Counting the rows as stored gives the same increments if the batch has to be run again.
         added = self.activity.append(unseen, label)
-        self.counts.upsert(self._count(added, stored_users=F.lit(0).cast("bigint")), label)
+        self.counts.upsert(self._count(added, stored_users=0), label)
 
     def result(self) -> DataFrame:
         """Per cohort and day, the users active in the history, and in history or stream."""
         return self.counts.read()
 
-    def _count(self, activity: DataFrame, stored_users: Column) -> DataFrame:
+    def _count(self, activity: DataFrame, stored_users: Column | int) -> DataFrame:
         return (
             activity_offsets(self.cohort.read(), activity)
             .where(F.col("day_number").isin(self.days))
@@ -188,10 +190,8 @@ class CohortRetention(StreamJob):
         )
 
 
-def _users(stored: Column, current: Column) -> list[Column]:
-    return [stored.alias("stored_users"), current.alias("current_users")]
-
-
-def _by_date(activity: DataFrame) -> DataFrame:
-    """Sorted, so that Parquet's statistics let a batch skip the dates that it does not touch."""
-    return activity.sortWithinPartitions("activity_date")
+def _users(stored: Column | int, current: Column | int) -> list[Column]:
+    return [
+        F.lit(stored).cast("bigint").alias("stored_users"),
+        F.lit(current).cast("bigint").alias("current_users"),
+    ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -76,11 +76,11 @@ class StreamJob(ABC):
         batch.persist()
         try:
             batch.count()
-            self.write_batch(batch, f"batch{batch_id}")
+            self.write_batch(batch, f"{type(self).__name__}-{batch_id}")
         finally:
             batch.unpersist()
 
-    def _settings(self):
+    def _settings(self) -> AbstractContextManager[None]:
         settings = _DEFAULT_SETTINGS | {
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_when_idle).lower()
         }
