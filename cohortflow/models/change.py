@@ -51,7 +51,8 @@ def explain_conversion_change(
         .select(conditions.alias("conditions"), *_COUNTS)
         .withColumns(_contribution(overall))
     )
-    by_chance = NormalDist().inv_cdf(1 - _FALSE_ALARM_RATE / max(segments.count(), 1))
+    # The direction of the change comes from the same data, so the test is two-sided.
+    by_chance = NormalDist().inv_cdf(1 - _FALSE_ALARM_RATE / 2 / max(segments.count(), 1))
     best_first = [F.desc("z_score"), F.col("segment")]
     effects = ("rate_effect", "mix_effect", "contribution", "overall_change")
     return (

@@ -38,7 +38,7 @@ def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 1) -> D
         .sortWithinPartitions(*_MEASURES)
         .select("count", array_to_vector(F.array(*point)).alias("features"))
     )
-    if points.isEmpty():
+    if points.count() < 2:
         return usage.withColumn("segment", F.lit(0))
 
     model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(points)

@@ -135,17 +135,18 @@ def inactivity_spells(activity: DataFrame, inactive_days: int = INACTIVE_DAYS) -
     on the last date of the data is no spell.
     """
     following = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
-    end_date = activity.agg(F.max("activity_date")).scalar()
-    silent_through = F.coalesce(F.date_sub("return_date", 1), end_date)
-    return (
+    silences = checkpoint(
         activity.select(
             "user_id",
             F.col("activity_date").alias("last_active_date"),
             F.date_add("activity_date", inactive_days).alias("churn_date"),
             following.alias("return_date"),
-        )
-        .where(F.col("churn_date") <= silent_through)
-        .withColumn("days_away", F.datediff("return_date", "last_active_date"))
+        ).where(F.col("return_date").isNull() | (F.col("return_date") > F.col("churn_date")))
+    )
+    # Every user's last active date starts a silence, so the end of the data is among them.
+    end_date = silences.agg(F.max("last_active_date")).scalar()
+    return silences.where(F.col("churn_date") <= end_date).withColumn(
+        "days_away", F.datediff("return_date", "last_active_date")
     )
 
 

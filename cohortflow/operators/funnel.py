@@ -129,8 +129,9 @@ def signup_to_subscription(milestones: DataFrame) -> DataFrame:
 
 def kpi_summary(milestones: DataFrame) -> DataFrame:
     """One row with the rate from verification to trial, and the median hours to verify."""
-    delay = median_step_hours(milestones, Funnel((_SIGNUP, _VERIFY)))
-    activation = milestones.agg(_rate(_VERIFY, _TRIAL).alias("activation_rate_pct"))
+    times = checkpoint(milestones.select(_SIGNUP.time, _VERIFY.time, _TRIAL.time))
+    delay = median_step_hours(times, Funnel((_SIGNUP, _VERIFY)))
+    activation = times.agg(_rate(_VERIFY, _TRIAL).alias("activation_rate_pct"))
     return activation.withColumn("verification_delay_hrs", delay.scalar())
 
 

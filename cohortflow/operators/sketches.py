@@ -118,8 +118,9 @@ def approx_heavy_users(raw: DataFrame, share: float = 0.001) -> DataFrame:
     return (
         raw.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(partial.alias("sketch"), F.count("*").alias("total"))
+        # Without a group, a task that has no rows would try to emit a sketch of no type, and fail.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select(
             "total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates))
         )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans.inputs import cleaned_events, csv_inbox
+from cohortflow.sources.csv_files import FILES_PER_BATCH
 from cohortflow.sources.datasets import read_event_feed
 from cohortflow.sources.feed import replay_deliveries
 from cohortflow.sources.scratch import scratch_folder
@@ -23,7 +24,9 @@ from cohortflow.streaming.users import SignupConversions, UserState
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports as they land, setting bad records aside, and report on each file."""
     job = CsvLanding(spark, scratch_folder(spark, "csv-landing"))
-    job.catch_up(csv_inbox(spark, data_dir).stream(spark))
+    inbox = csv_inbox(spark, data_dir)
+    half = len(inbox.read(spark).inputFiles()) // 2 + 1
+    job.catch_up(inbox.stream(spark, files_per_batch=min(half, FILES_PER_BATCH)))
     return job.result()
 
 

@@ -6,12 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes longer than planning most reports.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without a ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("cohortflow").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cohortflow").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -6,6 +6,8 @@ delivery can contradict it, so none is ever withdrawn.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from cohortflow.functions.times import (
 )
 from cohortflow.lifecycle import ACTIVITY_EVENTS, INACTIVE_DAYS
 from cohortflow.operators.cleaning import normalize_events
+from cohortflow.operators.skew import salted_join
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import LATENESS_HOURS, is_timely
 from cohortflow.streaming.job import StreamJob
@@ -85,6 +88,8 @@ class UnverifiedSignups(StreamJob):
     not before it, or the next slot's first is not after its deadline.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, target: str, within_hours: int = 24) -> None:
         super().__init__(spark, target)
         self.within = within_hours * HOUR
@@ -115,9 +120,9 @@ class UnverifiedSignups(StreamJob):
         before = self.pending.read()
         arrived = batch.withColumn("earliest", F.col("time")).withColumnRenamed("time", "latest")
         pending = self.pending.replace(
-            # Signups that the previous batch decided leave now, as do their verifications.
-            before.where(decided_after >= _clock(before))
-            .unionByName(arrived)
+            before.unionByName(arrived)
+            # What earlier batches decided leaves now, and stays out if it is delivered again.
+            .where(decided_after >= _clock(before))
             .groupBy("kind", "user_id", "at")
             .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest")),
             label,
@@ -133,11 +138,13 @@ class UnverifiedSignups(StreamJob):
         signup_time, due_at = F.col("signup_time"), F.col("due_at")
         slots = F.array(floor_time(signup_time, self.within), floor_time(due_at, self.within))
         in_time = (F.col("latest") >= signup_time) & (F.col("earliest") <= due_at)
-        return (
+        probes = (
             signups.select("user_id", F.col("at").alias("signup_time"))
             .withColumn("due_at", later_by(signup_time, self.within))
             .withColumn("at", F.explode(slots))
-            .join(verifications, ["user_id", "at"], "left")
+        )
+        return (
+            salted_join(probes, verifications, ["user_id", "at"], "signup_time", how="left")
             .groupBy("user_id", signup_time, due_at)
             .agg(F.count_if(in_time).alias("verifications"))
             .where(F.col("verifications") == 0)
@@ -146,4 +153,5 @@ class UnverifiedSignups(StreamJob):
 
 
 def _clock(pending: DataFrame) -> Column:
-    return time_literal(pending.where(F.col("kind") == "clock").agg(F.max("latest")).first()[0])
+    clock = pending.where(F.col("kind") == "clock").first()
+    return time_literal(clock.latest if clock else datetime.min)

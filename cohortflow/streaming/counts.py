@@ -135,6 +135,8 @@ class CohortRetention(StreamJob):
     Cohorts are fixed by ``seed``; users outside them are ignored.
     """
 
+    stateful = False
+
     def __init__(
         self, spark: SparkSession, target: str, days: Sequence[int] = (0, *RETENTION_DAYS)
     ) -> None:

@@ -19,6 +19,8 @@ from cohortflow.streaming.job import StreamJob
 class CsvLanding(StreamJob):
     """Appends the sound records of a ``CsvInbox`` stream, and sets the others aside as text."""
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         landed = StructType(list(RAW_EVENTS)).add("file_name", "string")

@@ -33,6 +33,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether ``prepare`` keeps anything in Spark's state store.
+    stateful = True
     # Whether results become due by time passing alone, which takes a batch without input.
     emits_when_idle = False
 
@@ -71,12 +73,16 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"{type(self).__name__}-{batch_id}"
+        if not self.stateful:
+            self.write_batch(batch, label)
+            return
         # State is saved only as the batch is computed. That has to happen once and in full, even
         # if the batch is used twice, or not at all because the tables already hold it.
         batch.persist()
         try:
             batch.count()
-            self.write_batch(batch, f"{type(self).__name__}-{batch_id}")
+            self.write_batch(batch, label)
         finally:
             batch.unpersist()
 

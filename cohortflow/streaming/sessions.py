@@ -17,6 +17,7 @@ from cohortflow.functions.times import (
 )
 from cohortflow.lifecycle import SESSION_GAP_MINUTES
 from cohortflow.operators.cleaning import stage_events
+from cohortflow.operators.skew import salted_join
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import LATENESS_HOURS, is_timely
 from cohortflow.streaming.job import StreamJob
@@ -62,7 +63,8 @@ class LiveSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         is_session = F.col("session_window").isNotNull()
-        self.events.append(batch.where(~is_session).drop("session_window", "count"), label)
+        events = batch.where(~is_session).drop("session_window", "count")
+        self.events.append(events.distinct(), label)
         self.closed.append(self._with_event_counts(batch.where(is_session)), label)
 
     def result(self) -> DataFrame:
@@ -89,9 +91,9 @@ class LiveSessions(StreamJob):
         slots = sessions.withColumn("n", F.explode(F.sequence(F.lit(0), later_slots))).withColumn(
             "slot", later_by(first_slot, F.col("n") * gap)
         )
+        slotted = events.withColumn("slot", floor_time("event_ts_utc", gap))
         return (
-            events.withColumn("slot", floor_time("event_ts_utc", gap))
-            .join(slots, ["user_id", "slot"])
+            salted_join(slotted, slots, ["user_id", "slot"], spread_by="event_id")
             .groupBy(*sessions.columns)
             .agg(F.count_distinct("event_id").alias("event_count"))
         )

@@ -22,6 +22,8 @@ class UserState(StreamJob):
     All columns are minimums or maximums, so neither repeats nor the order of arrival matter.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         self.users = RollupTable(
