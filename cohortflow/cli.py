@@ -15,7 +15,7 @@ from cohortflow.lifecycle import CHURN_AS_OF
 from cohortflow.plans.catalog import TOPICS, all_queries, topic_queries
 from cohortflow.session import build_session
 from cohortflow.sources.csv_files import CsvInbox
-from cohortflow.sources.datasets import read_raw_events
+from cohortflow.sources.datasets import read_event_feed, read_raw_events
 from cohortflow.sources.feed import stream_deliveries
 from cohortflow.streaming.alerts import ChurnAlerts, UnverifiedSignups
 from cohortflow.streaming.counts import CohortRetention, FunnelCounts, HourlyEvents
@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     source = build.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="folder of CSV exports")
     source.add_argument("--data-dir", help="folder that holds raw_events.parquet")
+    source.add_argument("--feed-dir", help="folder that holds event_feed.parquet, to merge in")
     build.add_argument("target", help="the warehouse's folder")
     build.add_argument("--as-of", type=date.fromisoformat, default=CHURN_AS_OF, help="churn date")
     build.add_argument("--build-id", help="resume the build with this id, if it was started")
@@ -104,7 +105,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         published = reports.csv_to_reports(spark, args.csv, args.target, args.as_of, args.build_id)
     else:
         warehouse = Warehouse(spark, args.target, args.build_id)
-        tables = warehouse.build(read_raw_events(spark, args.data_dir))
+        if args.feed_dir:
+            tables = warehouse.merge(read_event_feed(spark, args.feed_dir))
+        else:
+            tables = warehouse.build(read_raw_events(spark, args.data_dir))
         published = reports.publish_reports(warehouse, tables, args.as_of)
     for name, report in {**published.reports, "headline": published.headline()}.items():
         print(name)

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_date
-from cohortflow.operators.changes import changed_rows, dim_user_changes, latest_deliveries
+from cohortflow.operators.changes import (
+    changed_rows,
+    dim_user_changes,
+    latest_deliveries,
+    rows_with_ids,
+)
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.constraints import require_constraints
 from cohortflow.operators.dimensions import FACT_SCHEMA, fact_events
@@ -24,7 +29,7 @@ from cohortflow.sources.tables import KeyedTable
 def upsert_raw_events(table: KeyedTable, feed: DataFrame) -> DataFrame:
     """Merge deliveries into the stored raw table, and return the inserted and updated rows."""
     latest = spool(latest_deliveries(feed), "latest-deliveries")
-    resent = table.read().join(latest.select(RAW_KEY), RAW_KEY, "left_semi")
+    resent = rows_with_ids(table.read(), latest)
     changes = spool(changed_rows(resent, latest, [RAW_KEY]), "raw-changes")
     # An upsert keeps one row per key, so the table's constraints hold if the changes' do.
     if require_constraints(changes) > 0:
@@ -58,14 +63,13 @@ def backfill_fact_days(facts: DailyTable, feed: DataFrame) -> DataFrame:
     which removes it. A resend that cleans to the stored row changes nothing.
     """
     latest = spool(latest_deliveries(feed), "latest-deliveries")
-    delivered_ids, delivered = latest.select(RAW_KEY), dated_facts(latest)
+    delivered = dated_facts(latest)
     stored, sizes_before = facts.read(), dict(facts.day_sizes().collect())
 
-    replaced = stored.join(delivered_ids, RAW_KEY, "left_semi")
-    changes = changed_rows(replaced, delivered, [RAW_KEY, "event_date"])
+    changes = changed_rows(rows_with_ids(stored, latest), delivered, [RAW_KEY, "event_date"])
     days = sorted(row.event_date for row in changes.select("event_date").distinct().collect())
     if days:
-        merged = stored.join(delivered_ids, RAW_KEY, "left_anti").unionByName(delivered)
+        merged = stored.join(latest.select(RAW_KEY), RAW_KEY, "left_anti").unionByName(delivered)
         facts.replace_days(merged, days)
 
     sizes_after = dict(facts.day_sizes().collect())

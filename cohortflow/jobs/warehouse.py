@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from cohortflow.jobs.incremental import upsert_raw_events
 from cohortflow.jobs.loading import load_raw_events
 from cohortflow.jobs.parallel import for_each
 from cohortflow.operators import churn, cleaning, dimensions, profiling, retention
@@ -81,6 +82,11 @@ class Warehouse:
         load_raw_events(raw, self.table("raw_events"), self.build_id)
         return self.rebuild()
 
+    def merge(self, feed: DataFrame) -> dict[str, DataFrame]:
+        """Upsert deliveries into the stored raw table, and derive all other tables again."""
+        upsert_raw_events(self.table("raw_events"), feed)
+        return self.rebuild()
+
     def rebuild(self) -> dict[str, DataFrame]:
         """Derive all other tables from the stored raw table, and return the seven by name."""
         tables = {"raw_events": self.read("raw_events")}

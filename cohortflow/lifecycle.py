@@ -35,6 +35,9 @@ INACTIVE_DAYS = 30
 CHURN_AS_OF = date(2024, 11, 30)
 SESSION_GAP_MINUTES = 30
 
+# Live jobs with bounded state use only events that were received within this long of happening.
+LATENESS_HOURS = 24
+
 # Days covered by daily, weekly and monthly active users.
 ACTIVE_USER_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 

@@ -35,15 +35,16 @@ def explain_conversion_change(
 
     Segments are ranked by ``z_score``, their contribution in the direction of the change over its
     standard error, so size alone wins nothing. One that scores no better than a broader segment
-    that contains it is left out. Among so many, some score well by luck, so ``significant`` says
-    which hold up after a Bonferroni correction.
+    that contains it is left out, so a change that hit everyone alike is put down to ``all
+    signups``. Among so many segments some score well by luck; ``significant`` says which hold up
+    after a Bonferroni correction.
     """
     cells = checkpoint(_finest_segments(events, as_of, period_days))
     attributes = [name for name in cells.columns if name not in _COUNTS]
     totals = cells.agg(*(F.sum(name).alias(name) for name in _COUNTS)).first()
     overall = {name: F.lit(totals[name]).cast("double") for name in _COUNTS}
 
-    sets = [list(c) for n in range(max_conditions) for c in combinations(attributes, n + 1)]
+    sets = [list(c) for n in range(max_conditions + 1) for c in combinations(attributes, n)]
     conditions = F.array_compact(F.array(*(F.concat(F.lit(f"{a}="), a) for a in attributes)))
     segments = checkpoint(
         cells.groupingSets(sets, *attributes)
@@ -58,6 +59,7 @@ def explain_conversion_change(
     return (
         _without_redundant(segments.where(F.col("z_score") > 0))
         .withColumn("segment", F.array_join("conditions", " & "))
+        .replace("", "all signups", "segment")
         .orderBy(*best_first)
         .limit(limit)
         .select(
@@ -129,8 +131,8 @@ def _without_redundant(segments: DataFrame) -> DataFrame:
     subset = F.filter("conditions", lambda _, i: F.getbit("pattern", i) == 1)
     broader = segments.select("conditions", "z_score").toDF("subset", "to_beat")
     redundant = (
-        segments.withColumn("pattern", F.explode(patterns))
-        .where(F.col("pattern") > 0)
+        segments.where(F.size("conditions") > 0)
+        .withColumn("pattern", F.explode(patterns))
         .withColumn("subset", subset)
         .join(broader, "subset")
         .where(F.col("z_score") <= F.col("to_beat"))

@@ -13,6 +13,7 @@ from cohortflow.lifecycle import ACTIVITY_EVENTS
 from cohortflow.sources.scratch import checkpoint
 
 _MEASURES = ("logins", "feature_uses", "active_days")
+_STARTS = 5
 
 
 def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -38,17 +39,28 @@ def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 1) -> D
         .sortWithinPartitions(*_MEASURES)
         .select("count", array_to_vector(F.array(*point)).alias("features"))
     )
-    if points.count() < 2:
+    centres = _cluster_centres(points, min(segments, points.count()), seed)
+    if not centres:
         return usage.withColumn("segment", F.lit(0))
-
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(points)
     choices = (
-        record(distance=sum((x - float(c)) ** 2 for x, c in zip(point, centre)), segment=segment)
-        for segment, centre in enumerate(sorted(model.clusterCenters(), key=sum))
+        record(distance=sum((x - c) ** 2 for x, c in zip(point, centre)), segment=segment)
+        for segment, centre in enumerate(sorted(centres, key=sum))
     )
     return usage.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
+def _cluster_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """Centres of ``k`` clusters. An unlucky start can leave one empty; then another is tried."""
+    if k < 2:
+        return []
+    for attempt in range(_STARTS):
+        kmeans = KMeans(k=k, weightCol="count", seed=seed + attempt, maxIter=100, tol=1e-3)
+        model = kmeans.fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            break
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _standardised_logs(usage: DataFrame) -> list[Column]:
     logs = [F.log1p(name) for name in _MEASURES]
     moments = usage.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()

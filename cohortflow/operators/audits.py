@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_date, is_event
-from cohortflow.lifecycle import LIFECYCLE_EVENTS, Funnel
+from cohortflow.functions.numbers import percent
+from cohortflow.functions.rows import record
+from cohortflow.functions.times import HOUR, SECOND, micros_between
+from cohortflow.lifecycle import LATENESS_HOURS, LIFECYCLE_EVENTS, Funnel
 from cohortflow.operators.cleaning import normalize_events
 from cohortflow.operators.dimensions import seen_range
 from cohortflow.operators.funnel import user_milestones
+from cohortflow.operators.quantiles import quantiles_of_counts
 from cohortflow.operators.series import fill_gaps
 from cohortflow.operators.skew import salted_join
 from cohortflow.sources.scratch import checkpoint
@@ -58,12 +62,12 @@ def lifecycle_order_audit(events: DataFrame, order: Sequence[str] = LIFECYCLE_EV
     """For each event, its users by whether the event expected before it came first, or at all."""
     lifecycle = Funnel.of(*order)
     rows = [
-        F.struct(
-            F.lit(step.event).alias("event_name"),
-            F.lit(prior.event).alias("prior_event"),
-            F.count(step.time).alias("users"),
-            F.count_if(F.col(prior.time) <= F.col(step.time)).alias("in_order"),
-            F.count_if(F.col(prior.time) > F.col(step.time)).alias("out_of_order"),
+        record(
+            event_name=step.event,
+            prior_event=prior.event,
+            users=F.count(step.time),
+            in_order=F.count_if(F.col(prior.time) <= F.col(step.time)),
+            out_of_order=F.count_if(F.col(prior.time) > F.col(step.time)),
         )
         for prior, step in lifecycle.moves
     ]
@@ -103,3 +107,35 @@ def daily_volume_alerts(
         .withColumn("alert", alert.otherwise("none"))
         .drop("history")
     )
+
+
+def delivery_lateness(feed: DataFrame, allowed_hours: int = LATENESS_HOURS) -> DataFrame:
+    """How late each date's deliveries came, and how many the live jobs' allowance leaves out.
+
+    Each delivery that has a time counts once. ``early`` ones came before their event by the
+    client's clock, and ``late`` ones more than ``allowed_hours`` after it.
+    """
+    delay, n = F.col("value"), F.col("n")
+    counts = checkpoint(
+        feed.where(F.col("event_timestamp").isNotNull())
+        .select(
+            "delivery_id",
+            F.col("received_at").cast("date").alias("received_date"),
+            micros_between("event_timestamp", "received_at").alias("value"),
+        )
+        .distinct()
+        .groupBy("received_date", delay)
+        .agg(F.count("*").alias("n"))
+    )
+    days = counts.groupBy("received_date").agg(
+        F.sum(n).alias("deliveries"),
+        F.sum(F.when(delay < 0, n).otherwise(0)).alias("early"),
+        F.sum(F.when(delay > allowed_hours * HOUR, n).otherwise(0)).alias("late"),
+    )
+    percentiles = {"p50_seconds": 0.5, "p99_seconds": 0.99}
+    spread = quantiles_of_counts(counts, percentiles, by=["received_date"])
+    return days.join(spread, "received_date").select(
+        *days.columns,
+        percent(F.col("early") + F.col("late"), "deliveries").alias("left_out_pct"),
+        *((F.col(name).cast("double") / SECOND).alias(name) for name in percentiles),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.constraints import is_complete
 from cohortflow.operators.dimensions import DIM_USERS_KEY, seen_range
+from cohortflow.operators.skew import broadcast_if_small
 from cohortflow.schemas import DELIVERY_ORDER, RAW_COLUMNS, RAW_KEY
 
 
@@ -29,6 +30,18 @@ def merge_events(raw: DataFrame, latest: DataFrame) -> DataFrame:
     return raw.join(latest.select(RAW_KEY), RAW_KEY, "left_anti").unionByName(latest)
 
 
+def rows_with_ids(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored events whose ids are among those of ``delivered``, which is already computed.
+
+    Ids are given on arrival and resends are mostly recent, so the range of the ids lets Parquet's
+    statistics skip the older part of the table before the join.
+    """
+    ids = delivered.select(RAW_KEY)
+    low, high = ids.agg(F.min(RAW_KEY), F.max(RAW_KEY)).first()
+    in_range = stored.where(F.col(RAW_KEY).between(F.lit(low), F.lit(high)))
+    return in_range.join(broadcast_if_small(ids), RAW_KEY, "left_semi")
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows ``inserted``, ``updated`` or ``deleted`` between two versions of a keyed table.
 

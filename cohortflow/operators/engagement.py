@@ -94,6 +94,25 @@ def growth_accounting(events: DataFrame) -> DataFrame:
     )
 
 
+def power_user_curve(activity: DataFrame) -> DataFrame:
+    """Each month's users by their number of active days, which an average like stickiness hides.
+
+    ``activity`` is the result of ``retention.daily_activity``. ``at_least_pct`` is the share of
+    the month's users who were active on that many days or more.
+    """
+    month_users = F.sum("users").over(Window.partitionBy("activity_month"))
+    at_least = running_total("users", F.desc("active_days"), by=["activity_month"])
+    return (
+        activity.withColumn("activity_month", MONTHLY.start_of(F.col("activity_date")))
+        .groupBy("user_id", "activity_month")
+        .agg(F.count("*").cast("int").alias("active_days"))
+        .groupBy("activity_month", "active_days")
+        .agg(F.count("*").alias("users"))
+        .withColumn("share_pct", percent("users", month_users))
+        .withColumn("at_least_pct", percent(at_least, month_users))
+    )
+
+
 def early_use_outcomes(
     events: DataFrame, as_of: date = CHURN_AS_OF, inactive_days: int = INACTIVE_DAYS
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.events import event_date, is_event
+from cohortflow.functions.events import event_date, first_time, is_event
 from cohortflow.functions.text import lookup
+from cohortflow.functions.times import DAY, micros_between
 from cohortflow.lifecycle import PLAN_AFTER_EVENT
 from cohortflow.operators.series import fill_gaps, running_total
 from cohortflow.operators.timeline import (
@@ -53,14 +54,37 @@ def daily_subscribers(events: DataFrame) -> DataFrame:
 
     A subscribe by a subscriber, or a cancel by anyone else, changes nothing.
     """
-    was_subscribed = F.col("previous_name").eqNullSafe("subscribe")
     days = (
-        with_previous(events.where(is_event("subscribe", "cancel")), previous_name="event_name")
+        _subscription_changes(events)
         .groupBy(event_date().alias("event_date"))
-        .agg(
-            F.count_if(is_event("subscribe") & ~was_subscribed).alias("started"),
-            F.count_if(is_event("cancel") & was_subscribed).alias("ended"),
-        )
+        .agg(F.count_if("starts").alias("started"), F.count_if("ends").alias("ended"))
     )
     subscribers = running_total(F.col("started") - F.col("ended"), "event_date")
     return fill_gaps(days, "event_date").withColumn("subscribers", subscribers)
+
+
+def subscription_spells(events: DataFrame) -> DataFrame:
+    """One row per subscription, from the subscribe that started it to the cancel that ended it.
+
+    ``ended_at`` and ``days_subscribed`` are null while it runs. A ``spell_number`` above 1 is a
+    subscriber who was won back.
+    """
+    changes = _subscription_changes(events).where(F.col("starts") | F.col("ends"))
+    return (
+        with_running_count(changes, "spell_number", F.col("starts"))
+        .groupBy("user_id", "spell_number")
+        .agg(first_time("subscribe").alias("started_at"), first_time("cancel").alias("ended_at"))
+        .withColumn("days_subscribed", micros_between("started_at", "ended_at") / DAY)
+    )
+
+
+def _subscription_changes(events: DataFrame) -> DataFrame:
+    """Subscribes and cancels, sliced, with whether each ``starts`` or ``ends`` a subscription."""
+    was_subscribed = F.col("previous_name").eqNullSafe("subscribe")
+    requests = events.where(is_event("subscribe", "cancel"))
+    return with_previous(requests, previous_name="event_name").withColumns(
+        {
+            "starts": is_event("subscribe") & ~was_subscribed,
+            "ends": is_event("cancel") & was_subscribed,
+        }
+    )

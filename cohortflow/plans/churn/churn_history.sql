@@ -1,6 +1,7 @@
 WITH month_ends AS (
     SELECT last_day(unnest(generate_series(
-        date_trunc('month', min(activity_date)), max(activity_date), INTERVAL 1 MONTH))) AS as_of_date
+        date_trunc('month', min(activity_date)), max(activity_date), INTERVAL 1 MONTH)))
+        AS as_of_date
     FROM active_days
 ),
 seen AS (

@@ -6,7 +6,8 @@ WITH lives AS (
 ),
 counted AS (
     SELECT device_type, lifetime_days,
-           sum(count(*)) OVER (PARTITION BY device_type ORDER BY lifetime_days DESC)::BIGINT AS at_risk,
+           sum(count(*)) OVER (PARTITION BY device_type ORDER BY lifetime_days DESC)::BIGINT
+               AS at_risk,
            count(*) FILTER (gone) AS churned, count(*) FILTER (NOT gone) AS censored
     FROM lives GROUP BY device_type, lifetime_days
 )

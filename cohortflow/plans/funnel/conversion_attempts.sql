@@ -1,6 +1,7 @@
 WITH RECURSIVE landed AS MATERIALIZED (FROM staged WHERE event_name = 'landing_page'),
 attempts AS (
-    SELECT user_id, 1 AS attempt_number, min(event_ts_utc) AS started_at FROM landed GROUP BY user_id
+    SELECT user_id, 1 AS attempt_number, min(event_ts_utc) AS started_at
+    FROM landed GROUP BY user_id
     UNION ALL
     SELECT user_id, attempt_number + 1, min(event_ts_utc)
     FROM attempts JOIN landed USING (user_id)

@@ -48,3 +48,8 @@ def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber base day by day, with subscriptions started and ended."""
     return subscriptions.daily_subscribers(cleaned_events(spark, data_dir))
+
+
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscription from its start to its cancellation, win-backs included."""
+    return subscriptions.subscription_spells(cleaned_events(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import audits, dimensions, profiling
 from cohortflow.plans.inputs import cleaned_events
-from cohortflow.sources.datasets import read_raw_events
+from cohortflow.sources.datasets import read_event_feed, read_raw_events
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def lifecycle_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's daily volume, flagged where it suggests an outage or a rush."""
     return audits.daily_volume_alerts(cleaned_events(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's deliveries came, and what share the live jobs leave out."""
+    return audits.delivery_lateness(read_event_feed(spark, data_dir))

@@ -59,3 +59,8 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_use_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion, retention and churn by how much users used features in their first week."""
     return engagement.early_use_outcomes(cleaned_events(spark, data_dir))
+
+
+def power_user_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's users by how many days they were active."""
+    return engagement.power_user_curve(daily_activity(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE
+        AS day
     FROM active_days
 )
 SELECT day AS activity_date, count(user_id) FILTER (a.activity_date = day) AS dau,

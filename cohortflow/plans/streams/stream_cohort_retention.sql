@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT user_id, activity_date, true AS stored FROM active_days
     UNION
-    SELECT user_id, event_ts_utc::DATE, false FROM delivered SEMI JOIN active_names USING (event_name)
+    SELECT user_id, event_ts_utc::DATE, false
+    FROM delivered SEMI JOIN active_names USING (event_name)
 )
 SELECT signup_date, day_number, count(DISTINCT d.user_id) FILTER (stored) AS stored_users,
        count(DISTINCT d.user_id) AS current_users

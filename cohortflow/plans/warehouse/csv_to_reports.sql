@@ -3,7 +3,8 @@ WITH loaded AS (
     FROM csv_judged QUALIFY NOT bool_or(bad) OVER (PARTITION BY file_name)
 ),
 users AS (
-    SELECT min(t) FILTER (name = 'signup') AS signup, min(t) FILTER (name = 'verify_email') AS verify,
+    SELECT min(t) FILTER (name = 'signup') AS signup,
+           min(t) FILTER (name = 'verify_email') AS verify,
            min(t) FILTER (name = 'start_trial') AS trial,
            max(t) FILTER (name IN (FROM active_names)) AS last_active
     FROM loaded GROUP BY user_id

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

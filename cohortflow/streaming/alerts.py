@@ -22,11 +22,11 @@ from cohortflow.functions.times import (
     time_literal,
     to_instant,
 )
-from cohortflow.lifecycle import ACTIVITY_EVENTS, INACTIVE_DAYS
+from cohortflow.lifecycle import ACTIVITY_EVENTS, INACTIVE_DAYS, LATENESS_HOURS
 from cohortflow.operators.cleaning import normalize_events
 from cohortflow.operators.skew import salted_join
 from cohortflow.sources.tables import Table
-from cohortflow.streaming.deliveries import LATENESS_HOURS, is_timely
+from cohortflow.streaming.deliveries import is_timely
 from cohortflow.streaming.job import StreamJob
 
 

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from cohortflow.functions.events import event_date
 from cohortflow.functions.rows import as_rows, record
 from cohortflow.functions.times import HOUR, floor_time, from_instant, to_instant
-from cohortflow.lifecycle import ACTIVITY_EVENTS, RETENTION_DAYS, SUBSCRIPTION_FUNNEL, Funnel
+from cohortflow.lifecycle import (
+    ACTIVITY_EVENTS,
+    LATENESS_HOURS,
+    RETENTION_DAYS,
+    SUBSCRIPTION_FUNNEL,
+    Funnel,
+)
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.retention import activity_offsets, daily_activity, signup_cohort
 from cohortflow.operators.series import running_total
+from cohortflow.operators.skew import broadcast_if_small
 from cohortflow.sources.tables import RollupTable, Table
-from cohortflow.streaming.deliveries import LATENESS_HOURS, first_sightings, is_timely
+from cohortflow.streaming.deliveries import first_sightings, is_timely
 from cohortflow.streaming.job import StreamJob
 
 # A heavy account's repeats of one step on one day are spread over this many tasks.
@@ -168,21 +175,27 @@ class CohortRetention(StreamJob):
         return stage_events(stream, ACTIVITY_EVENTS).select("user_id", "event_name", "event_ts_utc")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        dates = [row[0] for row in batch.select(event_date()).distinct().collect()]
-        known = self.activity.read().where(F.col("activity_date").isin(dates))
-        unseen = (
-            daily_activity(batch)
-            .join(known, ["user_id", "activity_date"], "left_anti")
-            .join(self.cohort.read(), "user_id", "left_semi")
-        )
+        active_days = daily_activity(batch).persist()
+        try:
+            added = self.activity.append(self._unseen(active_days), label)
+        finally:
+            active_days.unpersist()
         # Counting the rows as stored gives the same increments if the batch has to be run again.
-        added = self.activity.append(unseen, label)
-        self.counts.upsert(self._count(added, stored_users=0), label)
+        self.counts.upsert(self._count(broadcast_if_small(added), stored_users=0), label)
 
     def result(self) -> DataFrame:
         """Per cohort and day, the users active in the history, and in history or stream."""
         return self.counts.read()
 
+    def _unseen(self, active_days: DataFrame) -> DataFrame:
+        """The cohorts' active days that are not stored yet. A small batch shuffles no table."""
+        key = ["user_id", "activity_date"]
+        dates = [day for (day,) in active_days.select("activity_date").distinct().collect()]
+        arrived = broadcast_if_small(active_days)
+        stored = self.activity.read().where(F.col("activity_date").isin(dates))
+        in_cohorts = self.cohort.read().join(arrived, "user_id").select(*key)
+        return in_cohorts.join(stored.join(arrived, key, "left_semi"), key, "left_anti")
+
     def _count(self, activity: DataFrame, stored_users: Column | int) -> DataFrame:
         return (
             activity_offsets(self.cohort.read(), activity)

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import HOUR, later_by
-
-# Jobs with bounded state use only events that were received within this long of happening.
-LATENESS_HOURS = 24
+from cohortflow.lifecycle import LATENESS_HOURS
 
 
 def is_timely() -> Column:

@@ -15,11 +15,11 @@ from cohortflow.functions.times import (
     time_literal,
     to_instant,
 )
-from cohortflow.lifecycle import SESSION_GAP_MINUTES
+from cohortflow.lifecycle import LATENESS_HOURS, SESSION_GAP_MINUTES
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.skew import salted_join
 from cohortflow.sources.tables import Table
-from cohortflow.streaming.deliveries import LATENESS_HOURS, is_timely
+from cohortflow.streaming.deliveries import is_timely
 from cohortflow.streaming.job import StreamJob
 
 _SESSION = (

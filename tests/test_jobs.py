@@ -100,6 +100,12 @@ def test_merging_in_pieces_with_a_stop_equals_merging_once(warehouse, raw, feed,
     require_constraints(table.read())
 
 
+def test_a_merge_reaches_the_derived_tables(warehouse, raw, feed, awkward_data):
+    warehouse.store("raw_events", raw)
+    facts = warehouse.merge(feed)["fact_events"]
+    assert_same_rows(facts, run_sql(awkward_data, "FROM merged_staged"))
+
+
 def test_the_merged_dimension_equals_a_rebuild(warehouse, raw, feed, awkward_data):
     dim = warehouse.table("dim_users")
     dim.replace(dim_users(stage_events(raw)))
@@ -138,4 +144,5 @@ def test_a_backfill_rewrites_only_the_days_that_change(spark, tmp_path):
         [(at(days=1).date(), 1, 0), (at(days=2).date(), 1, 0), (at(days=9).date(), 0, 1)],
     )
     rewrite = VersionedFolder(spark, str(tmp_path / "days")).current()[-1]
-    assert [day.name for day in Path(rewrite.path).glob("event_date=*")] == ["event_date=2024-01-10"]
+    written = [day.name for day in Path(rewrite.path).glob("event_date=*")]
+    assert written == ["event_date=2024-01-10"]

@@ -55,7 +55,8 @@ def assert_beats_baseline(scoring) -> None:
 
 
 def test_attribution_equals_walking_the_chain(spark, data_dir):
-    journeys = "SELECT list(event_name ORDER BY event_ts_utc, event_id) FROM staged GROUP BY user_id"
+    journeys = """SELECT list(event_name ORDER BY event_ts_utc, event_id)
+                  FROM staged GROUP BY user_id"""
     moves = Counter()
     for (names,) in run_sql(data_dir, journeys):
         path = names[: names.index("subscribe") + 1] if "subscribe" in names else [*names, "exit"]
@@ -88,7 +89,8 @@ def test_projection_reproduces_the_observed_totals(spark, data_dir):
     observed = """SELECT signup_month, date_diff('month', signup_month, activity_date) AS age,
                          count(DISTINCT user_id)
                   FROM signups JOIN active_days USING (user_id) WHERE age >= 0 GROUP BY ALL"""
-    assert_same_rows(found.where("active_users > 0").drop("fitted_users"), run_sql(data_dir, observed))
+    active = found.where("active_users > 0").drop("fitted_users")
+    assert_same_rows(active, run_sql(data_dir, observed))
 
     table = found.toPandas().pivot(index="signup_month", columns="month_number")
     actual, fitted = table["active_users"].to_numpy(float), table["fitted_users"].to_numpy(float)
@@ -156,13 +158,15 @@ def test_held_out_accuracy(request, spark, model, data):
     assert_beats_baseline(model(cleaned_events(spark, request.getfixturevalue(data))))
 
 
-def test_segments_are_tight_clusters_of_the_exact_counts(spark, medium_data):
-    found = queries.behaviour_segments(spark, medium_data)
+@pytest.mark.parametrize("data", ["small_data", "medium_data", "large_data"])
+def test_segments_are_tight_clusters_of_the_exact_counts(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    found = queries.behaviour_segments(spark, data_dir)
     counts = """SELECT user_id, count(*) FILTER (event_name = 'login'),
                        count(*) FILTER (event_name = 'feature_use'),
                        count(DISTINCT event_ts_utc::DATE)
                 FROM activity GROUP BY user_id"""
-    assert_same_rows(found.drop("segment"), run_sql(medium_data, counts))
+    assert_same_rows(found.drop("segment"), run_sql(data_dir, counts))
 
     table = np.array(rows(found.drop("user_id")))
     logs, segment = np.log1p(table[:, :3]), table[:, 3]
@@ -186,8 +190,9 @@ def test_forecast_keeps_up_with_the_baseline(request, spark, data):
     daily = "SELECT (country, event_ts_utc::DATE), count(DISTINCT user_id) FROM activity GROUP BY 1"
     counts = Counter(dict(run_sql(data_dir, daily)))
     october = [date(2024, 10, day) for day in range(4, 32)]
+    weekdays = {n: [day for day in october if day.weekday() == n] for n in range(7)}
     expected = [
-        (c, day, counts[c, day], sum(counts[c, d] for d in october if d.weekday() == day.weekday()) / 4)
+        (c, day, counts[c, day], sum(counts[c, d] for d in weekdays[day.weekday()]) / 4)
         for c in {country for country, day in counts if day <= october[-1]}
         for day in (date(2024, 11, n) for n in range(1, 31))
     ]
@@ -215,7 +220,7 @@ def test_planted_accounts_are_flagged_and_no_others(spark):
     crawler = [(-1, "landing_page", at(hours=n)) for n in range(400)]
     office = [(-2, "signup", at(hours=5 * n), "web", "ABC"[n % 3]) for n in range(200)]
     found = anomalies.unusual_accounts(events_frame(spark, people + traveller + crawler + office))
-    assert sorted_rows(found.select("user_id", "account_type")) == [(-2, "shared"), (-1, "automated")]
+    assert dict(rows(found.select("user_id", "account_type"))) == {-2: "shared", -1: "automated"}
 
 
 def test_effects_remove_a_planted_confounder(spark):

@@ -42,6 +42,7 @@ def test_reports_from_one_pass_equal_those_from_the_stored_tables(spark, actions
     dim = dimensions.dim_users(events)
     facts = dimensions.user_facts(events, by=["country", "device_type"])
     cohort, activity = retention.signup_cohort(events), retention.daily_activity(events)
+    offsets = retention.activity_offsets(cohort, activity)
     assert_same_rows(
         conversion.conversion_by_country(facts),
         conversion.conversion_by_country(funnel.user_milestones(events), dim),
@@ -52,7 +53,7 @@ def test_reports_from_one_pass_equal_those_from_the_stored_tables(spark, actions
     )
     assert_same_rows(
         retention.segment_retention_from_events(events, "country"),
-        retention.retention_by_segment(retention.activity_offsets(cohort, activity), dim, "country"),
+        retention.retention_by_segment(offsets, dim, "country"),
     )
 
 

@@ -50,10 +50,12 @@ def test_funnel_by_country(spark, data_dir):
 
 
 def test_monthly_retention(spark, data_dir):
-    months = "SELECT date_trunc('month', activity_date)::DATE, list(user_id) FROM active_days GROUP BY 1"
+    months = """SELECT date_trunc('month', activity_date)::DATE, list(user_id)
+                FROM active_days GROUP BY 1"""
     users = {month: set(ids) for month, ids in run_sql(data_dir, months)}
     exact = [(a, b, users[a], users[b]) for a in users for b in users if a < b]
-    for (base, retained), (a, b) in paired(queries.approx_monthly_retention(spark, data_dir), exact, 2):
+    found = queries.approx_monthly_retention(spark, data_dir)
+    for (base, retained), (a, b) in paired(found, exact, 2):
         assert base == near(len(a))
         assert retained == pytest.approx(len(a & b), abs=max(2, 0.02 * len(a | b)))
         assert 0 <= retained <= base

@@ -156,4 +156,5 @@ def test_other_retention_days_and_churn_dates(published, facts):
 
 def test_only_one_recorded_plan_differs_from_the_derived(facts):
     mismatches = subscriptions.plan_state(facts).where("NOT plan_matches")
-    assert rows(mismatches.select("event_id", "plan_type", "derived_plan")) == [(20, "Free", "free")]
+    plans = mismatches.select("event_id", "plan_type", "derived_plan")
+    assert rows(plans) == [(20, "Free", "free")]

@@ -63,8 +63,9 @@ def test_stops_change_nothing(spark, awkward_data, tmp_path, job_type, query, la
     feed = read_event_feed(spark, awkward_data)
     for wave, stream in enumerate(replay_deliveries(feed, str(tmp_path / "inbox"), min_waves=3)):
         if wave == 1:
-            with stop_while_writing(last_table), pytest.raises(StreamingQueryException, match="Stop"):
-                restart().catch_up(stream)
+            with pytest.raises(StreamingQueryException, match="Stop"):
+                with stop_while_writing(last_table):
+                    restart().catch_up(stream)
             with pytest.raises(StreamingQueryException, match="Stop"):
                 stop_after_writing(restart()).catch_up(stream)
         restart().catch_up(stream)

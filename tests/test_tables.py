@@ -96,7 +96,8 @@ def test_days_are_replaced_added_and_emptied_without_touching_others(spark, tmp_
     days = [date(2024, 1, n) for n in (1, 2, 3, 4)]
     table = DailyTable(spark, str(tmp_path), schema)
     table.replace(small_frame(spark, [(0, days[0]), (1, days[1]), (2, days[2])], schema))
-    table.replace_days(small_frame(spark, [(9, day) for day in days if day != days[2]], schema), days[1:])
+    update = small_frame(spark, [(9, days[0]), (9, days[1]), (9, days[3])], schema)
+    table.replace_days(update, days[1:])
 
     reopened = DailyTable(spark, str(tmp_path), schema)
     assert sorted_rows(reopened.read()) == [(0, days[0]), (9, days[1]), (9, days[3])]
