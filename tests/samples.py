@@ -179,7 +179,7 @@ def _awkward_lines(rng: random.Random, raw: list[tuple]) -> list[tuple]:
     sound = [_csv_line(rng, row) for row in raw if all(row[2:6]) and "\n" not in row[2]]
     files = {
         "sound.csv": [HEADER, *sound[40:], ""],
-        "año 1+1=2%.csv": [HEADER, "", *sound[:10]],
+        "año 1+1=2%~ 每日导出的用户事件记录文件第一部分.csv": [HEADER, "", *sound[:10]],
         "record_as_header.csv": [sound[0], *sound[10:15]],
         "empty_header.csv": ["", *sound[15:20]],
         "007": [HEADER],
