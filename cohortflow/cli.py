@@ -14,7 +14,7 @@ from cohortflow.jobs.warehouse import Warehouse
 from cohortflow.lifecycle import CHURN_AS_OF
 from cohortflow.plans.catalog import TOPICS, all_queries, topic_queries
 from cohortflow.session import build_session
-from cohortflow.sources.csv_files import CsvInbox
+from cohortflow.sources.csv_files import FILES_PER_BATCH, CsvInbox
 from cohortflow.sources.datasets import read_event_feed, read_raw_events
 from cohortflow.sources.feed import stream_deliveries
 from cohortflow.streaming.alerts import ChurnAlerts, UnverifiedSignups
@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target", help="folder for the job's tables and checkpoint")
     stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     stream.add_argument("--history", help="warehouse to seed user-state or cohort-retention from")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.set_defaults(run=_stream)
     return parser
 
@@ -122,8 +123,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.job} needs --history")
         job.seed(Warehouse(spark, args.history).read("fact_events"))
     if isinstance(job, CsvLanding):
-        stream = CsvInbox(args.inbox).stream(spark)
+        stream = CsvInbox(args.inbox).stream(spark, args.files_per_batch)
     else:
-        stream = stream_deliveries(spark, args.inbox)
+        stream = stream_deliveries(spark, args.inbox, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
     job.result().show(truncate=40)

@@ -7,6 +7,6 @@ SELECT users[1] AS landing_users, users[2] AS signup_users, users[3] AS verify_u
        hours[1] AS med_land_to_signup_hrs, hours[2] AS med_signup_to_verify_hrs,
        hours[3] AS med_verify_to_trial_hrs, hours[4] AS med_trial_to_subscribe_hrs,
        (SELECT count(*) FROM signups
-        ANTI JOIN (FROM staged WHERE event_name = 'feature_use') USING (user_id))
+        ANTI JOIN (FROM firsts WHERE event_name = 'feature_use') USING (user_id))
            AS users_with_no_early_engagement
 FROM step_lists

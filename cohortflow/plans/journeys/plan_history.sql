@@ -4,8 +4,8 @@ WITH marked AS (
     FROM staged WHERE plan_type IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (changes) OVER (
-        PARTITION BY user_id ORDER BY event_ts_utc, event_id) AS version_number
+    SELECT *, sum(changes::INTEGER) OVER (
+        PARTITION BY user_id ORDER BY event_ts_utc, event_id)::BIGINT AS version_number
     FROM marked
 )
 SELECT user_id, version_number, plan_type, min(event_ts_utc) AS valid_from,

@@ -4,8 +4,8 @@ WITH marked AS (
     FROM staged
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (
-        PARTITION BY user_id ORDER BY event_ts_utc, event_id) AS session_number
+    SELECT *, sum((continues IS NOT TRUE)::INTEGER) OVER (
+        PARTITION BY user_id ORDER BY event_ts_utc, event_id)::BIGINT AS session_number
     FROM marked
 )
 SELECT user_id, session_number, min(event_ts_utc) AS session_start,

@@ -54,7 +54,8 @@ step_stats AS (
 step_lists AS (
     SELECT list(users ORDER BY step_index) AS users,
            list(pct(next_users, users) ORDER BY step_index) AS rates,
-           CASE WHEN EXISTS (FROM staged) THEN list(dropped ORDER BY step_index) END AS dropped,
+           CASE WHEN (SELECT count(*) FROM firsts) > 0
+                THEN list(dropped ORDER BY step_index) END AS dropped,
            list(hours ORDER BY step_index) AS hours
     FROM step_stats
 ),

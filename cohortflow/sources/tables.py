@@ -41,14 +41,23 @@ class Table:
         return self.spark.createDataFrame([], self._schema).limit(0)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its whole content."""
+        """Make ``rows``, which may be computed from this table, its content, and return that.
+
+        Nothing is written if the present content was already written under ``label``.
+        """
         self._schema = rows.schema
-        return self._store(rows, full=True, label=label)
+        if not label or label not in (version.label for version in self.versions.current()):
+            self.versions.commit(rows.write.parquet, full=True, label=label)
+        return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored, under a used label those of the first call."""
+        """Add ``rows`` and return them as stored; under a used label, those of the first call."""
         self._schema = rows.schema
-        return self._store(rows, full=False, label=label)
+        return self._scan([self._add(rows, label)])
+
+    def is_fragmented(self) -> bool:
+        """Whether so many additions have piled up that the table is worth rewriting."""
+        return len(self.versions.current()) > COMPACT_AFTER
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one full version with the same content."""
@@ -59,15 +68,13 @@ class Table:
         self.read().createOrReplaceTempView(name)
         return self.spark.table(name)
 
-    def _store(self, rows: DataFrame, *, full: bool, label: str | None) -> DataFrame:
-        version = self.versions.labelled(label) if label else None
-        if version is None:
-            version = self.versions.commit(rows.write.parquet, full=full, label=label)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
+    def _add(self, rows: DataFrame, label: str | None) -> Version:
+        earlier = self.versions.labelled(label) if label else None
+        return earlier or self.versions.commit(rows.write.parquet, full=False, label=label)
 
     def _store_upsert(self, rows: DataFrame, label: str | None) -> None:
-        self._store(rows, full=False, label=label)
-        if len(self.versions.current()) > COMPACT_AFTER:
+        self._add(rows, label)
+        if self.is_fragmented():
             self.compact()
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:

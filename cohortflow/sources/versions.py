@@ -2,12 +2,12 @@
 
 Spark's overwrite mode deletes the old files before it writes new ones, so a job that stops
 midway loses the table. Here every write goes to a new numbered subfolder, and counts only once a
-marker file is in it::
+marker file lies beside it::
 
-    fact_events/00000001-full/          superseded by the next full version
-    fact_events/00000002-full/          no marker: half-written and ignored
-    fact_events/00000003-full/          the table starts here
-    fact_events/00000004-part-batch-7/  and includes this addition
+    00000001-full/          00000001-full+done          superseded by the next full version
+    00000002-full/                                      half-written and ignored
+    00000003-full/          00000003-full+done          the content starts here
+    00000004-part-batch-7/  00000004-part-batch-7+done  and includes this addition
 
 Nothing is deleted or overwritten. A folder has one writer at a time, and any number of readers.
 """
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_COMMITTED"
+_MARKER = "+done"
 _NAME = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|part)(?:-(?P<label>[\w.-]+))?", re.ASCII)
 
 
@@ -30,6 +30,7 @@ class Version:
     full: bool
     label: str | None
     path: str
+    complete: bool = True
 
 
 class VersionedFolder:
@@ -37,55 +38,53 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._array_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
+        self._root = self._hadoop.fs.Path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def commit(
         self, write: Callable[[str], None], *, full: bool, label: str | None = None
     ) -> Version:
         """Call ``write`` with the path of a new version, then mark that version complete."""
-        number = max((version.number for version in self._newest_first()), default=0) + 1
+        number = max((version.number for version in self._list()), default=0) + 1
         name = f"{number:08d}-{'full' if full else 'part'}" + (f"-{label}" if label else "")
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         version = Version(number, full, label, f"{self.path}/{name}")
         write(version.path)
-        self._files.create(self._marker(version), False).close()
+        self._files.create(self._hadoop.fs.Path(version.path + _MARKER), False).close()
         return version
 
     def labelled(self, label: str) -> Version | None:
-        """The complete version with this label, if there is one."""
-        matching = (version for version in self._newest_first() if version.label == label)
-        return next(filter(self._is_complete, matching), None)
+        """The newest complete version with this label, if there is one."""
+        return next((v for v in reversed(self._list()) if v.complete and v.label == label), None)
 
     def current(self) -> list[Version]:
         """The newest complete full version and the additions after it, oldest first."""
-        versions = []
-        for version in filter(self._is_complete, self._newest_first()):
-            versions.append(version)
-            if version.full:
-                break
-        return versions[::-1]
+        complete = [version for version in self._list() if version.complete]
+        start = max((i for i, version in enumerate(complete) if version.full), default=0)
+        return complete[start:]
 
     def superseded(self) -> list[Version]:
         """Versions older than the current content, which a retention policy may remove."""
         oldest = min((version.number for version in self.current()), default=0)
-        return [version for version in self._newest_first() if version.number < oldest]
+        return [version for version in self._list() if version.number < oldest]
 
-    def _newest_first(self) -> list[Version]:
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
+    def _list(self) -> list[Version]:
+        if not self._files.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(root))
-        versions = [
-            Version(int(m["number"]), m["kind"] == "full", m["label"], f"{self.path}/{m.string}")
-            for m in map(_NAME.fullmatch, names)
-            if m
+        # A stream leaves thousands of entries, so they cross from the JVM as one "{path,path}".
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        names = set(re.findall(r"/([^/,}]+)[,}]", self._array_text(paths)))
+        return [
+            Version(
+                number=int(match["number"]),
+                full=match["kind"] == "full",
+                label=match["label"],
+                path=f"{self.path}/{name}",
+                complete=name + _MARKER in names,
+            )
+            for name in sorted(names)
+            if (match := _NAME.fullmatch(name))
         ]
-        return sorted(versions, key=lambda version: version.number, reverse=True)
-
-    def _marker(self, version: Version):
-        return self._hadoop_path(f"{version.path}/{_MARKER}")
-
-    def _is_complete(self, version: Version) -> bool:
-        return self._files.exists(self._marker(version))

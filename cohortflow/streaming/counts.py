@@ -160,16 +160,16 @@ class CohortRetention(StreamJob):
 
     def seed(self, events: DataFrame) -> None:
         """Start the tables from the cleaned history. Once that is done, this does nothing."""
-        cohort = self.cohort.replace(signup_cohort(events), "history")
-        # Sorted, so that Parquet's statistics let a batch skip the dates that it does not touch.
-        by_date = daily_activity(events).sortWithinPartitions("activity_date")
-        activity = self.activity.replace(by_date, "history")
+        if self.counts.exists():
+            return
+        cohort = self.cohort.replace(signup_cohort(events))
+        activity = self._rewrite_activity(daily_activity(events))
         zeros = (
             cohort.select("signup_date")
             .distinct()
             .select("*", F.explode(F.lit(self.days)).alias("day_number"), *_users(0, 0))
         )
-        self.counts.upsert(zeros.unionByName(self._count(activity, F.count("*"))), "history")
+        self.counts.upsert(zeros.unionByName(self._count(activity, F.count("*"))))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_events(stream, ACTIVITY_EVENTS).select("user_id", "event_name", "event_ts_utc")
@@ -182,11 +182,17 @@ class CohortRetention(StreamJob):
             active_days.unpersist()
         # Counting the rows as stored gives the same increments if the batch has to be run again.
         self.counts.upsert(self._count(broadcast_if_small(added), stored_users=0), label)
+        if self.activity.is_fragmented():
+            self._rewrite_activity(self.activity.read())
 
     def result(self) -> DataFrame:
         """Per cohort and day, the users active in the history, and in history or stream."""
         return self.counts.read()
 
+    def _rewrite_activity(self, activity: DataFrame) -> DataFrame:
+        # Sorted, so that Parquet's statistics let a batch skip the dates that it does not touch.
+        return self.activity.replace(activity.sortWithinPartitions("activity_date"))
+
     def _unseen(self, active_days: DataFrame) -> DataFrame:
         """The cohorts' active days that are not stored yet. A small batch shuffles no table."""
         key = ["user_id", "activity_date"]

@@ -18,6 +18,7 @@ from cohortflow.functions.times import (
 from cohortflow.lifecycle import LATENESS_HOURS, SESSION_GAP_MINUTES
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.skew import salted_join
+from cohortflow.sources.scratch import checkpoint
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import is_timely
 from cohortflow.streaming.job import StreamJob
@@ -63,24 +64,40 @@ class LiveSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         is_session = F.col("session_window").isNotNull()
-        events = batch.where(~is_session).drop("session_window", "count")
-        self.events.append(events.distinct(), label)
-        self.closed.append(self._with_event_counts(batch.where(is_session)), label)
+        closed = self._bounds(batch.where(is_session))
+        events = batch.where(~is_session).drop("session_window", "count").distinct()
+        # A row without an event id notes that the user's events up to then are no longer needed.
+        endings = closed.select("user_id", F.col("session_end").alias("event_ts_utc"))
+        self.events.append(events.unionByName(endings, allowMissingColumns=True), label)
+        self.closed.append(self._with_event_counts(closed), label)
+        if self.events.is_fragmented():
+            self._forget_closed_events()
 
     def result(self) -> DataFrame:
         """All sessions, after storing the open ones as they stand. Call it between runs."""
         if self.events.exists():
             state = self.spark.read.format("statestore").load(self.checkpoint_path)
-            self.open.replace(self._with_event_counts(state.select("value.*")))
+            still_open = checkpoint(self._bounds(state.select("value.*")))
+            self.open.replace(self._with_event_counts(still_open))
         return self.closed.read().unionByName(self.open.read())
 
-    def _with_event_counts(self, windows: DataFrame) -> DataFrame:
-        gap = self.gap_minutes * MINUTE
-        sessions = windows.select(
+    def _bounds(self, windows: DataFrame) -> DataFrame:
+        last_event = later_by(from_instant("session_window.end"), -self.gap_minutes * MINUTE)
+        return windows.select(
             "user_id",
             from_instant("session_window.start").alias("session_start"),
-            later_by(from_instant("session_window.end"), -gap).alias("session_end"),
+            last_event.alias("session_end"),
         )
+
+    def _forget_closed_events(self) -> None:
+        rows, is_ending = self.events.read(), F.col("event_id").isNull()
+        ended = rows.where(is_ending).groupBy("user_id").agg(F.max("event_ts_utc").alias("ended"))
+        events = salted_join(rows.where(~is_ending), ended, ["user_id"], "event_id", how="left")
+        is_open = F.col("ended").isNull() | (F.col("event_ts_utc") > F.col("ended"))
+        self.events.replace(events.where(is_open).drop("ended"))
+
+    def _with_event_counts(self, sessions: DataFrame) -> DataFrame:
+        gap = self.gap_minutes * MINUTE
         span = sessions.agg(F.min("session_start"), F.max("session_end")).first()
         # Batches are written in order of time, so this skips all older files.
         events = self.events.read().where(F.col("event_ts_utc").between(*map(time_literal, span)))

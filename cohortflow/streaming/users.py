@@ -41,7 +41,8 @@ class UserState(StreamJob):
 
     def seed(self, events: DataFrame) -> None:
         """Start the table from the cleaned history. Once that is done, this does nothing."""
-        self.users.replace(self._summarise(events), "history")
+        if not self.users.exists():
+            self.users.replace(self._summarise(events))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_events(stream).select("user_id", "event_name", "event_ts_utc")

@@ -65,7 +65,8 @@ def test_a_stopped_build_resumes_without_rewriting_complete_tables(spark, raw, t
     unbroken = Warehouse(spark, str(tmp_path / "unbroken")).build(raw)
     for name in TABLES:
         assert_same_rows(resumed[name], unbroken[name])
-        assert len(list(Path(path, name).iterdir())) == (2 if name == "fact_events" else 1)
+        writes = sum(entry.is_dir() for entry in Path(path, name).iterdir())
+        assert writes == (2 if name == "fact_events" else 1)
 
 
 def test_staging_and_star_schema_report_what_they_stored(spark, warehouse):

@@ -13,6 +13,7 @@ from cohortflow.plans.catalog import sql_definition
 from cohortflow.plans.inputs import cleaned_events, csv_inbox
 from cohortflow.plans.streams import queries
 from cohortflow.schemas import EVENT_FEED
+from cohortflow.sources import tables
 from cohortflow.sources.datasets import read_event_feed
 from cohortflow.sources.feed import replay_deliveries, stream_deliveries
 from cohortflow.streaming.alerts import ChurnAlerts, UnverifiedSignups
@@ -53,7 +54,11 @@ def stop_after_writing(job):
 
 
 @pytest.mark.parametrize(("job_type", "query", "last_table"), JOBS)
-def test_stops_change_nothing(spark, awkward_data, tmp_path, job_type, query, last_table):
+def test_stops_and_compactions_change_nothing(
+    spark, awkward_data, tmp_path, monkeypatch, job_type, query, last_table
+):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 1)
+
     def restart():
         job = job_type(spark, str(tmp_path / "target"))
         if hasattr(job, "seed"):

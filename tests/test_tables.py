@@ -62,6 +62,15 @@ def test_a_label_is_written_once_and_cannot_leave_the_folder(spark, tmp_path, pa
         table.append(pairs(), "../elsewhere")
 
 
+def test_a_labelled_replace_is_repeated_only_if_another_came_in_between(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs((1, 1)), "monday")
+    assert rows(table.replace(pairs((9, 9)), "monday")) == [(1, 1)]
+    table.replace(pairs((2, 2)), "tuesday")
+    table.replace(pairs((1, 1)), "monday")
+    assert rows(table.read()) == [(1, 1)]
+
+
 def test_other_files_in_the_folder_are_left_alone(spark, tmp_path, pairs):
     (tmp_path / "notes.txt").write_text("keep me")
     for _ in range(2):
