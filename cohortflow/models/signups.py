@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortflow.functions.events import first_event, first_time, is_event, subscribed_within
 from cohortflow.functions.times import DAY, micros_between
 from cohortflow.lifecycle import CONVERSION_DAYS
-from cohortflow.operators.skew import salted_join
+from cohortflow.operators.skew import lookup_join
+from cohortflow.sources.scratch import checkpoint
 
 ONBOARDING_EVENTS = ("verify_email", "login", "start_trial", "feature_use")
 
@@ -23,7 +24,7 @@ def signup_profiles(events: DataFrame, within_days: int = CONVERSION_DAYS) -> Da
       ``retained``: logged in or used a feature after the first week and within ``within_days``.
     """
     attributes = ("device_type", "country", "plan_type")
-    signups = (
+    signups = checkpoint(
         events.where(is_event("signup", "subscribe"))
         .groupBy("user_id")
         .agg(
@@ -46,7 +47,7 @@ def signup_profiles(events: DataFrame, within_days: int = CONVERSION_DAYS) -> Da
     timeline = events.select("user_id", "event_id", "event_name", "event_ts_utc")
     stayed = count((age > 7 * DAY) & (age <= within_days * DAY), "login", "feature_use") > 0
     return (
-        salted_join(timeline, signups, ["user_id"], spread_by="event_id")
+        lookup_join(timeline, signups, ["user_id"], spread_by="event_id")
         .withColumn("age", micros_between("signup_time", "event_ts_utc"))
         .groupBy(*signups.columns)
         .agg(

@@ -12,7 +12,7 @@ from cohortflow.functions.numbers import quotient
 from cohortflow.functions.rows import record
 from cohortflow.functions.times import DAY, epoch_micros, from_epoch_micros
 from cohortflow.lifecycle import CONVERSION_DAYS
-from cohortflow.operators.skew import salted_join
+from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.scratch import checkpoint
 
 # Landings per user and attempt length that one pass looks at. Results do not depend on it.
@@ -37,7 +37,7 @@ def conversion_attempts(events: DataFrame, within_days: int = CONVERSION_DAYS) -
     )
     starts = _attempt_starts(moments.where(F.col("landings") > 0).select("user_id", at), length)
     return (
-        salted_join(moments, starts, ["user_id"], spread_by="at")
+        lookup_join(moments, starts, ["user_id"], spread_by="at")
         .withColumn("attempt_number", F.size(F.filter("starts", lambda begun: begun <= at)))
         .withColumn("start", F.get("starts", F.col("attempt_number") - 1))
         .where(at <= start + length)
@@ -56,7 +56,7 @@ def _attempt_starts(landings: DataFrame, length: int) -> DataFrame:
     walks a bounded number of them, which settles nearly everyone. Users for whom that was too few
     go into another pass from their last known start, which finds at least one more.
     """
-    unsettled = landings.groupBy("user_id").agg(F.array(F.min("at")).alias("starts"))
+    unsettled = checkpoint(landings.groupBy("user_id").agg(F.array(F.min("at")).alias("starts")))
     settled = []
     while True:
         walked = checkpoint(_walk(landings, unsettled, length))
@@ -89,7 +89,7 @@ def _walk(landings: DataFrame, known: DataFrame, length: int) -> DataFrame:
     walk = F.aggregate("landings", record(starts=F.col("starts"), stuck=False), step)
     gathered = F.collect_list(record(at=at, skipped_until=skipped_until))
     return (
-        salted_join(landings, known, ["user_id"], spread_by="at")
+        lookup_join(landings, known, ["user_id"], spread_by="at")
         .where(at >= origin)
         .withColumn("lap_end", origin + (quotient(at - origin - 1, length) + 1) * length)
         # Spark applies this limit within each task before it shuffles.

@@ -61,7 +61,7 @@ def dim_user_changes(dim: DataFrame, raw: DataFrame, latest: DataFrame) -> DataF
     before they meet anything keyed by user.
     """
     key = list(DIM_USERS_KEY)
-    replaced_ids = latest.select(RAW_KEY, F.lit(True).alias("touched"))
+    replaced_ids = broadcast_if_small(latest.select(RAW_KEY, F.lit(True).alias("touched")))
     # A replaced event still marks its dimension row as touched, but its time no longer counts.
     stored = (
         stage_events(raw)

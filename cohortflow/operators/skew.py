@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 PIECE_ROWS_SETTING = "spark.cohortflow.minPieceRows"
 DEFAULT_PIECE_ROWS = 20_000
 
+# The most that is broadcast after being measured.
+BROADCAST_BYTES_SETTING = "spark.cohortflow.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
 _PIECES_PER_PARTITION = 16
 _MAX_SAMPLE_ROWS = 500_000
-_MAX_BROADCAST_ROWS = 500_000
+_ROW_OVERHEAD_BYTES = 16
 
 
 def sample_limit(spark: SparkSession) -> int:
@@ -69,6 +73,27 @@ def salted_join(
     return spread.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``few``, which is already computed, if it is small; else use ``salted_join``."""
+    if is_small(few):
+        return many.join(F.broadcast(few), list(on), how)
+    return salted_join(many, few, on, spread_by, how)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow, already computed ``rows``; broadcast few, leave many to a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+    """Mark already computed ``rows`` for broadcast if they are small, else leave them."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether rows of plain values, text and arrays of numbers are fit to broadcast."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
+    for name, column_type in rows.dtypes:
+        if column_type == "string":
+            size += F.zeroifnull(F.octet_length(name))
+        elif column_type.startswith("array"):
+            size += 8 * F.zeroifnull(F.array_size(name))
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= int(limit)

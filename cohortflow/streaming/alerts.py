@@ -24,7 +24,7 @@ from cohortflow.functions.times import (
 )
 from cohortflow.lifecycle import ACTIVITY_EVENTS, INACTIVE_DAYS, LATENESS_HOURS
 from cohortflow.operators.cleaning import normalize_events
-from cohortflow.operators.skew import salted_join
+from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import is_timely
 from cohortflow.streaming.job import StreamJob
@@ -144,7 +144,7 @@ class UnverifiedSignups(StreamJob):
             .withColumn("at", F.explode(slots))
         )
         return (
-            salted_join(probes, verifications, ["user_id", "at"], "signup_time", how="left")
+            lookup_join(probes, verifications, ["user_id", "at"], "signup_time", how="left")
             .groupBy("user_id", signup_time, due_at)
             .agg(F.count_if(in_time).alias("verifications"))
             .where(F.col("verifications") == 0)

@@ -17,7 +17,7 @@ from cohortflow.functions.times import (
 )
 from cohortflow.lifecycle import LATENESS_HOURS, SESSION_GAP_MINUTES
 from cohortflow.operators.cleaning import stage_events
-from cohortflow.operators.skew import salted_join
+from cohortflow.operators.skew import lookup_join, salted_join
 from cohortflow.sources.scratch import checkpoint
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import is_timely
@@ -110,7 +110,7 @@ class LiveSessions(StreamJob):
         )
         slotted = events.withColumn("slot", floor_time("event_ts_utc", gap))
         return (
-            salted_join(slotted, slots, ["user_id", "slot"], spread_by="event_id")
+            lookup_join(slotted, slots, ["user_id", "slot"], spread_by="event_id")
             .groupBy(*sessions.columns)
             .agg(F.count_distinct("event_id").alias("event_count"))
         )

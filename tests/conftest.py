@@ -8,14 +8,16 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortflow.operators.skew import PIECE_ROWS_SETTING
+from cohortflow.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING
 from cohortflow.session import build_session
 from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session set up to expose mistakes: a zone with daylight saving, and tiny user slices."""
+    """A session set up to expose mistakes: its zone has daylight saving, and its limits are
+    so low that small inputs are sliced and salted like large ones.
+    """
     session = build_session(
         "local[*]",
         {
@@ -25,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             PIECE_ROWS_SETTING: "5",
+            BROADCAST_BYTES_SETTING: "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -69,11 +69,21 @@ def test_sliced_windows_equal_windows_over_whole_users(flood, configure, piece_r
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, flood, configure, how):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_both_ways_to_look_up_equal_a_plain_join(spark, flood, configure, how, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(skew.BROADCAST_BYTES_SETTING, broadcast_bytes)
     few = spark.range(400).select((F.col("id") % 300).alias("user_id"), F.col("id").alias("tag"))
-    salted = skew.salted_join(flood, few, ["user_id"], "event_id", how)
-    assert_same_rows(salted, flood.join(few, "user_id", how))
+    found = skew.lookup_join(flood, few, ["user_id"], "event_id", how)
+    assert_same_rows(found, flood.join(few, "user_id", how))
+
+
+def test_long_values_count_against_a_broadcast(spark, configure):
+    configure(skew.BROADCAST_BYTES_SETTING, 1_000)
+    few = spark.range(3)
+    assert skew.is_small(few)
+    assert not skew.is_small(few.withColumn("text", F.lit("é" * 200)))
+    assert not skew.is_small(few.withColumn("numbers", F.sequence(F.lit(1), F.lit(50))))
 
 
 def test_salted_join_spreads_the_heavy_key_over_all_tasks(flood, configure):
