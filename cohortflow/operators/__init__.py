@@ -1,5 +1,9 @@
 """DataFrame-to-DataFrame analytics.
 
 A parameter named ``events`` is a cleaned event log, as made by ``cleaning.stage_events`` or read
-from the ``fact_events`` table. A parameter named ``raw`` is the log before cleaning.
+from the ``fact_events`` table. A parameter named ``raw`` is the log before cleaning. Event
+ids are unique in both.
+
+Most operators only build a plan. Those that read an intermediate summary more than once compute it
+when they are called, and keep it in the session's checkpoint folder.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.jobs import incremental, loading
@@ -67,15 +69,15 @@ def refresh_database_table(
     spark: SparkSession, data_dir: str, table: DatabaseTable | None = None
 ) -> DataFrame:
     """Reload a database's raw event table, by default an embedded one, and confirm what arrived."""
-    table = table or embedded_table(spark)
-    table.refresh(read_raw_events(spark, data_dir))
-    return checkpoint(profiling.load_receipt(table.read(spark)))
+    with nullcontext(table) if table else embedded_table(spark) as target:
+        target.refresh(read_raw_events(spark, data_dir))
+        return checkpoint(profiling.load_receipt(target.read(spark)))
 
 
 def write_events_jdbc(
     spark: SparkSession, data_dir: str, table: DatabaseTable | None = None
 ) -> DataFrame:
     """Copy the raw events into a database, by default an embedded one, and read them all back."""
-    table = table or embedded_table(spark, "raw_events_copy")
-    table.refresh(read_raw_events(spark, data_dir))
-    return spool(table.read(spark), "database-rows")
+    with nullcontext(table) if table else embedded_table(spark) as target:
+        target.refresh(read_raw_events(spark, data_dir))
+        return spool(target.read(spark), "database-rows")

@@ -15,8 +15,10 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session set up to expose mistakes: its zone has daylight saving, and its limits are
-    so low that small inputs are sliced and salted like large ones.
+    """A session set up to expose mistakes.
+
+    Its zone has daylight saving, and its limits are so low that small inputs are sliced and salted
+    like large ones.
     """
     session = build_session(
         "local[*]",
