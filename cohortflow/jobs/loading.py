@@ -15,7 +15,7 @@ from cohortflow.operators.constraints import (
     require_constraints,
 )
 from cohortflow.operators.csv_records import judge_files, mark_records, parse_file_lines
-from cohortflow.operators.skew import broadcast_if_small
+from cohortflow.operators.skew import lookup_join
 from cohortflow.schemas import RAW_COLUMNS
 from cohortflow.sources.csv_files import CsvInbox
 from cohortflow.sources.datasets import small_frame
@@ -60,8 +60,9 @@ def ingest_exports(inbox: CsvInbox, target: Table, label: str | None = None) ->
     """Replace the raw table with the exports that have no bad record; report on every export."""
     lines = mark_records(spool(parse_file_lines(inbox.read(target.spark)), "parsed-exports"))
     verdicts = checkpoint(judge_files(lines))
-    refused = broadcast_if_small(verdicts.where(~F.col("accepted")).select("file_name"))
-    accepted = lines.where("is_record").join(refused, "file_name", "left_anti")
+    refused = verdicts.where(~F.col("accepted")).select("file_name")
+    records = lines.where("is_record")
+    accepted = lookup_join(records, refused, ["file_name"], ["position"], how="left_anti")
     stored = target.replace(accepted.select(*RAW_COLUMNS), label)
     log.info("loaded %d raw events from %s", stored.count(), inbox.path)
     return verdicts

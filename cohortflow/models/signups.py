@@ -47,7 +47,7 @@ def signup_profiles(events: DataFrame, within_days: int = CONVERSION_DAYS) -> Da
     timeline = events.select("user_id", "event_id", "event_name", "event_ts_utc")
     stayed = count((age > 7 * DAY) & (age <= within_days * DAY), "login", "feature_use") > 0
     return (
-        lookup_join(timeline, signups, ["user_id"], spread_by="event_id")
+        lookup_join(timeline, signups, ["user_id"], spread_by=["event_id"])
         .withColumn("age", micros_between("signup_time", "event_ts_utc"))
         .groupBy(*signups.columns)
         .agg(

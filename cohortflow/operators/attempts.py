@@ -37,7 +37,7 @@ def conversion_attempts(events: DataFrame, within_days: int = CONVERSION_DAYS) -
     )
     starts = _attempt_starts(moments.where(F.col("landings") > 0).select("user_id", at), length)
     return (
-        lookup_join(moments, starts, ["user_id"], spread_by="at")
+        lookup_join(moments, starts, ["user_id"], spread_by=["at"])
         .withColumn("attempt_number", F.size(F.filter("starts", lambda begun: begun <= at)))
         .withColumn("start", F.get("starts", F.col("attempt_number") - 1))
         .where(at <= start + length)
@@ -89,7 +89,7 @@ def _walk(landings: DataFrame, known: DataFrame, length: int) -> DataFrame:
     walk = F.aggregate("landings", record(starts=F.col("starts"), stuck=False), step)
     gathered = F.collect_list(record(at=at, skipped_until=skipped_until))
     return (
-        lookup_join(landings, known, ["user_id"], spread_by="at")
+        lookup_join(landings, known, ["user_id"], spread_by=["at"])
         .where(at >= origin)
         .withColumn("lap_end", origin + (quotient(at - origin - 1, length) + 1) * length)
         # Spark applies this limit within each task before it shuffles.

@@ -35,7 +35,7 @@ def rejected_event_names(
     kept_users = per_user.where(known).select("user_id", F.lit(True).alias("kept"))
     # A faulty client can send a different name every time, so one user can have many rows.
     return (
-        salted_join(per_user.where(~known), kept_users, ["user_id"], "event_name", how="left")
+        salted_join(per_user.where(~known), kept_users, ["user_id"], ["event_name"], how="left")
         .groupBy("event_name")
         .agg(
             F.sum("event_count").alias("event_count"),

@@ -50,7 +50,8 @@ def user_facts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     With ``by``, a user has a row for each combination of those attributes that they were seen
     with, and every such row holds the facts of all their events. That equals a join of the
-    per-user tables with the dimension, which would scan the log once for each of them.
+    per-user tables with the dimension, which would scan the log once for each of them. The
+    window sees a user's distinct combinations, not their events.
     """
     facts = {step.time: (first_time(step.event), F.min) for step in SUBSCRIPTION_FUNNEL.steps}
     facts["signup_date"] = (first_time("signup").cast("date"), F.min)

@@ -49,7 +49,7 @@ def bounded_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``many``, where a key can have any number of rows, to ``few``, where it has a handful.
 
@@ -61,11 +61,11 @@ def salted_join(
         raise ValueError(f"a salted join cannot be {how!r}")
     on = list(on)
     frequent = F.broadcast(
-        bounded_sample(many, [*on, spread_by]).groupBy(*on).agg(F.count("*").alias("_salts"))
+        bounded_sample(many, [*on, *spread_by]).groupBy(*on).agg(F.count("*").alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
     spread = many.join(frequent, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
+        "_salt", F.pmod(F.xxhash64(*spread_by), salts)
     )
     copied = few.join(frequent, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -74,7 +74,7 @@ def salted_join(
 
 
 def lookup_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast ``few``, which is already computed, if it is small; else use ``salted_join``."""
     if is_small(few):

@@ -144,7 +144,7 @@ class UnverifiedSignups(StreamJob):
             .withColumn("at", F.explode(slots))
         )
         return (
-            lookup_join(probes, verifications, ["user_id", "at"], "signup_time", how="left")
+            lookup_join(probes, verifications, ["user_id", "at"], ["signup_time"], how="left")
             .groupBy("user_id", signup_time, due_at)
             .agg(F.count_if(in_time).alias("verifications"))
             .where(F.col("verifications") == 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.events import EVENT_ORDER
 from cohortflow.functions.numbers import quotient
 from cohortflow.functions.times import (
     MINUTE,
@@ -92,7 +93,7 @@ class LiveSessions(StreamJob):
     def _forget_closed_events(self) -> None:
         rows, is_ending = self.events.read(), F.col("event_id").isNull()
         ended = rows.where(is_ending).groupBy("user_id").agg(F.max("event_ts_utc").alias("ended"))
-        events = salted_join(rows.where(~is_ending), ended, ["user_id"], "event_id", how="left")
+        events = salted_join(rows.where(~is_ending), ended, ["user_id"], EVENT_ORDER, how="left")
         is_open = F.col("ended").isNull() | (F.col("event_ts_utc") > F.col("ended"))
         self.events.replace(events.where(is_open).drop("ended"))
 
@@ -110,7 +111,7 @@ class LiveSessions(StreamJob):
         )
         slotted = events.withColumn("slot", floor_time("event_ts_utc", gap))
         return (
-            lookup_join(slotted, slots, ["user_id", "slot"], spread_by="event_id")
+            lookup_join(slotted, slots, ["user_id", "slot"], spread_by=EVENT_ORDER)
             .groupBy(*sessions.columns)
             .agg(F.count_distinct("event_id").alias("event_count"))
         )

@@ -74,7 +74,7 @@ def test_both_ways_to_look_up_equal_a_plain_join(spark, flood, configure, how, b
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(skew.BROADCAST_BYTES_SETTING, broadcast_bytes)
     few = spark.range(400).select((F.col("id") % 300).alias("user_id"), F.col("id").alias("tag"))
-    found = skew.lookup_join(flood, few, ["user_id"], "event_id", how)
+    found = skew.lookup_join(flood, few, ["user_id"], ["event_id"], how)
     assert_same_rows(found, flood.join(few, "user_id", how))
 
 
@@ -89,7 +89,7 @@ def test_long_values_count_against_a_broadcast(spark, configure):
 def test_salted_join_spreads_the_heavy_key_over_all_tasks(flood, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
-    joined = skew.salted_join(flood, flood.groupBy("user_id").count(), ["user_id"], "event_id")
+    joined = skew.salted_join(flood, flood.groupBy("user_id").count(), ["user_id"], ["event_id"])
     tasks = joined.select("user_id", F.spark_partition_id()).distinct().collect()
     assert len([task for task in tasks if task.user_id == 0]) == 4
 
