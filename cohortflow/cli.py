@@ -87,10 +87,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_queries() -> None:
+    lines = []
     for topic in TOPICS:
-        print(topic)
-        for name, query in topic_queries(topic).items():
-            print(f"  {name:28}{query.__doc__}")
+        lines.append(topic)
+        lines += [f"  {name:28}{query.__doc__}" for name, query in topic_queries(topic).items()]
+    print("\n".join(lines))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

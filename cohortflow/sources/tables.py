@@ -26,7 +26,7 @@ class Table:
         """A table with a declared ``schema`` reads as empty until it is first written."""
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def exists(self) -> bool:
         return bool(self.versions.current())
@@ -45,15 +45,14 @@ class Table:
 
         Nothing is written if the present content was already written under ``label``.
         """
-        self._schema = rows.schema
         if not label or label not in (version.label for version in self.versions.current()):
             self.versions.commit(rows.write.parquet, full=True, label=label)
+            self._schema = rows.schema
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored; under a used label, those of the first call."""
-        self._schema = rows.schema
-        return self._scan([self._add(rows, label)])
+        return self._scan([self._add(self._conformed(rows), label)])
 
     def is_fragmented(self) -> bool:
         """Whether so many additions have piled up that the table is worth rewriting."""
@@ -68,6 +67,15 @@ class Table:
         self.read().createOrReplaceTempView(name)
         return self.spark.table(name)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's column order. Other columns or types would spoil the table."""
+        if self._schema is None:
+            self._schema = (self.read() if self.exists() else rows).schema
+        expected = {column.name: column.dataType.simpleString() for column in self._schema}
+        if dict(rows.dtypes) != expected:
+            raise ValueError(f"{self.versions.path} has {expected}, not {dict(rows.dtypes)}")
+        return rows.select(*expected)
+
     def _add(self, rows: DataFrame, label: str | None) -> Version:
         earlier = self.versions.labelled(label) if label else None
         return earlier or self.versions.commit(rows.write.parquet, full=False, label=label)
@@ -102,8 +110,8 @@ class KeyedTable(Table):
         self, rows: DataFrame, label: str | None = None, delete_when: Column | bool = False
     ) -> None:
         """Insert, replace or delete rows by key. Keys are not null and come once in ``rows``."""
-        self._schema = rows.schema
-        self._store_upsert(rows.withColumn("_deleted", F.lit(delete_when).eqNullSafe(True)), label)
+        deleted = F.lit(delete_when).eqNullSafe(True)
+        self._store_upsert(self._conformed(rows).withColumn("_deleted", deleted), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         raise TypeError("appending could repeat a key; use upsert")
@@ -153,8 +161,7 @@ class RollupTable(Table):
         self.merge = dict(merge)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        self._schema = rows.schema
-        self._store_upsert(rows, label)
+        self._store_upsert(self._conformed(rows), label)
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         rows = self._scan(versions)

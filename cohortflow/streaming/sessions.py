@@ -18,12 +18,13 @@ from cohortflow.functions.times import (
 )
 from cohortflow.lifecycle import LATENESS_HOURS, SESSION_GAP_MINUTES
 from cohortflow.operators.cleaning import stage_events
-from cohortflow.operators.skew import lookup_join, salted_join
+from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.scratch import checkpoint
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import is_timely
 from cohortflow.streaming.job import StreamJob
 
+_EVENT = "user_id bigint, event_id bigint, event_ts_utc timestamp_ntz"
 _SESSION = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"
 )
@@ -39,12 +40,8 @@ class LiveSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, gap_minutes: int = SESSION_GAP_MINUTES):
         super().__init__(spark, target)
-        self.gap_minutes = gap_minutes
-        self.events = Table(
-            spark,
-            f"{target}/session_events",
-            "user_id bigint, event_id bigint, event_ts_utc timestamp_ntz",
-        )
+        self.gap = gap_minutes * MINUTE
+        self.events = Table(spark, f"{target}/session_events", _EVENT)
         self.closed = Table(spark, f"{target}/closed_sessions", _SESSION)
         self.open = Table(spark, f"{target}/open_sessions", _SESSION)
 
@@ -54,62 +51,69 @@ class LiveSessions(StreamJob):
             .where(is_timely() & F.col("event_id").isNotNull())
             .select("user_id", "event_id", "event_ts_utc")
         )
-        closing = (
-            events.withColumn("instant", to_instant("event_ts_utc"))
-            # The extra second admits an event that is exactly as late as allowed.
-            .withWatermark("instant", f"{LATENESS_HOURS} hours 1 second")
-            .groupBy("user_id", F.session_window("instant", f"{self.gap_minutes} minutes"))
-            .count()
-        )
+        moments = events.withColumn("instant", to_instant("event_ts_utc"))
+        # The extra second admits an event that is exactly as late as allowed.
+        closing = self._bounds(moments.withWatermark("instant", f"{LATENESS_HOURS} hours 1 second"))
         return events.unionByName(closing, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        is_session = F.col("session_window").isNotNull()
-        closed = self._bounds(batch.where(is_session))
-        events = batch.where(~is_session).drop("session_window", "count").distinct()
-        # A row without an event id notes that the user's events up to then are no longer needed.
+        is_event = F.col("event_id").isNotNull()
+        events = batch.where(is_event).select("user_id", *EVENT_ORDER).distinct()
+        closed = batch.where(~is_event).drop(*EVENT_ORDER)
+        # A row without an event id notes that the user's events up to then are no longer open.
         endings = closed.select("user_id", F.col("session_end").alias("event_ts_utc"))
         self.events.append(events.unionByName(endings, allowMissingColumns=True), label)
         self.closed.append(self._with_event_counts(closed), label)
         if self.events.is_fragmented():
-            self._forget_closed_events()
+            self.events.replace(self._open_events())
 
     def result(self) -> DataFrame:
         """All sessions, after storing the open ones as they stand. Call it between runs."""
-        if self.events.exists():
-            state = self.spark.read.format("statestore").load(self.checkpoint_path)
-            still_open = checkpoint(self._bounds(state.select("value.*")))
-            self.open.replace(self._with_event_counts(still_open))
-        return self.closed.read().unionByName(self.open.read())
+        time = F.col("event_ts_utc")
+        # The first and last event of each slot decide the bounds, however many lie between.
+        moments = (
+            self._open_events()
+            .groupBy("user_id", floor_time(time, self.gap))
+            .agg(F.array(to_instant(F.min(time)), to_instant(F.max(time))).alias("ends"))
+            .select("user_id", F.explode("ends").alias("instant"))
+        )
+        still_open = self._with_event_counts(checkpoint(self._bounds(moments)))
+        return self.closed.read().unionByName(self.open.replace(still_open))
 
-    def _bounds(self, windows: DataFrame) -> DataFrame:
-        last_event = later_by(from_instant("session_window.end"), -self.gap_minutes * MINUTE)
-        return windows.select(
-            "user_id",
-            from_instant("session_window.start").alias("session_start"),
-            last_event.alias("session_end"),
+    def _bounds(self, moments: DataFrame) -> DataFrame:
+        """The sessions that each user's ``instant`` values fall into."""
+        window = F.session_window("instant", f"{self.gap} microseconds")
+        return (
+            moments.groupBy("user_id", window)
+            .count()
+            .select(
+                "user_id",
+                from_instant("session_window.start").alias("session_start"),
+                later_by(from_instant("session_window.end"), -self.gap).alias("session_end"),
+            )
         )
 
-    def _forget_closed_events(self) -> None:
+    def _open_events(self) -> DataFrame:
         rows, is_ending = self.events.read(), F.col("event_id").isNull()
-        ended = rows.where(is_ending).groupBy("user_id").agg(F.max("event_ts_utc").alias("ended"))
-        events = salted_join(rows.where(~is_ending), ended, ["user_id"], EVENT_ORDER, how="left")
+        ended = checkpoint(
+            rows.where(is_ending).groupBy("user_id").agg(F.max("event_ts_utc").alias("ended"))
+        )
+        events = lookup_join(rows.where(~is_ending), ended, ["user_id"], EVENT_ORDER, how="left")
         is_open = F.col("ended").isNull() | (F.col("event_ts_utc") > F.col("ended"))
-        self.events.replace(events.where(is_open).drop("ended"))
+        return events.where(is_open).drop("ended")
 
     def _with_event_counts(self, sessions: DataFrame) -> DataFrame:
-        gap = self.gap_minutes * MINUTE
         span = sessions.agg(F.min("session_start"), F.max("session_end")).first()
         # Batches are written in order of time, so this skips all older files.
         events = self.events.read().where(F.col("event_ts_utc").between(*map(time_literal, span)))
 
         # Two sessions of a user never share a slot of one gap's length, so this is an equi-join.
-        first_slot = floor_time("session_start", gap)
-        later_slots = quotient(micros_between(first_slot, "session_end"), gap)
+        first_slot = floor_time("session_start", self.gap)
+        later_slots = quotient(micros_between(first_slot, "session_end"), self.gap)
         slots = sessions.withColumn("n", F.explode(F.sequence(F.lit(0), later_slots))).withColumn(
-            "slot", later_by(first_slot, F.col("n") * gap)
+            "slot", later_by(first_slot, F.col("n") * self.gap)
         )
-        slotted = events.withColumn("slot", floor_time("event_ts_utc", gap))
+        slotted = events.withColumn("slot", floor_time("event_ts_utc", self.gap))
         return (
             lookup_join(slotted, slots, ["user_id", "slot"], spread_by=EVENT_ORDER)
             .groupBy(*sessions.columns)

@@ -71,6 +71,16 @@ def test_a_labelled_replace_is_repeated_only_if_another_came_in_between(spark, t
     assert rows(table.read()) == [(1, 1)]
 
 
+def test_added_rows_must_have_the_stored_columns(spark, tmp_path, pairs):
+    Table(spark, str(tmp_path)).replace(pairs((1, 10)))
+    table = Table(spark, str(tmp_path))
+    table.append(pairs((2, 20)).select("v", "k"))
+    for wrong in (pairs().drop("v"), pairs().withColumn("v", F.lit("text"))):
+        with pytest.raises(ValueError, match="bigint"):
+            table.append(wrong)
+    assert sorted_rows(table.read()) == [(1, 10), (2, 20)]
+
+
 def test_other_files_in_the_folder_are_left_alone(spark, tmp_path, pairs):
     (tmp_path / "notes.txt").write_text("keep me")
     for _ in range(2):
