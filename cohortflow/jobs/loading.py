@@ -14,7 +14,7 @@ from cohortflow.operators.constraints import (
     refusal_reason,
     require_constraints,
 )
-from cohortflow.operators.csv_records import judge_files, mark_records, parse_file_lines
+from cohortflow.operators.csv_records import check_files, mark_records, parse_file_lines
 from cohortflow.operators.skew import lookup_join
 from cohortflow.schemas import RAW_COLUMNS
 from cohortflow.sources.csv_files import CsvInbox
@@ -59,7 +59,7 @@ def offer_loads(sources: Mapping[str, DataFrame], target: Table) -> DataFrame:
 def ingest_exports(inbox: CsvInbox, target: Table, label: str | None = None) -> DataFrame:
     """Replace the raw table with the exports that have no bad record; report on every export."""
     lines = mark_records(spool(parse_file_lines(inbox.read(target.spark)), "parsed-exports"))
-    verdicts = checkpoint(judge_files(lines))
+    verdicts = checkpoint(check_files(lines))
     refused = verdicts.where(~F.col("accepted")).select("file_name")
     records = lines.where("is_record")
     accepted = lookup_join(records, refused, ["file_name"], ["position"], how="left_anti")
@@ -70,10 +70,10 @@ def ingest_exports(inbox: CsvInbox, target: Table, label: str | None = None) ->
 
 def quarantine_deliveries(feed: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
     """Split the distinct deliveries between two tables, and return the quarantine with reasons."""
-    judged = feed.withColumn("reason", refusal_reason())
+    checked = feed.withColumn("reason", refusal_reason())
     parts = {
-        "accepted": (accepted, judged.where(F.col("reason").isNull()).drop("reason")),
-        "refused": (quarantine, judged.where(F.col("reason").isNotNull())),
+        "accepted": (accepted, checked.where(F.col("reason").isNull()).drop("reason")),
+        "refused": (quarantine, checked.where(F.col("reason").isNotNull())),
     }
 
     def store(name: str) -> DataFrame:

@@ -141,7 +141,7 @@ csv_records AS (
            NOT malformed AND list_count(f[1:6]) = 6 AS sound
     FROM csv_fields
 ),
-csv_judged AS (
+csv_checked AS (
     SELECT *, NOT sound OR count(*) FILTER (sound) OVER (PARTITION BY event_id) > 1 AS bad
     FROM csv_records
 )

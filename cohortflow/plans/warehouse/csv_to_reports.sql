@@ -1,6 +1,6 @@
 WITH loaded AS (
     SELECT user_id, lower(trim(event_name, ' ')) AS name, event_timestamp AS t
-    FROM csv_judged QUALIFY NOT bool_or(bad) OVER (PARTITION BY file_name)
+    FROM csv_checked QUALIFY NOT bool_or(bad) OVER (PARTITION BY file_name)
 ),
 users AS (
     SELECT min(t) FILTER (name = 'signup') AS signup,
