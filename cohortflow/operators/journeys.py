@@ -95,12 +95,15 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     """
     gap = gap_minutes * MINUTE
     by_slot = Window.partitionBy("user_id").orderBy("slot")
-    silence = micros_between(F.lag("exit.event_ts_utc").over(by_slot), "entry.event_ts_utc")
+    silence = micros_between(F.lag("end").over(by_slot), "start")
+    entry, leaving = first_event("event_name"), last_event("event_name")
     return (
         events.groupBy("user_id", floor_time("event_ts_utc", gap).alias("slot"))
         .agg(
-            first_event("event_name").alias("entry"),
-            last_event("event_name").alias("exit"),
+            entry["event_ts_utc"].alias("start"),
+            entry["event_name"].alias("entry_event"),
+            leaving["event_ts_utc"].alias("end"),
+            leaving["event_name"].alias("exit_event"),
             F.count("*").alias("event_count"),
             has_event("subscribe").alias("subscribed"),
         )
@@ -108,11 +111,11 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
         .withColumn("session_number", F.count_if("starts_session").over(by_slot))
         .groupBy("user_id", "session_number")
         .agg(
-            F.min("entry")["event_ts_utc"].alias("session_start"),
-            F.max("exit")["event_ts_utc"].alias("session_end"),
+            F.min("start").alias("session_start"),
+            F.max("end").alias("session_end"),
             F.sum("event_count").alias("event_count"),
-            F.min("entry")["event_name"].alias("entry_event"),
-            F.max("exit")["event_name"].alias("exit_event"),
+            F.min_by("entry_event", "start").alias("entry_event"),
+            F.max_by("exit_event", "start").alias("exit_event"),
             F.bool_or("subscribed").alias("subscribed"),
         )
     )
