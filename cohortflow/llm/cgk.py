@@ -24,8 +24,8 @@ SAMPLED_COORDINATES = 4
 # A key that shows fewer different places of its item would collide with too much.
 MIN_KEY_WORDS = 3
 
-_CALIBRATION_TRIALS = 2000
-_CALIBRATION_WORDS = 500_000
+_TRIALS_PER_CLASS = 2000
+_TRIAL_WORDS_PER_CLASS = 200_000
 _MAX_REPETITIONS = 256
 _FILTER_SLOTS_PER_KEY = 64
 _MAX_CELLS = 2**20
@@ -109,7 +109,8 @@ class CgkIndex:
     """Items, as word hashes with the ``bounds`` between them, and their hash tables.
 
     Tables are added until every item has a key, so that exact copies are always found, and until
-    they find ``target_recall`` of trial copies that have as many random edits as are allowed.
+    they find ``target_recall`` of trial copies that have as many random edits as are allowed. Short
+    items are the hardest, so that must hold for each class of lengths within a factor of two.
     """
 
     def __init__(
@@ -120,42 +121,27 @@ class CgkIndex:
         target_recall: float,
         seed: int = 0,
     ) -> None:
-        self.words, self.bounds = words, bounds
-        self.item_of = owners(np.diff(bounds))
-        self.max_edits = np.floor(np.diff(bounds) * max_edit_ratio + 1e-9).astype(np.int64)
+        self.words, self.bounds, self.lengths = words, bounds, np.diff(bounds)
+        self.item_of = owners(self.lengths)
+        self.max_edits = np.floor(self.lengths * max_edit_ratio + 1e-9).astype(np.int64)
+        self.length_class = np.unique(np.floor(np.log2(self.lengths)), return_inverse=True)[1]
         self.tables: list[HashTable] = []
-
-        random = np.random.default_rng(seed)
-        originals, copies = self._edited_copies(random)
-        trial_words, trial_of = np.concatenate(copies), owners([len(copy) for copy in copies])
-        found, has_key = np.zeros(len(copies), np.bool_), np.zeros(len(bounds) - 1, np.bool_)
-        while found.mean() < target_recall or not has_key.all():
-            if len(self.tables) == _MAX_REPETITIONS:
-                raise ValueError(f"recall stays at {found.mean():.3f}; allow fewer edits")
-            table = HashTable(Walk.draw(random), words, bounds)
-            self.tables.append(table)
-            has_key[self.item_of[table.anchors]] = True
-            for places, anchors in table.collisions(trial_words):
-                trials = trial_of[places]
-                found[trials[originals[trials] == self.item_of[anchors]]] = True
+        self._add_tables(target_recall, np.random.default_rng(seed))
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of text, item, edits, start and end: each item's closest window in each text."""
         matches = [np.empty((0, 5), np.int64)]
         candidates = self._candidates(words, bounds)
-        items, firsts = np.unique(candidates[:, 0], return_index=True)
-        for item, windows in zip(items, np.split(candidates, firsts[1:])):
-            for part in _parts(len(windows), 2 * len(self._item(item))):
-                matches.append(self._verify(item, *windows[part, 1:].T, words, bounds))
+        classes = self.length_class[candidates[:, 0]]
+        for alike in (candidates[classes == number] for number in distinct(classes)):
+            for part in _parts(len(alike), 2 * self.lengths[alike[:, 0]].max()):
+                matches.append(self._verify(alike[part], words, bounds))
         ordered = np.unique(np.concatenate(matches), axis=0)
         return ordered[np.unique(ordered[:, :2], axis=0, return_index=True)[1]]
 
-    def _item(self, item: int) -> np.ndarray:
-        return self.words[self.bounds[item] : self.bounds[item + 1]]
-
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Distinct rows of item, text and the place where the item's window would start."""
-        margin = len(self.words)
+        margin = self.lengths.max()
         shape = len(self.bounds), len(bounds), len(words) + margin
         codes = np.empty(0, np.int64)
         for table in self.tables:
@@ -166,40 +152,58 @@ class CgkIndex:
                 codes = distinct(np.concatenate([codes, more]))
         return np.column_stack(np.unravel_index(codes, shape)) - [0, 0, margin]
 
-    def _verify(
-        self, item: int, texts: np.ndarray, starts: np.ndarray, words: np.ndarray, bounds: np.ndarray
-    ) -> np.ndarray:
-        """Align the item with each window, widened by what edits can shift, inside its text."""
-        pattern, slack = self._item(item), 2 * self.max_edits[item]
-        starts, ends = np.maximum(starts - slack, bounds[texts]), bounds[texts + 1]
-        places = starts[:, None] + np.arange(len(pattern) + 2 * slack)
-        windows = np.where(places < ends[:, None], words.take(places, mode="clip"), 0)
-        row, edits, first, last = closest_substrings(pattern, windows, self.max_edits[item])
-        shift = starts[row] - bounds[texts[row]]
-        return np.column_stack(
-            [texts[row], np.full(len(row), item), edits, shift + first, shift + last]
+    def _verify(self, candidates: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Align each item with its window, widened by what edits can shift, inside its text."""
+        items, texts, starts = candidates.T
+        lengths, slack = self.lengths[items], 2 * self.max_edits[items]
+        starts = np.maximum(starts - slack, bounds[texts])
+        room = np.minimum(lengths + 2 * slack, bounds[texts + 1] - starts)
+        patterns = _padded_rows(self.words, self.bounds[items], lengths)
+        row, edits, first, last = closest_substrings(
+            patterns, lengths, _padded_rows(words, starts, room), self.max_edits[items]
         )
+        shift = (starts - bounds[texts])[row]
+        return np.column_stack([texts[row], items[row], edits, shift + first, shift + last])
 
-    def _edited_copies(self, random: np.random.Generator) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Random items, and copies of them with words replaced, inserted and deleted."""
-        originals = random.integers(0, len(self.bounds) - 1, _CALIBRATION_TRIALS)
-        originals = originals[offsets(np.diff(self.bounds)[originals])[:-1] < _CALIBRATION_WORDS]
-        copies = []
-        for item in originals:
-            words = self._item(item)
-            edited = random.choice(len(words), self.max_edits[item], replace=False)
-            times = np.ones(len(words), np.int64)
-            times[edited] = random.integers(0, 3, len(edited))
-            copy, new = np.repeat(words, times), offsets(times)[edited[times[edited] > 0]]
-            copy[new] = random.integers(0, 2**64, len(new), np.uint64)
-            copies.append(copy)
-        return originals, copies
+    def _add_tables(self, target_recall: float, random: np.random.Generator) -> None:
+        originals = self._trial_items(random)
+        copies = [self._edited_copy(item, random) for item in originals]
+        trial_words, trial_of = np.concatenate(copies), owners([len(copy) for copy in copies])
+        found, has_key = np.zeros(len(copies), np.bool_), np.zeros(len(self.lengths), np.bool_)
+        classes, recall = self.length_class[originals], 0.0
+        while recall < target_recall or not has_key.all():
+            if len(self.tables) == _MAX_REPETITIONS:
+                raise ValueError(f"recall stays at {recall:.3f}; allow fewer edits")
+            table = HashTable(Walk.draw(random), self.words, self.bounds)
+            self.tables.append(table)
+            has_key[self.item_of[table.anchors]] = True
+            for places, anchors in table.collisions(trial_words):
+                trials = trial_of[places]
+                found[trials[originals[trials] == self.item_of[anchors]]] = True
+            recall = (np.bincount(classes, found) / np.bincount(classes)).min()
+
+    def _trial_items(self, random: np.random.Generator) -> np.ndarray:
+        drawn = []
+        for number in distinct(self.length_class):
+            items = random.choice(np.flatnonzero(self.length_class == number), _TRIALS_PER_CLASS)
+            drawn.append(items[offsets(self.lengths[items])[:-1] < _TRIAL_WORDS_PER_CLASS])
+        return np.concatenate(drawn)
+
+    def _edited_copy(self, item: int, random: np.random.Generator) -> np.ndarray:
+        """The item with as many words deleted, replaced or inserted as it allows."""
+        edited = random.choice(self.lengths[item], self.max_edits[item], replace=False)
+        times = np.ones(self.lengths[item], np.int64)
+        times[edited] = random.integers(0, 3, len(edited))
+        copy = np.repeat(self.words[self.bounds[item] : self.bounds[item + 1]], times)
+        new = offsets(times)[edited[times[edited] > 0]]
+        copy[new] = random.integers(0, 2**64, len(new), np.uint64)
+        return copy
 
 
 def closest_substrings(
-    pattern: np.ndarray, windows: np.ndarray, max_edits: int
+    patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray, max_edits: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """The rows of ``windows`` that hold ``pattern`` within ``max_edits``: row, edits, start, end.
+    """The rows whose window holds their pattern within their ``max_edits``: row, edits, start, end.
 
     This is the edit distance table with a free start and end, for all rows at once. A cell holds
     ``edits * unit + start``, so that a minimum also tells where its alignment began.
@@ -207,20 +211,27 @@ def closest_substrings(
     unit = windows.shape[1] + 1
     rows, columns = np.arange(len(windows)), np.arange(unit)
     cells = np.tile(columns, (len(windows), 1))
-    for word in pattern:
-        kept = cells[:, :-1] + unit * (windows != word)
-        cells = cells + unit
-        np.minimum(cells[:, 1:], kept, out=cells[:, 1:])
-        cells = np.minimum.accumulate(cells - unit * columns, axis=1) + unit * columns
-        close = cells.min(axis=1) // unit <= max_edits
-        if not close.all():
-            rows, cells, windows = rows[close], cells[close], windows[close]
-            if not len(rows):
-                break
+    for place in range(patterns.shape[1]):
+        aligned = cells[:, :-1] + unit * (windows[rows] != patterns[rows, place, None])
+        below = cells + unit
+        np.minimum(below[:, 1:], aligned, out=below[:, 1:])
+        below = np.minimum.accumulate(below - unit * columns, axis=1) + unit * columns
+        cells = np.where(place < lengths[rows, None], below, cells)
+        close = cells.min(axis=1) // unit <= max_edits[rows]
+        rows, cells = rows[close], cells[close]
+        if not len(rows):
+            break
     edits, starts = np.divmod(cells.min(axis=1), unit)
     return rows, edits, starts, cells.argmin(axis=1)
 
 
+def _padded_rows(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of ``words`` as the rows of a matrix, filled up with zeros."""
+    columns = np.arange(lengths.max())
+    inside = columns < lengths[:, None]
+    return np.where(inside, words.take(starts[:, None] + columns, mode="clip"), 0)
+
+
 def _parts(n_rows: int, cells_per_row: int) -> Iterator[slice]:
     step = max(_MAX_CELLS // max(cells_per_row, 1), 1)
     return (slice(first, first + step) for first in range(0, n_rows, step))
