@@ -91,7 +91,7 @@ def is_small(rows: DataFrame) -> bool:
     """Measure whether rows of plain values, text and arrays of numbers are fit to broadcast."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
     for name, column_type in rows.dtypes:
-        if column_type == "string":
+        if column_type in ("string", "binary"):
             size += F.zeroifnull(F.octet_length(name))
         elif column_type.startswith("array"):
             size += 8 * F.zeroifnull(F.array_size(name))
