@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.tokens import GOLDEN, chunks, mix, offsets, owners, ranges, split_alphanumeric
+from cohortflow.llm.tokens import (
+    GOLDEN,
+    chunks,
+    mix,
+    offsets,
+    owners,
+    ranges,
+    split_with_punctuation,
+)
 from cohortflow.sources.scratch import spool
 
 # About how many tokens a block holds, and n-grams a bucket. It bounds a task's memory.
@@ -54,8 +62,8 @@ def cross_entropy_difference(
     """For each row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     ``target`` and ``background`` say which rows each model learns; by default all are background.
-    Tokens are lower-cased runs of letters and digits. Losses are in bits per token, and ``score``
-    is the first minus the second: the lower, the more like the target.
+    Tokens are lower-cased runs of letters and digits, and runs of punctuation. Losses are in bits
+    per token, and ``score`` is the first minus the second: the lower, the more like the target.
 
     The models are matched. They have the same ``order`` and share one vocabulary, all words of
     ``docs``, and the larger model's counts are scaled to the size of the smaller. Each word gets
@@ -208,7 +216,7 @@ def _encode(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa
     docs, hashes, size = [], [], 0
     for batch in batches:
         for chunk in chunks(batch["text"], block_tokens):
-            words = split_alphanumeric(batch["text"][chunk])
+            words = split_with_punctuation(batch["text"][chunk])
             lengths = pa.array(words.counts())
             docs.append(batch[chunk].drop_columns("text").add_column(1, "lengths", lengths))
             hashes.append(words.hashes())

@@ -20,9 +20,10 @@ CHUNK_BYTES = 2**20
 # What a row adds to the size of a chunk, for the arrays that operators keep per text.
 _ROW_BYTES = 256
 
-# Which bytes belong to a word. Those from 128 up are parts of non-ASCII characters.
+# Classes of bytes. A word is a run of one class other than 0. Bytes from 128 up are not ASCII.
 _NOT_WHITESPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 128 or bytes([byte]).isalnum() for byte in range(256))
+_ALPHANUMERIC_OR_OTHER = bytes(map(sum, zip(_NOT_WHITESPACE, _ALPHANUMERIC)))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 
 # The constants of the SplitMix64 generator.
@@ -35,7 +36,7 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 class Words:
     """The words of several texts. Word i is ``data[starts[i]:ends[i]]``, in UTF-8.
 
-    Text t begins at ``text_starts[t]``, and has the words from ``bounds[t]`` up to ``bounds[t + 1]``.
+    Text t begins at ``text_starts[t]``. Its words are those from ``bounds[t]`` up to the next bound.
     """
 
     data: bytes
@@ -80,17 +81,26 @@ def split_on_whitespace(texts: pa.Array) -> Words:
 
 def split_alphanumeric(texts: pa.Array) -> Words:
     """The runs of letters and digits of any script, lower-cased. A null text has none."""
-    spaced = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
-    return _split(pc.utf8_lower(spaced), _ALPHANUMERIC)
+    return _split(_folded(texts), _ALPHANUMERIC)
 
 
-def _split(texts: pa.Array, word_bytes: bytes) -> Words:
+def split_with_punctuation(texts: pa.Array) -> Words:
+    """Like ``split_alphanumeric``, but each run of ASCII punctuation is a word too."""
+    return _split(_folded(texts), _ALPHANUMERIC_OR_OTHER)
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
+
+
+def _split(texts: pa.Array, byte_classes: bytes) -> Words:
     ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
     text_starts = offsets(pc.binary_length(ended).to_numpy()) + 1
     data = b" " + ended.buffers()[2][: text_starts[-1] - 1].to_pybytes()
-    inside = np.frombuffer(data.translate(word_bytes), np.bool_)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    classes = np.frombuffer(data.translate(byte_classes), np.uint8)
+    edges = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+    is_word = np.flatnonzero(classes[edges])
+    starts, ends = edges[is_word], edges[is_word + 1]
     return Words(data, starts, ends, text_starts, np.searchsorted(starts, text_starts))
 
 
