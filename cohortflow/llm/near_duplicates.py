@@ -151,7 +151,8 @@ def _open_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity)
     """A group for each bucket in which components might still be linked."""
     is_mixed = F.min("component") != F.max("component")
     unsettled = with_group_values(members, "bucket", is_mixed=is_mixed).where("is_mixed")
-    texts = unsettled.select("node", "component", "n_shingles").distinct().join(nodes, "node")
+    suspects = spool(unsettled.select("node", "component", "n_shingles").distinct(), "suspects")
+    texts = nodes.join(broadcast_if_small(suspects), "node")
     linkable = spool(members.join(_linkable(texts, similarity), "node", "left_semi"), "linkable")
     largest = (
         linkable.groupBy("bucket", "component")

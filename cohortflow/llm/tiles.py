@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.minhash import Similarity, odd_bits
 from cohortflow.llm.rows import with_group_values
 from cohortflow.llm.tokens import offsets
+from cohortflow.operators.skew import broadcast_if_small
 from cohortflow.sources.scratch import spool
 
 # About how many shingles each side of a tile holds. A member counts for a few more than it has.
@@ -40,8 +41,8 @@ def link_within_groups(
         lambda tile: _screen(tile, similarity), sketched.schema.toNullable()
     )
     return (
-        spool(plausible, "plausible")
-        .join(nodes.select("node", "text"), "node")
+        nodes.select("node", "text")
+        .join(broadcast_if_small(spool(plausible, "plausible")), "node")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _confirm(tile, similarity), "a bigint, b bigint")
     )
