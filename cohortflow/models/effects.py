@@ -12,10 +12,9 @@ from cohortflow.functions.rows import as_rows, record
 from cohortflow.lifecycle import CHURN_AS_OF, CONVERSION_DAYS
 from cohortflow.models.logistic import fit_logistic
 from cohortflow.models.signups import undecided_signups
+from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.scratch import checkpoint
 
-# The largest countries get a term of their own in the model; the others share the intercept.
-_COUNTRY_TERMS = 20
 _Z_95 = 1.96
 
 
@@ -35,8 +34,6 @@ def onboarding_step_effects(events: DataFrame, as_of: date = CHURN_AS_OF) -> Dat
     signup_date = F.col("signup_time").cast("date")
     last_signup = as_of - timedelta(days=CONVERSION_DAYS)
     users = checkpoint(undecided_signups(events).where(signup_date <= last_signup))
-    by_size = users.groupBy("country").count().orderBy(F.desc("count"), "country")
-    largest = [row.country for row in by_size.take(_COUNTRY_TERMS)]
     background = {
         "mobile": platform() == "mobile",
         "other_platform": platform() == "other",
@@ -45,7 +42,6 @@ def onboarding_step_effects(events: DataFrame, as_of: date = CHURN_AS_OF) -> Dat
         "night": F.hour("signup_time") < 6,
         "landed_first": F.col("earlier_landings") > 0,
         "landed_repeatedly": F.col("earlier_landings") > 1,
-        **{f"in {country}": F.col("country") == country for country in largest},
     }
     verified, in_trial = F.col("verify_email") > 0, F.col("start_trial") > 0
     steps = {
@@ -53,15 +49,26 @@ def onboarding_step_effects(events: DataFrame, as_of: date = CHURN_AS_OF) -> Dat
         "early_trial": (in_trial, background | {"verified": verified}),
     }
 
+    # Every country, however small, enters the model by its own log odds of taking the step.
+    odds = (_log_odds(took).alias(f"{step}_odds") for step, (took, _) in steps.items())
+    countries = checkpoint(users.groupBy("country").agg(*odds))
+    users = lookup_join(users, countries, ["country"], ["user_id"], "left")
+
     exposures = []
     for step, (took, covariates) in steps.items():
-        propensity = fit_logistic(users, covariates, took).probability()
+        country = {"country": F.zeroifnull(f"{step}_odds")}
+        propensity = fit_logistic(users, covariates | country, took).probability()
         exposures.append(record(step=step, took=took, weight=F.abs(took.cast("int") - propensity)))
     outcomes = [record(outcome=name, hit=F.col(name)) for name in ("converted", "retained")]
     observations = users.select("*", as_rows(exposures)).select("*", as_rows(outcomes))
     return _weighted_differences(observations)
 
 
+def _log_odds(happened: Column) -> Column:
+    """Aggregate: half a user on either side keeps it finite."""
+    return F.log((F.count_if(happened) + 0.5) / (F.count_if(~happened) + 0.5))
+
+
 def _weighted_differences(observations: DataFrame) -> DataFrame:
     weight, hit = F.col("weight"), F.col("hit").cast("int")
     rate = F.try_divide(F.sum(weight * hit), F.sum(weight))

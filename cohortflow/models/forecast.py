@@ -15,10 +15,11 @@ from cohortflow.sources.scratch import checkpoint
 
 LAST_KNOWN_DATE = date(2024, 10, 31)
 
-_HISTORY_DAYS = 84
 _BASELINE_WEEKS = 4
-# The weight of a day in a country's level halves every so many days into the past.
-_HALF_LIFE_DAYS = 14
+# A day's weight halves every so many days into the past: in a country's level, and in the trend and
+# the weekly pattern, which change more slowly.
+_LEVEL_HALF_LIFE = 14
+_SHAPE_HALF_LIFE = 28
 # Each day ahead keeps this share of the previous day's growth.
 _DAMPING = 0.97
 # A country's own weekly pattern counts as much as the shared one at this many user-days.
@@ -34,26 +35,27 @@ def active_users_forecast(
 
     Small countries are too noisy for a model of their own. So growth and the weekly pattern are
     learned from all countries together, and each country scales that curve to its recent level
-    and adjusts its weekdays as far as its data can bear. The baseline is the mean of the same
-    weekday in the last four weeks. Later events only fill ``actual_users``.
+    and adjusts its weekdays as far as its data can bear. Every known date counts, recent ones the
+    most. The baseline is the mean of the same weekday in the last four weeks. Later events only
+    fill ``actual_users``.
     """
     day, users = F.col("day"), F.col("users")
-    # Day 0 is the last known date. Older days only show that a country exists, so they are pooled.
-    offset = F.greatest(F.datediff(event_date(), F.lit(last_known)), F.lit(-_HISTORY_DAYS))
     daily = checkpoint(
-        events.where(is_event(*ACTIVITY_EVENTS) & (offset <= horizon_days))
-        .withColumn("day", offset)
+        # Day 0 is the last known date.
+        events.withColumn("day", F.datediff(event_date(), F.lit(last_known)))
+        .where(is_event(*ACTIVITY_EVENTS) & (day <= horizon_days))
         .groupBy("country", day)
-        .agg(F.count_distinct(F.when(day > -_HISTORY_DAYS, F.col("user_id"))).alias("users"))
+        .agg(F.count_distinct("user_id").alias("users"))
     )
-    history = np.arange(1 - _HISTORY_DAYS, 1)
     totals = dict(daily.where(day <= 0).groupBy(day).sum("users").collect())
-    curve = _shared_curve(totals, np.arange(1 - _HISTORY_DAYS, horizon_days + 1))
-    past_curve, future_curve = curve[:_HISTORY_DAYS], curve[_HISTORY_DAYS:]
-    recent_curve = float(past_curve @ 2.0 ** (history / _HALF_LIFE_DAYS))
-    weekday_shares = np.bincount(history % 7, past_curve) / past_curve.sum()
-
-    weekday = F.pmod(day, F.lit(7))
+    days = np.arange(min(totals, default=0), horizon_days + 1)
+    history, curve = days[days <= 0], _shared_curve(totals, days)
+    past_curve, future_curve = curve[days <= 0], curve[days > 0]
+    recent_curve = float(past_curve @ 2.0 ** (history / _LEVEL_HALF_LIFE))
+    by_weekday = np.bincount(history % 7, past_curve * 2.0 ** (history / _SHAPE_HALF_LIFE), 7)
+    weekday_shares = by_weekday / by_weekday.sum()
+
+    weekday, weighted_users = F.pmod(day, F.lit(7)), users * 2.0 ** (day / _SHAPE_HALF_LIFE)
     expected = F.col("user_days") * _element(weekday_shares, weekday)
     adjustment = (F.get("by_weekday", weekday) + _PATTERN_PRIOR) / (expected + _PATTERN_PRIOR)
     forecast = F.col("level") * _element(future_curve, day - 1) * adjustment
@@ -61,10 +63,10 @@ def active_users_forecast(
         daily.where(day <= 0)
         .groupBy("country")
         .agg(
-            (F.sum(users * 2.0 ** (day / _HALF_LIFE_DAYS)) / recent_curve).alias("level"),
-            F.sum(users).alias("user_days"),
-            _weekday_sums(_HISTORY_DAYS).alias("by_weekday"),
-            _weekday_sums(7 * _BASELINE_WEEKS).alias("recent_by_weekday"),
+            (F.sum(users * 2.0 ** (day / _LEVEL_HALF_LIFE)) / recent_curve).alias("level"),
+            F.sum(weighted_users).alias("user_days"),
+            _weekday_sums(weighted_users).alias("by_weekday"),
+            _weekday_sums(F.when(day > -7 * _BASELINE_WEEKS, users)).alias("recent_by_weekday"),
         )
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .join(daily.where(day > 0), ["country", "day"], "left")
@@ -80,26 +82,26 @@ def active_users_forecast(
 
 def _shared_curve(totals: Mapping[int, int], days: np.ndarray) -> np.ndarray:
     """A robust log-linear fit of trend and weekday to the daily totals, evaluated at ``days``."""
-    known = (days <= 0) & (days >= min(totals, default=0))
+    known = days <= 0
     observed = np.log([totals.get(day, 0) + 0.5 for day in days[known]])
     damped = _DAMPING * (1 - _DAMPING ** days.clip(min=0)) / (1 - _DAMPING)
-    trend = np.where(days <= 0, days, damped) / _HISTORY_DAYS
-    design = np.column_stack([np.ones(len(days)), trend, np.eye(7)[days % 7]])
+    quarters = np.where(known, days, damped) / 91
+    design = np.column_stack([np.ones(len(days)), quarters, np.eye(7)[days % 7]])
     # A slight penalty settles trend and weekdays on zero where the history is short.
     penalty = np.diag([0.0] + [0.1] * 8)
 
-    fitted, weights = design[known], np.ones(len(observed))
+    fitted, trust = design[known], np.ones(len(observed))
     for _ in range(10):
-        weighted = fitted.T * weights
+        weighted = fitted.T * trust * 2.0 ** (days[known] / _SHAPE_HALF_LIFE)
         coefficients = np.linalg.solve(weighted @ fitted + penalty, weighted @ observed)
-        weights = _USUAL_ERROR / np.abs(observed - fitted @ coefficients).clip(min=_USUAL_ERROR)
-    return np.exp(design @ coefficients)
+        trust = _USUAL_ERROR / np.abs(observed - fitted @ coefficients).clip(min=_USUAL_ERROR)
+    # Traced far back, a falling trend would claim more users than there ever were.
+    return np.exp(np.minimum(design @ coefficients, np.where(known, observed.max(), np.inf)))
 
 
-def _weekday_sums(last_days: int) -> Column:
-    day = F.col("day")
-    chosen = [(day > -last_days) & (F.pmod(day, F.lit(7)) == weekday) for weekday in range(7)]
-    return F.array(*(F.sum(F.when(days, F.col("users")).otherwise(0)) for days in chosen))
+def _weekday_sums(value: Column) -> Column:
+    weekday = F.pmod("day", F.lit(7))
+    return F.array(*(F.zeroifnull(F.sum(F.when(weekday == n, value))) for n in range(7)))
 
 
 def _element(values: Sequence[float], index: Column) -> Column:

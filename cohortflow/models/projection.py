@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -9,9 +11,9 @@ from cohortflow.functions.times import MONTHLY
 from cohortflow.operators.retention import retention_triangle
 from cohortflow.sources.datasets import small_frame
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "signup_month date, month_number int, active_users bigint, fitted_users double"
-_MAX_SWEEPS = 20_000
-_TOLERANCE = 1e-14
 
 
 def retention_projection(events: DataFrame) -> DataFrame:
@@ -20,33 +22,41 @@ def retention_projection(events: DataFrame) -> DataFrame:
     The fit is a factor per cohort times a factor per age, which together reproduce the observed
     total of every cohort and of every age. ``active_users`` is null in months still to come.
     Spark builds the triangle; it has a cell per pair of months and is fitted directly.
+
+    If a cohort is active at ages at which all older ones were still idle, their later growth has no
+    finite ratio. ``fitted_users`` is then null in the months that would depend on it.
     """
     cells = retention_triangle(events, MONTHLY).select("cohort", "age", "active_users").collect()
     counts = {(cohort, age): users for cohort, age, users in cells}
     cohorts, ages = sorted({cell.cohort for cell in cells}), sorted({cell.age for cell in cells})
     triangle = np.array([[counts.get((cohort, age), np.nan) for age in ages] for cohort in cohorts])
     fitted = proportional_fit(triangle) if cells else triangle
+    if np.isinf(fitted).any():
+        log.warning("%d months have no finite projection", np.isinf(fitted).sum())
+    finite = np.where(np.isinf(fitted), None, fitted)
     rows = (
-        (cohort, age, counts.get((cohort, age)), float(fitted[i, age]))
+        (cohort, age, counts.get((cohort, age)), finite[i, age])
         for i, cohort in enumerate(cohorts)
         for age in ages
     )
     return small_frame(events.sparkSession, rows, _SCHEMA)
 
 
-def proportional_fit(table: np.ndarray) -> np.ndarray:
-    """The product of row and column factors that matches the sums of the cells that are not NaN."""
-    observed = (~np.isnan(table)).astype(float)
-    row_sums, column_sums = np.nansum(table, axis=1), np.nansum(table, axis=0)
-    columns, fitted = np.ones(table.shape[1]), np.ones(table.shape)
-    for _ in range(_MAX_SWEEPS):
-        rows = _ratio(row_sums, observed @ columns)
-        columns = _ratio(column_sums, rows @ observed)
-        previous, fitted = fitted, np.outer(rows, columns)
-        if np.all(np.abs(fitted - previous) <= _TOLERANCE * fitted):
-            break
-    return fitted
+def proportional_fit(triangle: np.ndarray) -> np.ndarray:
+    """The product of row and column factors that matches the sums of the observed cells.
 
-
-def _ratio(sums: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    return np.divide(sums, scale, out=np.zeros_like(sums), where=sums > 0)
+    Each row is observed up to some age and NaN after it. For that shape, iterative proportional
+    fitting has the chain ladder as its limit: a row's total grows from one age to the next as the
+    totals of all rows that reached that age did. Growth from nothing gives infinite cells.
+    """
+    totals, n_ages = triangle.cumsum(axis=1), triangle.shape[1]
+    # The share of the totals up to each age that came at that age.
+    fresh = np.nansum(triangle, axis=0) / np.nansum(totals, axis=0).clip(min=np.finfo(float).tiny)
+    for row in totals:
+        last = np.count_nonzero(~np.isnan(row)) - 1
+        for age in range(last, 0, -1):
+            row[age - 1] = row[age] * (1 - fresh[age])
+        for age in range(last + 1, n_ages):
+            growth = 1 / (1 - fresh[age]) if fresh[age] < 1 else np.inf
+            row[age] = row[age - 1] * growth if row[age - 1] else 0
+    return np.where(fresh > 0, totals, 0) * fresh

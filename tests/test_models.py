@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.models import anomalies, change, churn_risk, conversion, effects, forecast, segments
 from cohortflow.models.attribution import subscribe_attribution
-from cohortflow.models.projection import proportional_fit
+from cohortflow.models.projection import proportional_fit, retention_projection
 from cohortflow.plans.inputs import cleaned_events
 from cohortflow.plans.models import queries
 from tests.compare import assert_same_rows, rows, run_sql, sorted_rows
@@ -107,6 +107,26 @@ def test_projection_continues_a_proportional_triangle():
     assert proportional_fit(triangle) == pytest.approx(np.array(expected))
 
 
+def test_projection_is_the_limit_of_proportional_fitting():
+    rng = np.random.default_rng(1)
+    observed = np.arange(6) < np.array([6, 5, 3, 2, 1])[:, None]
+    counts = rng.integers(1, 50, (5, 6)) * observed * [1, 1, 0, 1, 1, 1]
+    ages = np.ones(6)
+    for _ in range(2000):
+        cohorts = counts.sum(axis=1) / (observed @ ages)
+        ages = counts.sum(axis=0) / (cohorts @ observed)
+    fitted = proportional_fit(np.where(observed, counts, np.nan))
+    assert fitted == pytest.approx(np.outer(cohorts, ages))
+
+
+def test_a_projection_without_a_finite_limit_is_null(spark):
+    idle_at_first = [("signup", at()), ("login", at(days=40))]
+    active_at_once = [("signup", at(days=40)), ("login", at(days=41))]
+    actions = [(u, *a) for u in range(8) for a in (idle_at_first if u < 5 else active_at_once)]
+    found = sorted_rows(retention_projection(events_frame(spark, actions)))
+    assert [row[2:] for row in found] == [(0, 0), (5, 5), (3, 3), (None, None)]
+
+
 def test_conversion_coefficients_are_the_optimum(spark, data_dir):
     users = run_sql(data_dir, FIRST_DAY)
     x = np.array([[1, mobile, *(n in names for n in ONBOARDING)] for *_, mobile, names in users])
@@ -209,6 +229,16 @@ def test_forecast_does_not_see_the_future(spark, awkward_data):
     assert_same_rows(full.drop("actual_users"), blind.drop("actual_users"))
 
 
+def test_forecast_learns_from_all_history(spark):
+    def forecasts(days) -> list[tuple]:
+        logins = [(user, "login", at(days=day)) for day in days for user in range(1 + day % 7)]
+        return sorted_rows(forecast.active_users_forecast(events_frame(spark, logins)))
+
+    whole, without_spring = forecasts(range(335)), forecasts([*range(100), *range(200, 335)])
+    assert all(row[4] == pytest.approx(row[2], abs=0.5) for row in whole)
+    assert all(a[4] != pytest.approx(b[4], rel=1e-7) for a, b in zip(whole, without_spring))
+
+
 def test_planted_accounts_are_flagged_and_no_others(spark):
     rng = random.Random(2)
     people = [
@@ -245,6 +275,21 @@ def test_effects_remove_a_planted_confounder(spark):
         assert 1 < row.effect_high_pp - row.effect_low_pp < 6
 
 
+def test_effects_adjust_for_every_country(spark):
+    """In half of 60 countries users both verify and convert more, but verifying does nothing."""
+    rng, actions = random.Random(5), []
+    for user in range(12_000):
+        country, start = rng.randrange(60), at(days=rng.randrange(200))
+        keen = 0.2 + 0.5 * (country % 2)
+        for name, chance, hours in [("signup", 1, 0), ("verify_email", keen, 1), ("subscribe", keen, 99)]:
+            if rng.random() < chance:
+                actions.append((user, name, start + timedelta(hours=hours), "web", f"C{country}"))
+
+    found = effects.onboarding_step_effects(events_frame(spark, actions))
+    row = found.where("step = 'quick_verification' AND outcome = 'converted'").first()
+    assert row.raw_difference_pp > 20 and row.effect_low_pp < 0 < row.effect_high_pp
+
+
 def test_the_segment_that_broke_explains_the_change(spark):
     rng, actions = random.Random(6), []
     for user in range(12_000):
