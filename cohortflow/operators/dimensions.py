@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import first_event, first_time, last_time
 from cohortflow.lifecycle import ACTIVITY_EVENTS, SUBSCRIPTION_FUNNEL
+from cohortflow.operators.skew import salted_join
+from cohortflow.sources.scratch import checkpoint
 
 FACT_SCHEMA = (
     "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, "
@@ -50,8 +52,8 @@ def user_facts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     With ``by``, a user has a row for each combination of those attributes that they were seen
     with, and every such row holds the facts of all their events. That equals a join of the
-    per-user tables with the dimension, which would scan the log once for each of them. The
-    window sees a user's distinct combinations, not their events.
+    per-user tables with the dimension, which would scan the log once for each of them. Attributes
+    are free text, so one user can have as many combinations as events; those are spread over tasks.
     """
     facts = {step.time: (first_time(step.event), F.min) for step in SUBSCRIPTION_FUNNEL.steps}
     facts["signup_date"] = (first_time("signup").cast("date"), F.min)
@@ -59,20 +61,22 @@ def user_facts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows = events.groupBy("user_id", *by).agg(*(fact.alias(n) for n, (fact, _) in facts.items()))
     if not by:
         return rows
-    user = Window.partitionBy("user_id")
-    return rows.withColumns({name: merge(name).over(user) for name, (_, merge) in facts.items()})
+    rows = checkpoint(rows)
+    per_user = rows.groupBy("user_id").agg(*(merge(n).alias(n) for n, (_, merge) in facts.items()))
+    return salted_join(rows.select("user_id", *by), per_user, ["user_id"], by)
 
 
 def attach_segment(
     per_user: DataFrame, dim: DataFrame | None, by: str, distinct: bool = False
 ) -> DataFrame:
-    """Add the user attribute ``by`` to rows that have a ``user_id``.
+    """Add the user attribute ``by`` from the stored ``dim`` to rows that have a ``user_id``.
 
     A row is repeated for each of the user's dimension rows, or with ``distinct`` for each of the
-    user's values of ``by``. Without ``dim``, the rows are taken to be repeated that way already,
-    as those of ``user_facts`` are.
+    user's values of ``by``. A user with very many of them is spread over tasks. Without ``dim``,
+    the rows are taken to be repeated for each dimension row already, as those of ``user_facts`` are.
     """
     if dim is None:
-        return per_user
-    segments = dim.select("user_id", by)
-    return per_user.join(segments.distinct() if distinct else segments, "user_id")
+        return per_user.dropDuplicates(["user_id", by]) if distinct else per_user
+    segments = dim.select("user_id", by).distinct() if distinct else dim
+    segments = segments.select("user_id", by, F.xxhash64(*segments.columns).alias("_row"))
+    return salted_join(segments, per_user, ["user_id"], ["_row"]).select(*per_user.columns, by)

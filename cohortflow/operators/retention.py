@@ -17,6 +17,7 @@ from cohortflow.functions.times import WEEKLY, Period
 from cohortflow.lifecycle import ACTIVITY_EVENTS, RETENTION_DAYS
 from cohortflow.operators.dimensions import attach_segment
 from cohortflow.operators.series import fill_gaps, running_total
+from cohortflow.sources.scratch import checkpoint
 
 
 def daily_activity(
@@ -43,20 +44,23 @@ def activity_offsets(cohort: DataFrame, activity: DataFrame) -> DataFrame:
 
 def offsets_from_events(events: DataFrame) -> DataFrame:
     """``activity_offsets`` from one pass over the events, for when its inputs are not stored."""
-    days = _numbered_days(events.where(is_event("signup", *ACTIVITY_EVENTS)))
-    return days.where(F.col("day_number").isNotNull())
+    return _numbered_days(_user_days(events.where(is_event("signup", *ACTIVITY_EVENTS))))
 
 
-def _numbered_days(events: DataFrame, *by: str) -> DataFrame:
-    """A row per user, date and ``by``, with a ``day_number`` if a signed-up user was active."""
+def _user_days(events: DataFrame, *by: str) -> DataFrame:
+    return events.groupBy("user_id", event_date().alias("activity_date"), *by).agg(
+        has_event("signup").alias("signed_up"), has_event(*ACTIVITY_EVENTS).alias("active")
+    )
+
+
+def _numbered_days(user_days: DataFrame) -> DataFrame:
+    """The active days of signed-up users, from rows that have each user and date once."""
     day = F.col("activity_date")
     signup_date = F.min(F.when(F.col("signed_up"), day)).over(Window.partitionBy("user_id"))
-    day_number = F.when(F.col("active"), F.datediff(day, "signup_date"))
     return (
-        events.groupBy("user_id", event_date().alias("activity_date"), *by)
-        .agg(has_event("signup").alias("signed_up"), has_event(*ACTIVITY_EVENTS).alias("active"))
-        .withColumn("signup_date", signup_date)
-        .select("user_id", "signup_date", day, day_number.alias("day_number"), *by)
+        user_days.withColumn("signup_date", signup_date)
+        .where(F.col("active") & F.col("signup_date").isNotNull())
+        .select("user_id", "signup_date", day, F.datediff(day, "signup_date").alias("day_number"))
     )
 
 
@@ -98,16 +102,11 @@ def segment_retention_from_events(
     events: DataFrame, by: str, days: Sequence[int] = RETENTION_DAYS
 ) -> DataFrame:
     """``retention_by_segment`` from one pass over the events, where its inputs would take three."""
-    user = Window.partitionBy("user_id")
-    on_any_segment = {name: F.least(F.max(name).over(user), F.lit(1)) for name in _day_names(days)}
-    users = (
-        _numbered_days(events, by)
-        .groupBy("user_id", by)
-        .agg(*_active_on(days), F.count("day_number").alias("active_days"))
-        .withColumns({**on_any_segment, "active_days": F.max("active_days").over(user)})
-        .where(F.col("active_days") > 0)
+    segment_days = checkpoint(_user_days(events, by))
+    user_days = segment_days.groupBy("user_id", "activity_date").agg(
+        F.bool_or("signed_up").alias("signed_up"), F.bool_or("active").alias("active")
     )
-    return _pooled_rates(users, by, days)
+    return retention_by_segment(_numbered_days(user_days), segment_days, by, days)
 
 
 def _pooled_rates(users: DataFrame, by: str, days: Sequence[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.events import is_event
 from cohortflow.functions.times import from_epoch_micros
-from cohortflow.operators import attempts, ordered_funnel, skew, timeline
+from cohortflow.operators import attempts, churn, dimensions, ordered_funnel, skew, timeline
 from cohortflow.operators.quantiles import exact_quantiles
 from cohortflow.plans.catalog import sql_definition
 from cohortflow.plans.funnel import queries
@@ -163,3 +163,26 @@ def test_ordered_funnels_find_rare_steps_in_long_histories(spark, monkeypatch):
     found = ordered_funnel.ordered_funnels(events_frame(spark, actions), definitions, 200)
     expected = [(i, sum(depth > i for depth in depths)) for i in range(len(steps))]
     assert_same_rows(found.select("step_index", "users"), expected)
+
+
+@pytest.mark.parametrize("stored_dimension", [False, True])
+def test_a_user_with_a_device_name_per_event_fills_no_task(flood, configure, stored_dimension):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    device = F.when(F.col("user_id") == 0, F.col("event_id")).otherwise(0).cast("string")
+    events = flood.withColumns({"device_type": device, "country": F.lit("US")})
+    if stored_dimension:
+        per_user, dim = dimensions.user_facts(events), dimensions.dim_users(events)
+        rows = dimensions.attach_segment(per_user, dim, "device_type", distinct=True)
+    else:
+        rows = dimensions.user_facts(events, by=["country", "device_type"])
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 2_500 and max(sizes) < sum(sizes) / 4
+
+
+def test_distinct_segments_need_no_stored_dimension(spark):
+    events = events_frame(spark, [(1, "login", at(), device, "US") for device in ("web", "ios")])
+    flags = churn.churn_flags(dimensions.user_facts(events, by=["country", "device_type"]))
+    users = [churn.churn_by_segment(flags, None, "country", d).first()[1] for d in (False, True)]
+    assert users == [2, 1]
