@@ -6,6 +6,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,5 +54,5 @@ def with_shared_views(sql: str) -> str:
 
 def sql_definition(query: Query) -> str | None:
     """DuckDB SQL over the input tables that gives the query's result, if SQL can state it."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_shared_views(file.read_text(encoding="utf-8")) if file.is_file() else None

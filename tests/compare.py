@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from cohortflow.plans.catalog import with_shared_views
 
-INPUT_TABLES = ("raw_events", "event_feed", "event_csv_lines", "funnel_steps", "events")
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -25,8 +24,8 @@ _SPARK_TYPES = {
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
