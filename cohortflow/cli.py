@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.jobs import reports
+from cohortflow.jobs.loading import ingest_exports
 from cohortflow.jobs.warehouse import Warehouse
 from cohortflow.lifecycle import CHURN_AS_OF
 from cohortflow.plans.catalog import TOPICS, all_queries, topic_queries
 from cohortflow.session import build_session
-from cohortflow.sources.csv_files import FILES_PER_BATCH, CsvInbox
+from cohortflow.sources.csv_files import FILES_PER_BATCH, CsvInbox, read_events_csv
+from cohortflow.sources.database import write_events_jdbc
 from cohortflow.sources.datasets import read_event_feed, read_raw_events
 from cohortflow.sources.feed import stream_deliveries
+from cohortflow.sources.scratch import scratch_folder, spool
+from cohortflow.sources.tables import Table
 from cohortflow.streaming.alerts import ChurnAlerts, UnverifiedSignups
 from cohortflow.streaming.counts import CohortRetention, FunnelCounts, HourlyEvents
 from cohortflow.streaming.ingest import CsvLanding, LiveFacts
@@ -36,6 +42,8 @@ STREAMS = {
     "cohort-retention": CohortRetention,
 }
 
+_MULTI_LINE_HELP = "allow line breaks in quoted fields; any bad record then refuses the whole load"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -61,8 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name")
     query.add_argument("data_dir", help="folder that holds the input tables")
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    _add_output_options(query)
     query.set_defaults(run=_query)
 
     build = commands.add_parser("build", help="build the warehouse and the standard reports")
@@ -70,22 +77,45 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv", help="folder of CSV exports")
     source.add_argument("--data-dir", help="folder that holds raw_events.parquet")
     source.add_argument("--feed-dir", help="folder that holds event_feed.parquet, to merge in")
+    build.add_argument("--multi-line", action="store_true", help=_MULTI_LINE_HELP)
     build.add_argument("target", help="the warehouse's folder")
     build.add_argument("--as-of", type=date.fromisoformat, default=CHURN_AS_OF, help="churn date")
     build.add_argument("--build-id", help="resume the build with this id, if it was started")
     build.set_defaults(run=_build)
 
+    report = commands.add_parser("report", help="run a standard report on a stored warehouse")
+    report.add_argument("name", choices=reports.REPORTS)
+    report.add_argument("warehouse", help="the warehouse's folder")
+    report.add_argument("--as-of", type=date.fromisoformat, default=CHURN_AS_OF, help="churn date")
+    _add_output_options(report)
+    report.set_defaults(run=_report)
+
+    load = commands.add_parser("load-database", help="refresh a database table from CSV exports")
+    load.add_argument("csv", help="folder of CSV exports")
+    load.add_argument("url", help="JDBC address of the database")
+    load.add_argument("table", help="the raw event table, which is created if it is missing")
+    load.add_argument("--multi-line", action="store_true", help=_MULTI_LINE_HELP)
+    load.add_argument("--properties", type=Path, help="JSON file of credentials and JDBC options")
+    load.set_defaults(run=_load_database)
+
     stream = commands.add_parser("stream", help="run a streaming job on a folder")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which deliveries or CSV exports land")
     stream.add_argument("target", help="folder for the job's tables and checkpoint")
     stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     stream.add_argument("--history", help="warehouse to seed user-state or cohort-retention from")
-    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument(
+        "--files-per-batch", type=int, help="for deliveries, safe only if each write is one file"
+    )
     stream.set_defaults(run=_stream)
     return parser
 
 
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the whole result, as Parquet")
+    command.add_argument("--rows", type=int, default=30, help="rows to print without --output")
+
+
 def _list_queries() -> None:
     lines = []
     for topic in TOPICS:
@@ -95,7 +125,15 @@ def _list_queries() -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Warehouse(spark, args.warehouse).read_all()
+    _deliver(reports.StandardReports(tables, args.as_of)[args.name], args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -103,12 +141,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.csv:
+    if args.csv and not args.multi_line:
         published = reports.csv_to_reports(spark, args.csv, args.target, args.as_of, args.build_id)
     else:
         warehouse = Warehouse(spark, args.target, args.build_id)
         if args.feed_dir:
             tables = warehouse.merge(read_event_feed(spark, args.feed_dir))
+        elif args.csv:
+            tables = warehouse.build(read_events_csv(spark, args.csv))
         else:
             tables = warehouse.build(read_raw_events(spark, args.data_dir))
         published = reports.publish_reports(warehouse, tables, args.as_of)
@@ -117,15 +157,27 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         report.show(truncate=40)
 
 
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    if args.multi_line:
+        raw = spool(read_events_csv(spark, args.csv), "exports")
+    else:
+        accepted = Table(spark, scratch_folder(spark, "exports"))
+        ingest_exports(CsvInbox(args.csv), accepted).orderBy("accepted").show(truncate=40)
+        raw = accepted.read()
+    print(f"loaded {write_events_jdbc(raw, args.url, args.table, properties)} rows")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = STREAMS[args.job](spark, args.target)
+    if STREAMS[args.job] is CsvLanding:
+        job = CsvLanding(spark, args.target, CsvInbox(args.inbox))
+        stream = job.inbox.stream(spark, args.files_per_batch or FILES_PER_BATCH)
+    else:
+        job = STREAMS[args.job](spark, args.target)
+        stream = stream_deliveries(spark, args.inbox, args.files_per_batch)
     if isinstance(job, UserState | CohortRetention):
         if not args.history:
             raise SystemExit(f"{args.job} needs --history")
         job.seed(Warehouse(spark, args.history).read("fact_events"))
-    if isinstance(job, CsvLanding):
-        stream = CsvInbox(args.inbox).stream(spark, args.files_per_batch)
-    else:
-        stream = stream_deliveries(spark, args.inbox, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
     job.result().show(truncate=40)

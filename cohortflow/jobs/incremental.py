@@ -6,25 +6,44 @@ same deliveries, it finds nothing left to change.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_date
+from cohortflow.operators import churn, dimensions, retention
 from cohortflow.operators.changes import (
+    EventChanges,
+    Summary,
     changed_rows,
-    dim_user_changes,
     latest_deliveries,
     rows_with_ids,
+    summary_changes,
 )
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.constraints import require_constraints
-from cohortflow.operators.dimensions import FACT_SCHEMA, fact_events
 from cohortflow.schemas import RAW_KEY
 from cohortflow.sources.daily_table import DailyTable
 from cohortflow.sources.datasets import small_frame
 from cohortflow.sources.scratch import spool
 from cohortflow.sources.tables import KeyedTable
 
+# The warehouse's per-user tables.
+SUMMARIES = {
+    "dim_users": Summary(
+        dimensions.dim_users,
+        dimensions.DIM_USERS_KEY,
+        {"first_seen_at": F.min, "last_seen_at": F.max},
+    ),
+    "daily_activity": Summary(retention.daily_activity, ["user_id", "activity_date"], {}),
+    "signup_cohort": Summary(retention.signup_cohort, ["user_id"], {"signup_date": F.min}),
+    "user_last_activity": Summary(
+        churn.user_last_activity, ["user_id"], {"last_active_date": F.max}
+    ),
+}
+
 
 def upsert_raw_events(table: KeyedTable, feed: DataFrame) -> DataFrame:
     """Merge deliveries into the stored raw table, and return the inserted and updated rows."""
@@ -32,28 +51,44 @@ def upsert_raw_events(table: KeyedTable, feed: DataFrame) -> DataFrame:
     resent = rows_with_ids(table.read(), latest)
     changes = spool(changed_rows(resent, latest, [RAW_KEY]), "raw-changes")
     # An upsert keeps one row per key, so the table's constraints hold if the changes' do.
-    if require_constraints(changes) > 0:
-        table.upsert(changes.drop("change_type"))
+    require_constraints(changes)
+    table.apply(changes)
     return changes
 
 
+def event_changes(events: DataFrame, latest: DataFrame) -> EventChanges:
+    """What the computed raw events ``latest`` do to the cleaned ``events``.
+
+    A resend that cleans to the stored row is both removed and added.
+    """
+    removed = spool(rows_with_ids(events, latest), "replaced-events")
+    return EventChanges(removed, dimensions.fact_events(stage_events(latest)))
+
+
+def update_summary(
+    table: KeyedTable, summary: Summary, events: DataFrame, changes: EventChanges
+) -> DataFrame:
+    """Update the stored ``summary`` of ``events``, and return the rows that changed."""
+    changed = spool(summary_changes(summary, table.read(), events, changes), "summary-changes")
+    table.apply(changed)
+    return changed
+
+
 def merge_dim_users(dim: KeyedTable, raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Update the dimension that was built from ``raw``, and return the rows that changed."""
-    latest = spool(latest_deliveries(feed), "latest-deliveries")
-    changes = spool(dim_user_changes(dim.read(), raw, latest), "dimension-changes")
-    if not changes.isEmpty():
-        dim.upsert(changes.drop("change_type"), delete_when=F.col("first_seen_at").isNull())
-    return changes
+    events, latest = stage_events(raw), spool(latest_deliveries(feed), "latest-deliveries")
+    return update_summary(dim, SUMMARIES["dim_users"], events, event_changes(events, latest))
 
 
 def daily_facts(spark: SparkSession, path: str) -> DailyTable:
     """The fact table stored by event date."""
-    return DailyTable(spark, path, f"{FACT_SCHEMA}, event_date date")
+    return DailyTable(spark, path, dimensions.FACT_SCHEMA, event_date())
 
 
-def dated_facts(raw: DataFrame) -> DataFrame:
-    """Raw events as rows of ``daily_facts``."""
-    return fact_events(stage_events(raw)).withColumn("event_date", event_date())
+def rewrite_days(facts: DailyTable, changes: EventChanges, days: Collection[date]) -> None:
+    """Apply ``changes`` to these days, and neither read nor write any other."""
+    if days:
+        facts.replace_days(changes.remaining(facts.read(days)).unionByName(changes.added), days)
 
 
 def backfill_fact_days(facts: DailyTable, feed: DataFrame) -> DataFrame:
@@ -62,16 +97,9 @@ def backfill_fact_days(facts: DailyTable, feed: DataFrame) -> DataFrame:
     A correction can move an event to another day, which changes both, or make its name unknown,
     which removes it. A resend that cleans to the stored row changes nothing.
     """
-    latest = spool(latest_deliveries(feed), "latest-deliveries")
-    delivered = dated_facts(latest)
-    stored, sizes_before = facts.read(), dict(facts.day_sizes().collect())
-
-    changes = changed_rows(rows_with_ids(stored, latest), delivered, [RAW_KEY, "event_date"])
-    days = sorted(row.event_date for row in changes.select("event_date").distinct().collect())
-    if days:
-        merged = stored.join(latest.select(RAW_KEY), RAW_KEY, "left_anti").unionByName(delivered)
-        facts.replace_days(merged, days)
-
+    changes = event_changes(facts.read(), spool(latest_deliveries(feed), "latest-deliveries"))
+    days, sizes_before = changes.days(), dict(facts.day_sizes().collect())
+    rewrite_days(facts, changes, days)
     sizes_after = dict(facts.day_sizes().collect())
     return small_frame(
         facts.spark,

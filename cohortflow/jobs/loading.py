@@ -57,7 +57,10 @@ def offer_loads(sources: Mapping[str, DataFrame], target: Table) -> DataFrame:
 
 
 def ingest_exports(inbox: CsvInbox, target: Table, label: str | None = None) -> DataFrame:
-    """Replace the raw table with the exports that have no bad record; report on every export."""
+    """Replace the raw table with the exports that have no bad record; report on every export.
+
+    A folder without files, or with subfolders that would go unread, raises and changes nothing.
+    """
     lines = mark_records(spool(parse_file_lines(inbox.read(target.spark)), "parsed-exports"))
     verdicts = checkpoint(check_files(lines))
     refused = verdicts.where(~F.col("accepted")).select("file_name")
@@ -65,7 +68,7 @@ def ingest_exports(inbox: CsvInbox, target: Table, label: str | None = None) ->
     accepted = lookup_join(records, refused, ["file_name"], ["position"], how="left_anti")
     stored = target.replace(accepted.select(*RAW_COLUMNS), label)
     log.info("loaded %d raw events from %s", stored.count(), inbox.path)
-    return verdicts
+    return inbox.with_export_names(verdicts)
 
 
 def quarantine_deliveries(feed: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,41 +40,52 @@ class Publication:
         )
 
 
-def standard_reports(
-    tables: Mapping[str, DataFrame], as_of: date = CHURN_AS_OF
-) -> dict[str, DataFrame]:
+class StandardReports:
     """The nine funnel, two retention and three churn reports on the warehouse's tables."""
-    facts, dim, cohort = tables["fact_events"], tables["dim_users"], tables["signup_cohort"]
-    milestones = spool(funnel.user_milestones(facts), "milestones")
-    offsets = retention.activity_offsets(cohort, tables["daily_activity"])
-    flags = churn.churn_flags(tables["user_last_activity"], as_of)
-    return {
-        "funnel_counts": funnel.funnel_counts(milestones),
-        "funnel_conversion": funnel.funnel_conversion(milestones),
-        "funnel_dropoff": funnel.funnel_dropoff(milestones),
-        "median_step_hours": funnel.median_step_hours(milestones),
-        "conversion_by_country": conversion.conversion_by_country(milestones, dim),
-        "conversion_by_device": conversion.conversion_by_device(milestones, dim),
-        "cohort_conversion": conversion.cohort_conversion(milestones),
-        "engagement_gap": funnel.engagement_gap(facts),
-        "kpi_summary": funnel.kpi_summary(milestones),
-        "retention_matrix": retention.retention_matrix(offsets),
-        "retention_by_device": retention.retention_by_device(offsets, dim),
-        "recent_user_status": churn.recent_user_status(flags),
-        "churn_by_cohort": churn.churn_by_cohort(flags, cohort),
-        "churn_by_device": churn.churn_by_device(flags, dim),
-    }
+
+    def __init__(self, tables: Mapping[str, DataFrame], as_of: date = CHURN_AS_OF) -> None:
+        self.facts, self.dim = tables["fact_events"], tables["dim_users"]
+        self.cohort = tables["signup_cohort"]
+        self.offsets = retention.activity_offsets(self.cohort, tables["daily_activity"])
+        self.flags = churn.churn_flags(tables["user_last_activity"], as_of)
+
+    @cached_property
+    def milestones(self) -> DataFrame:
+        return spool(funnel.user_milestones(self.facts), "milestones")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return REPORTS[name](self)
+
+
+REPORTS: Mapping[str, Callable[[StandardReports], DataFrame]] = {
+    "funnel_counts": lambda on: funnel.funnel_counts(on.milestones),
+    "funnel_conversion": lambda on: funnel.funnel_conversion(on.milestones),
+    "funnel_dropoff": lambda on: funnel.funnel_dropoff(on.milestones),
+    "median_step_hours": lambda on: funnel.median_step_hours(on.milestones),
+    "conversion_by_country": lambda on: conversion.conversion_by_country(on.milestones, on.dim),
+    "conversion_by_device": lambda on: conversion.conversion_by_device(on.milestones, on.dim),
+    "cohort_conversion": lambda on: conversion.cohort_conversion(on.milestones),
+    "engagement_gap": lambda on: funnel.engagement_gap(on.facts),
+    "kpi_summary": lambda on: funnel.kpi_summary(on.milestones),
+    "retention_matrix": lambda on: retention.retention_matrix(on.offsets),
+    "retention_by_device": lambda on: retention.retention_by_device(on.offsets, on.dim),
+    "recent_user_status": lambda on: churn.recent_user_status(on.flags),
+    "churn_by_cohort": lambda on: churn.churn_by_cohort(on.flags, on.cohort),
+    "churn_by_device": lambda on: churn.churn_by_device(on.flags, on.dim),
+}
 
 
 def publish_reports(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: date = CHURN_AS_OF
 ) -> Publication:
-    """Store each of the ``standard_reports`` as the warehouse table ``reports/<name>``."""
-    reports = standard_reports(tables, as_of)
-    stored = for_each(
-        warehouse.spark, reports, lambda name: warehouse.store(f"reports/{name}", reports[name])
-    )
-    return Publication(dict(tables), stored, as_of)
+    """Store each of the ``REPORTS`` as the warehouse table ``reports/<name>``."""
+    standard = StandardReports(tables, as_of)
+    reports = {name: standard[name] for name in REPORTS}
+
+    def store(name: str) -> DataFrame:
+        return warehouse.store(f"reports/{name}", reports[name], settings=as_of.isoformat())
+
+    return Publication(dict(tables), for_each(warehouse.spark, reports, store), as_of)
 
 
 def csv_to_reports(

@@ -8,12 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortflow.jobs.incremental import upsert_raw_events
+from cohortflow.jobs import incremental
+from cohortflow.jobs.incremental import SUMMARIES
 from cohortflow.jobs.loading import load_raw_events
 from cohortflow.jobs.parallel import for_each
-from cohortflow.operators import churn, cleaning, dimensions, profiling, retention
+from cohortflow.operators import cleaning, dimensions, profiling
+from cohortflow.operators.changes import EventChanges, changed_rows
 from cohortflow.schemas import RAW_KEY
+from cohortflow.sources.daily_table import DailyTable
 from cohortflow.sources.tables import KeyedTable, Table
+from cohortflow.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +27,14 @@ TABLES = ("raw_events", "stg_events", *STAR_SCHEMA, *ACTIVITY_TABLES)
 
 _DERIVATIONS = {
     "stg_events": cleaning.stage_events,
-    "dim_users": dimensions.dim_users,
     "fact_events": dimensions.fact_events,
-    "daily_activity": retention.daily_activity,
-    "signup_cohort": retention.signup_cohort,
-    "user_last_activity": churn.user_last_activity,
+    **{name: summary.compute for name, summary in SUMMARIES.items()},
+}
+_KEYS = {
+    "raw_events": [RAW_KEY],
+    "stg_events": [RAW_KEY],
+    **{name: summary.key for name, summary in SUMMARIES.items()},
 }
-_KEYS = {"raw_events": (RAW_KEY,), "dim_users": dimensions.DIM_USERS_KEY}
 
 
 @dataclass(frozen=True)
@@ -46,30 +51,45 @@ class TableReport:
 
 
 class Warehouse:
-    """Builds and reads the tables. Every build replaces a table's earlier version.
+    """Builds, updates and reads the tables. Every build replaces a table's earlier version.
 
     Builds are safe to repeat. With a ``build_id``, which should stand for one fixed input, they
-    also resume: tables that were completed under that id are not written again.
+    also resume: a table is not written again if it was completed under that id, from the raw table
+    as it is now.
     """
 
     def __init__(self, spark: SparkSession, path: str, build_id: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.build_id = build_id
-        self._tables: dict[str, Table] = {}
+        self._tables: dict[str, Table | DailyTable] = {}
+        # Its labels name the versions of the raw table that all other tables were brought up to.
+        self._completions = VersionedFolder(spark, f"{path}/_completions")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> Table | DailyTable:
         if name not in self._tables:
-            path, key = f"{self.path}/{name}", _KEYS.get(name)
-            table = KeyedTable(self.spark, path, key) if key else Table(self.spark, path)
-            self._tables[name] = table
+            path = f"{self.path}/{name}"
+            if name == "fact_events":
+                self._tables[name] = incremental.daily_facts(self.spark, path)
+            elif name in _KEYS:
+                self._tables[name] = KeyedTable(self.spark, path, _KEYS[name])
+            else:
+                self._tables[name] = Table(self.spark, path)
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.table(name).replace(rows, self.build_id)
+    def read_all(self) -> dict[str, DataFrame]:
+        """The seven tables by name. Raises if a build or merge stopped before all were done."""
+        if not self._is_complete():
+            raise RuntimeError(f"the tables at {self.path} do not all match the raw table; rebuild")
+        return {name: self.read(name) for name in TABLES}
+
+    def store(self, name: str, rows: DataFrame, settings: str = "") -> DataFrame:
+        """Store rows that follow from the raw table and from the given ``settings``."""
+        label = self.build_id and f"{self.build_id}.{self._raw_version()}.{settings}"
+        return self.table(name).replace(rows, label)
 
     def derive(self, names: Sequence[str], source: DataFrame) -> dict[str, DataFrame]:
         """Compute the named tables from ``source`` side by side, and return them as stored."""
@@ -83,15 +103,26 @@ class Warehouse:
         return self.rebuild()
 
     def merge(self, feed: DataFrame) -> dict[str, DataFrame]:
-        """Upsert deliveries into the stored raw table, and derive all other tables again."""
-        upsert_raw_events(self.table("raw_events"), feed)
-        return self.rebuild()
+        """Apply deliveries to all tables, writing only the rows and the days of facts that change.
+
+        The result equals a rebuild. If an earlier build or merge was stopped, a rebuild is done.
+        """
+        was_complete = self._is_complete()
+        delivered = incremental.upsert_raw_events(self.table("raw_events"), feed)
+        if not was_complete:
+            return self.rebuild()
+        if not self._is_complete():
+            self._update(incremental.event_changes(self.read("fact_events"), delivered))
+            self._mark_complete()
+        return self.read_all()
 
     def rebuild(self) -> dict[str, DataFrame]:
         """Derive all other tables from the stored raw table, and return the seven by name."""
         tables = {"raw_events": self.read("raw_events")}
         tables |= self.derive(["stg_events"], tables["raw_events"])
-        return tables | self.derive([*STAR_SCHEMA, *ACTIVITY_TABLES], tables["stg_events"])
+        tables |= self.derive([*STAR_SCHEMA, *ACTIVITY_TABLES], tables["stg_events"])
+        self._mark_complete()
+        return tables
 
     def stage(self, raw: DataFrame) -> StagingReport:
         """Clean ``raw`` into ``stg_events``, and report what is stored."""
@@ -116,6 +147,30 @@ class Warehouse:
         return for_each(self.spark, STAR_SCHEMA, build)
 
     def register(self, prefix: str = "") -> None:
-        """Name all seven tables in the session's catalog, for use from SQL."""
+        """Give all seven tables names in the catalog, which follow later builds and merges."""
         for name in TABLES:
             self.table(name).register(prefix + name)
+
+    def _update(self, changes: EventChanges) -> None:
+        facts, days = self.table("fact_events"), changes.days()
+        all_events, events_of_days = facts.read(), facts.read(days)
+
+        def update(name: str) -> None:
+            if name == "stg_events":
+                self.table(name).apply(changed_rows(changes.removed, changes.added, [RAW_KEY]))
+            elif name == "fact_events":
+                incremental.rewrite_days(facts, changes, days)
+            else:
+                events = events_of_days if name == "daily_activity" else all_events
+                incremental.update_summary(self.table(name), SUMMARIES[name], events, changes)
+
+        for_each(self.spark, _DERIVATIONS, update)
+
+    def _raw_version(self) -> str:
+        return "".join(v.folder for v in self.table("raw_events").versions.current()[-1:])
+
+    def _is_complete(self) -> bool:
+        return self._completions.labelled(self._raw_version()) is not None
+
+    def _mark_complete(self) -> None:
+        self._completions.commit(lambda path: None, full=True, label=self._raw_version())

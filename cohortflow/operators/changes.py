@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cleaning import stage_events
+from cohortflow.functions.events import event_date
 from cohortflow.operators.constraints import is_complete
-from cohortflow.operators.dimensions import DIM_USERS_KEY, seen_range
-from cohortflow.operators.skew import broadcast_if_small
+from cohortflow.operators.skew import broadcast_if_small, is_small
 from cohortflow.schemas import DELIVERY_ORDER, RAW_COLUMNS, RAW_KEY
+from cohortflow.sources.scratch import checkpoint
+
+# Delivered ids are covered by at most this many ranges, which Parquet's statistics can use.
+_ID_RANGES = 32
+
+
+@dataclass(frozen=True)
+class EventChanges:
+    """Computed sets of cleaned events: the stored ones that are ``removed``, and those ``added``."""
+
+    removed: DataFrame
+    added: DataFrame
+
+    def days(self) -> list[date]:
+        """The dates whose events differ afterwards."""
+        before, after = (e.withColumn("day", event_date()) for e in (self.removed, self.added))
+        changed = changed_rows(before, after, [RAW_KEY, "day"])
+        return sorted(row.day for row in changed.select("day").distinct().collect())
+
+    def remaining(self, events: DataFrame) -> DataFrame:
+        """Those of the stored ``events`` that are not removed."""
+        return events.join(broadcast_if_small(self.removed.select(RAW_KEY)), RAW_KEY, "left_anti")
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A table that ``compute`` makes of events: per ``key``, ``extremes`` such as a first time."""
+
+    compute: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    extremes: Mapping[str, Callable[[str], Column]]
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
@@ -33,13 +67,15 @@ def merge_events(raw: DataFrame, latest: DataFrame) -> DataFrame:
 def rows_with_ids(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored events whose ids are among those of ``delivered``, which is already computed.
 
-    Ids are given on arrival and resends are mostly recent, so the range of the ids lets Parquet's
-    statistics skip the older part of the table before the join.
+    Ids are given on arrival and resends are mostly recent, so a few tight ranges around the ids let
+    Parquet's statistics skip most of the table before the join, even if some resends are very old.
     """
-    ids = delivered.select(RAW_KEY)
-    low, high = ids.agg(F.min(RAW_KEY), F.max(RAW_KEY)).first()
-    in_range = stored.where(F.col(RAW_KEY).between(F.lit(low), F.lit(high)))
-    return in_range.join(broadcast_if_small(ids), RAW_KEY, "left_semi")
+    ids, key = delivered.select(RAW_KEY), F.col(RAW_KEY)
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    stretch = F.width_bucket(key, F.lit(low), F.lit(high), _ID_RANGES)
+    ranges = ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    in_range = reduce(operator.or_, (key.between(*ends) for _, *ends in ranges), F.lit(False))
+    return stored.where(in_range).join(broadcast_if_small(ids), RAW_KEY, "left_semi")
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,39 +83,41 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
 
     Returns the key, ``change_type`` and the new values, which are null for a deleted row.
     """
-    values = [name for name in after.columns if name not in key]
-    old = before.select(*key, F.struct(*values).alias("old"))
-    new = after.select(*key, F.struct(*values).alias("new"))
-    return _differences(old.join(new, list(key), "full"), key)
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    values = (new[name].alias(name) for name in after.columns if name not in key)
+    return (
+        before.select(*key, F.struct(*after.columns).alias("old"))
+        .join(after.select(*key, F.struct(*after.columns).alias("new")), list(key), "full")
+        .where(~old.eqNullSafe(new))
+        .select(*key, change.alias("change_type"), *values)
+    )
 
 
-def dim_user_changes(dim: DataFrame, raw: DataFrame, latest: DataFrame) -> DataFrame:
-    """The ``changed_rows`` that make ``dim`` the user dimension of ``merge_events(raw, latest)``.
+def summary_changes(
+    summary: Summary, stored: DataFrame, events: DataFrame, changes: EventChanges
+) -> DataFrame:
+    """The ``changed_rows`` that bring the ``stored`` summary of ``events`` up to date.
 
-    A correction can take away the very event that was a row's first or last, so touched rows are
-    recomputed from their events. Events are joined by their unique id only, and are aggregated
-    before they meet anything keyed by user.
+    Added events are folded into the stored extremes. Only where a removed event held one is the row
+    in doubt, and only the users of such rows have their events aggregated again. Should those be
+    too many to broadcast, all are aggregated, which shuffles less than a join of the log would.
     """
-    key = list(DIM_USERS_KEY)
-    replaced_ids = broadcast_if_small(latest.select(RAW_KEY, F.lit(True).alias("touched")))
-    # A replaced event still marks its dimension row as touched, but its time no longer counts.
-    stored = (
-        stage_events(raw)
-        .join(replaced_ids, RAW_KEY, "left")
-        .withColumn("event_ts_utc", F.when(F.col("touched").isNull(), F.col("event_ts_utc")))
-    )
-    touched = (
-        stored.unionByName(stage_events(latest).withColumn("touched", F.lit(True)))
-        .groupBy(*key)
-        .agg(F.struct(*seen_range()).alias("new"), F.bool_or("touched").alias("touched"))
-        .where("touched")
-        .withColumn("new", F.when(F.col("new.first_seen_at").isNotNull(), F.col("new")))
-    )
-    old = dim.select(*key, F.struct("first_seen_at", "last_seen_at").alias("old"))
-    return _differences(touched.join(old, key, "left"), key)
-
-
-def _differences(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
-    return pairs.where(~old.eqNullSafe(new)).select(*key, change.alias("change_type"), "new.*")
+    key = list(summary.key)
+    arrived, gone = summary.compute(changes.added), summary.compute(changes.removed)
+    touched = checkpoint(arrived.select(*key).union(gone.select(*key)))
+    old = checkpoint(stored.join(broadcast_if_small(touched), key, "left_semi"))
+
+    held = [F.col(f"old.{name}") == F.col(f"gone.{name}") for name in summary.extremes]
+    in_doubt = reduce(operator.or_, held) if held else F.lit(True)
+    doubtful = checkpoint(old.alias("old").join(gone.alias("gone"), key).where(in_doubt)[key])
+    parts = [old.join(doubtful, key, "left_anti"), arrived]
+    if not doubtful.isEmpty():
+        users = doubtful.select("user_id")
+        theirs = events.join(F.broadcast(users), "user_id", "semi") if is_small(users) else events
+        parts.append(summary.compute(changes.remaining(theirs)).join(doubtful, key, "left_semi"))
+
+    folded = (extreme(name).alias(name) for name, extreme in summary.extremes.items())
+    rows = reduce(DataFrame.unionByName, parts)
+    new = rows.groupBy(*key).agg(*folded) if summary.extremes else rows.distinct()
+    return changed_rows(old, new, key)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.lifecycle import Funnel
+from cohortflow.lifecycle import SUBSCRIPTION_FUNNEL
 from cohortflow.operators import attempts, changes, cleaning, conversion, funnel, ordered_funnel
-from cohortflow.plans.inputs import cleaned_events, dimension_facts, milestones
+from cohortflow.plans.inputs import cleaned_events, dimension_facts, milestones, step_milestones
 from cohortflow.sources.datasets import (
     read_event_feed,
     read_funnel_steps,
@@ -55,7 +56,7 @@ def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_step_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median hours between adjacent steps."""
-    return funnel.median_step_hours(milestones(spark, data_dir))
+    return funnel.median_step_hours(step_milestones(spark, data_dir, *SUBSCRIPTION_FUNNEL.events))
 
 
 def step_hours_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def signup_to_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activation rate, and the median hours from signup to verification."""
-    return funnel.kpi_summary(milestones(spark, data_dir))
+    steps = "signup", "verify_email", "start_trial"
+    return funnel.kpi_summary(step_milestones(spark, data_dir, *steps))
 
 
 def engagement_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each of the newest 12 signup months that subscribed within 30 days."""
-    return conversion.cohort_conversion(milestones(spark, data_dir))
+    return conversion.cohort_conversion(step_milestones(spark, data_dir, "signup", "subscribe"))
 
 
 def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:

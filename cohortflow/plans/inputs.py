@@ -8,7 +8,7 @@ from cohortflow.jobs.warehouse import Warehouse
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.dimensions import dim_users, user_facts
 from cohortflow.operators.funnel import user_milestones
-from cohortflow.sources.csv_files import CsvInbox, restore_exports
+from cohortflow.sources.csv_files import RestoredInbox, restore_exports
 from cohortflow.sources.datasets import read_csv_lines, read_raw_events
 from cohortflow.sources.scratch import scratch_folder
 from cohortflow.sources.tables import Table
@@ -22,6 +22,11 @@ def milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_milestones(cleaned_events(spark, data_dir))
 
 
+def step_milestones(spark: SparkSession, data_dir: str, *steps: str) -> DataFrame:
+    """The milestones of these steps alone, which spares aggregating users who have none of them."""
+    return user_milestones(stage_events(read_raw_events(spark, data_dir), steps))
+
+
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_users(cleaned_events(spark, data_dir))
 
@@ -31,7 +36,7 @@ def dimension_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_facts(cleaned_events(spark, data_dir), by=["country", "device_type"])
 
 
-def csv_inbox(spark: SparkSession, data_dir: str) -> CsvInbox:
+def csv_inbox(spark: SparkSession, data_dir: str) -> RestoredInbox:
     """The archived exports, laid out as files again."""
     return restore_exports(read_csv_lines(spark, data_dir), scratch_folder(spark, "exports"))
 

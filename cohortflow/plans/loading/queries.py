@@ -27,9 +27,9 @@ def ingest_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw events as ordered CSV files, and read them back."""
-    raw = read_raw_events(spark, data_dir)
-    folder = csv_files.export_events_csv(raw, scratch_folder(spark, "export"))
-    return csv_files.read_events_csv(spark, folder)
+    path = scratch_folder(spark, "export")
+    csv_files.export_events_csv(read_raw_events(spark, data_dir), path)
+    return csv_files.read_events_csv(spark, path)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

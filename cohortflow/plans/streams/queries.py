@@ -23,10 +23,11 @@ from cohortflow.streaming.users import SignupConversions, UserState
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports as they land, setting bad records aside, and report on each file."""
-    job = CsvLanding(spark, scratch_folder(spark, "csv-landing"))
     inbox = csv_inbox(spark, data_dir)
-    half = len(inbox.read(spark).inputFiles()) // 2 + 1
-    job.catch_up(inbox.stream(spark, files_per_batch=min(half, FILES_PER_BATCH)))
+    job = CsvLanding(spark, scratch_folder(spark, "csv-landing"), inbox)
+    # Fewer files than there are exports make a batch, so the exports arrive one after another.
+    most = max(inbox.export_names(spark).count() - 1, spark.sparkContext.defaultParallelism)
+    job.catch_up(inbox.stream(spark, files_per_batch=min(most, FILES_PER_BATCH)))
     return job.result()
 
 

@@ -16,7 +16,7 @@ from cohortflow.plans.inputs import (
 )
 from cohortflow.sources import tables
 from cohortflow.sources.datasets import read_event_feed, read_raw_events
-from cohortflow.sources.scratch import scratch_folder
+from cohortflow.sources.scratch import checkpoint, scratch_folder
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,14 @@ def dim_users_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's milestones under every device type that they used."""
-    return dimensions.attach_segment(
-        milestones(spark, data_dir), user_dimension(spark, data_dir), "device_type", distinct=True
-    )
+    devices = checkpoint(cleaned_events(spark, data_dir)["user_id", "device_type"].distinct())
+    return dimensions.attach_segment(milestones(spark, data_dir), devices, "device_type")
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the user dimension under a name that SQL can use, and read it by that name."""
+    """Replace a table of one row per user by the user dimension, and read it by its SQL name."""
     path = scratch_folder(spark, "dim_users")
+    tables.replace_table(dim_users_unique(spark, data_dir), "dim_users", path)
     return tables.replace_table(user_dimension(spark, data_dir), "dim_users", path)
 
 
@@ -94,5 +94,5 @@ def merge_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the fact table stored by day, and list the days that were rewritten."""
     facts = incremental.daily_facts(spark, scratch_folder(spark, "fact_events"))
-    facts.replace(incremental.dated_facts(read_raw_events(spark, data_dir)))
+    facts.replace(fact_events(spark, data_dir))
     return incremental.backfill_fact_days(facts, read_event_feed(spark, data_dir))

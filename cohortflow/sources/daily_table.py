@@ -9,7 +9,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortflow.sources.sql_names import SqlNames, quoted
 from cohortflow.sources.tables import Table
 from cohortflow.sources.versions import VersionedFolder
 
@@ -21,15 +23,20 @@ class DailyTable:
     empty a day. The index has one row per calendar date, however large the table is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        """``schema`` declares all columns, the last of which is ``event_date``."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column) -> None:
+        """``day`` gives the date of a row with the columns of ``schema``."""
         self.spark = spark
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
+        self._day = day
         self._scans: dict[str, DataFrame] = {}
         self._writes = VersionedFolder(spark, f"{path}/days")
         self._index = Table(
             spark, f"{path}/index", "event_date date, row_count bigint, version string"
         )
+        self._names = SqlNames(spark, self._index.versions, self._sql)
+
+    def exists(self) -> bool:
+        return self._index.exists()
 
     def day_sizes(self) -> DataFrame:
         """``event_date`` and ``row_count`` of every stored day."""
@@ -37,42 +44,64 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows of the given days, or of all days."""
-        index = self._index.read()
-        if days is not None:
-            index = index.where(_is_one_of(days))
-        days_by_version = defaultdict(list)
-        for day in index.collect():
-            days_by_version[day.version].append(day.event_date)
         scans = (
-            self._scan(version).where(_is_one_of(dates))
-            for version, dates in days_by_version.items()
+            self._scan(version).where(_is_one_of(dates)).select(*self._schema.names)
+            for version, dates in self._days_by_version(days).items()
         )
         nothing = self.spark.createDataFrame([], self._schema).limit(0)
         return reduce(DataFrame.unionByName, scans, nothing)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._index.replace(self._write(rows))
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the content, unless the last write had this label, and return it."""
+        if not self._index.holds(label):
+            self._index.replace(self._write(rows), label)
+        self._names.refresh()
+        return self.read()
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Give ``days`` the content that they have in ``rows``, which may be none."""
         untouched = self._index.read().where(~_is_one_of(days))
-        self._index.replace(untouched.unionByName(self._write(rows.where(_is_one_of(days)))))
+        self._index.replace(untouched.unionByName(self._write(rows.where(self._day.isin(*days)))))
+        self._names.refresh()
+
+    def register(self, name: str) -> DataFrame:
+        """Give the table a name in the catalog, which from now on follows every write."""
+        return self._names.add(name)
+
+    def _days_by_version(self, days: Collection[date] | None = None) -> dict[str, list[date]]:
+        grouped = defaultdict(list)
+        for entry in self._index.read().collect():
+            if days is None or entry.event_date in days:
+                grouped[entry.version].append(entry.event_date)
+        return grouped
 
     def _write(self, rows: DataFrame) -> DataFrame:
         """Store rows by day and return their index entries."""
+        dated = rows.select(*self._schema.names).withColumn("event_date", self._day)
         # Rebalancing gives a quiet day one file, and splits a day with a rush over many tasks.
-        writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
-        version = self._writes.commit(writer.parquet, full=False).path.rpartition("/")[2]
+        writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
+        version = self._writes.commit(writer.parquet, full=True).folder
         sizes = self._scan(version).groupBy("event_date").agg(F.count("*").alias("row_count"))
         return sizes.withColumn("version", F.lit(version))
 
     def _scan(self, version: str) -> DataFrame:
         # A version never changes, so its folders need listing only once.
         if version not in self._scans:
-            reader = self.spark.read.schema(self._schema)
+            columns = StructType([field for field in self._schema if field.name != "event_date"])
+            reader = self.spark.read.schema(columns.add("event_date", "date"))
             self._scans[version] = reader.parquet(f"{self._writes.path}/{version}")
         return self._scans[version]
 
+    def _sql(self) -> str:
+        columns = ", ".join(map(quoted, self._schema.names))
+        nulls = (f"NULL::{f.dataType.simpleString()} AS {quoted(f.name)}" for f in self._schema)
+        queries = [f"SELECT {', '.join(nulls)} WHERE false"]
+        for version, days in self._days_by_version().items():
+            folder = quoted(f"{self._writes.path}/{version}")
+            dates = ", ".join(f"DATE '{day}'" for day in days)
+            queries.append(f"SELECT {columns} FROM parquet.{folder} WHERE event_date IN ({dates})")
+        return " UNION ALL ".join(queries)
+
 
 def _is_one_of(days: Collection[date]) -> Column:
     return F.col("event_date").isin(*days)

@@ -19,8 +19,13 @@ _WAVE_ROWS = 200_000_000
 def stream_deliveries(
     spark: SparkSession, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``inbox``, oldest first. They land in order of receipt."""
-    reader = spark.readStream.schema(EVENT_FEED)
+    """The Parquet files that land in ``inbox``. A batch takes all that are waiting.
+
+    Writes land in the order of receipt, but the files of one write need not be in any. While a job
+    runs, write them to a subfolder whose name starts with ``_`` and rename it, so that they appear
+    together. Set ``files_per_batch`` only if each write is one file.
+    """
+    reader = spark.readStream.schema(EVENT_FEED).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

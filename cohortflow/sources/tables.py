@@ -1,21 +1,21 @@
 """Stored Parquet tables that jobs replace, append to and upsert into.
 
-A write may carry a ``label``, such as a build id or a stream's batch number. A label that has
+A write may carry a ``label``, such as a build id or a stream's batch number. A label that has just
 been written is not written again, which is what makes restarts and replayed batches harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.sources.sql_names import SqlNames, quoted
 from cohortflow.sources.versions import Version, VersionedFolder
 
-# Upserts are merged when a table is read. After this many, they are folded into a full version.
+# A table is read from at most about this many versions. Beyond that, some are folded into one.
 COMPACT_AFTER = 50
 
 
@@ -27,45 +27,59 @@ class Table:
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._names = SqlNames(spark, self.versions, lambda: self._sql(self._existing_versions()))
 
     def exists(self) -> bool:
         return bool(self.versions.current())
 
+    def holds(self, label: str | None) -> bool:
+        """Whether the last write was made under this label."""
+        return bool(label) and any(v.label == label for v in self.versions.current()[-1:])
+
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned DataFrame."""
-        versions = self.versions.current()
-        if versions:
-            return self._combine(versions)
-        if self._schema is None:
-            raise FileNotFoundError(f"no complete table at {self.versions.path}")
-        return self.spark.createDataFrame([], self._schema).limit(0)
+        if self._schema is not None and not self.exists():
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        return self._combine(self._existing_versions())
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last write, possibly with those of some writes before it."""
+        return self._scan(self._existing_versions()[-1:]) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its content, and return that.
 
-        Nothing is written if the present content was already written under ``label``.
+        Nothing is written if the table ``holds`` the label.
         """
-        if not label or label not in (version.label for version in self.versions.current()):
+        if not self.holds(label):
             self.versions.commit(rows.write.parquet, full=True, label=label)
             self._schema = rows.schema
+        self._names.refresh()
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored; under a used label, those of the first call."""
-        return self._scan([self._add(self._conformed(rows), label)])
+        rows = self._conformed(rows)
+        if len(self.versions.current()) > COMPACT_AFTER:
+            self._fold_small_additions()
+        return self._scan([self._add(rows, label)])
 
     def is_fragmented(self) -> bool:
         """Whether so many additions have piled up that the table is worth rewriting."""
-        return len(self.versions.current()) > COMPACT_AFTER
+        return sum(max(v.additions, 1) for v in self.versions.current()) > COMPACT_AFTER
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one full version with the same content."""
         return self.replace(self.read())
 
     def register(self, name: str) -> DataFrame:
-        """Point the session's view ``name`` at the rows stored now, for use from SQL."""
-        self.read().createOrReplaceTempView(name)
-        return self.spark.table(name)
+        """Give the table a name in the catalog, which from now on follows every write."""
+        return self._names.add(name)
+
+    def _existing_versions(self) -> list[Version]:
+        if versions := self.versions.current():
+            return versions
+        raise FileNotFoundError(f"no complete table at {self.versions.path}")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order. Other columns or types would spoil the table."""
@@ -78,23 +92,44 @@ class Table:
 
     def _add(self, rows: DataFrame, label: str | None) -> Version:
         earlier = self.versions.labelled(label) if label else None
-        return earlier or self.versions.commit(rows.write.parquet, full=False, label=label)
+        version = earlier or self.versions.commit(rows.write.parquet, full=False, label=label)
+        self._names.refresh()
+        return version
 
-    def _store_upsert(self, rows: DataFrame, label: str | None) -> None:
-        self._add(rows, label)
-        if self.is_fragmented():
-            self.compact()
+    def _fold_small_additions(self) -> None:
+        """Fold the newest additions into one, back to where one outweighs all that follow it.
+
+        So a row is rewritten about as often as the table doubles, and old rows are left alone.
+        """
+        folds: list[Version] = []
+        for version in reversed(self.versions.current()):
+            outweighs = len(folds) > 1 and version.additions > sum(v.additions for v in folds)
+            if version.full or outweighs:
+                break
+            folds.append(version)
+        if len(folds) > 1:
+            writer = self._scan(folds).hint("rebalance").write
+            self.versions.commit(writer.parquet, full=False, folds=folds)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(version.path for version in versions))
+        return reader.parquet(*map(self.versions.path_of, versions))
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         return self._scan(versions)
 
+    def _sql(self, versions: Sequence[Version]) -> str:
+        """A query for the content that these versions make up."""
+        return f"SELECT * FROM {self._in_sql(versions)}"
+
+    def _in_sql(self, versions: Sequence[Version]) -> str:
+        """Versions with the same columns as one scan."""
+        folders = "{" + ",".join(version.folder for version in versions) + "}"
+        return f"parquet.{quoted(f'{self.versions.path}/{folders}')}"
 
-class KeyedTable(Table):
-    """A table with one row per key, where an upsert writes only the rows that it changes."""
+
+class _MergedOnRead(Table):
+    """A table whose upserts are stored as they come, and merged by ``key`` when it is read."""
 
     def __init__(
         self,
@@ -106,45 +141,62 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        raise TypeError("appending could repeat a key; use upsert")
+
+    def _store_upsert(self, rows: DataFrame, label: str | None) -> None:
+        self._add(rows, label)
+        if self.is_fragmented():
+            self.compact()
+
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions) if versions[-1].full else self.spark.sql(self._sql(versions))
+
+
+class KeyedTable(_MergedOnRead):
+    """A table with one row per key, where an upsert writes only the rows that it changes."""
+
     def upsert(
         self, rows: DataFrame, label: str | None = None, delete_when: Column | bool = False
     ) -> None:
         """Insert, replace or delete rows by key. Keys are not null and come once in ``rows``."""
-        deleted = F.lit(delete_when).eqNullSafe(True)
-        self._store_upsert(self._conformed(rows).withColumn("_deleted", deleted), label)
+        self._store_changes(rows, self._conformed(rows).columns, F.lit(delete_when), label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        raise TypeError("appending could repeat a key; use upsert")
+    def apply(self, changes: DataFrame) -> None:
+        """Upsert computed rows, deleting those whose ``change_type`` is ``deleted``."""
+        if not changes.isEmpty():
+            columns = self._conformed(changes.drop("change_type")).columns
+            self._store_changes(changes, columns, F.col("change_type") == "deleted", None)
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        oldest = self._scan(versions[:1]).drop("_deleted")
+    def _store_changes(
+        self, rows: DataFrame, columns: Sequence[str], deleted: Column, label: str | None
+    ) -> None:
+        version = F.lit(self.versions.manifest().number).cast("bigint").alias("_version")
+        marked = rows.select(*columns, deleted.eqNullSafe(True).alias("_deleted"), version)
+        self._store_upsert(marked, label)
+
+    def _sql(self, versions: Sequence[Version]) -> str:
+        stored = f"SELECT * FROM {self._in_sql(versions[:1])} AS stored"
         if versions[-1].full:
-            return oldest
-        reader = self.spark.read.schema(StructType(list(oldest.schema)).add("_deleted", "boolean"))
-        upserts = (
-            reader.parquet(version.path).withColumn("_version", F.lit(version.number))
-            for version in versions
-            if not version.full
-        )
-        changes = reduce(DataFrame.unionByName, upserts)
-        values = [name for name in changes.columns if name not in self.key]
-        newest = (
-            changes.groupBy(*self.key)
-            .agg(F.max_by(F.struct(*values), "_version").alias("row"))
-            .where(~F.col("row._deleted"))
-            .select(*self.key, "row.*")
-            .select(*oldest.columns)
-        )
+            return stored
+        upserts = self._in_sql([version for version in versions if not version.full])
+        key = list(map(quoted, self.key))
+        newest = f"""
+            SELECT * EXCEPT (_deleted, _version) FROM (
+                SELECT newest.* FROM (
+                    SELECT max_by(struct(*), _version) AS newest
+                    FROM {upserts} GROUP BY {", ".join(key)}))
+            WHERE NOT _deleted"""
         if not versions[0].full:
             return newest
-        untouched = oldest.join(changes.select(*self.key), self.key, "left_anti")
-        return newest.unionByName(untouched)
+        same_key = " AND ".join(f"stored.{name} = changed.{name}" for name in key)
+        return f"{newest} UNION ALL {stored} ANTI JOIN {upserts} AS changed ON {same_key}"
 
 
-class RollupTable(Table):
+class RollupTable(_MergedOnRead):
     """A table of aggregates per key, where an upsert merges partial aggregates into it.
 
-    ``merge`` gives the function that combines each column, such as ``F.min`` or ``F.sum``. An
+    ``merge`` names the SQL function that combines each column, such as ``min`` or ``sum``. An
     upsert needs no lookup of the stored rows, so its cost does not grow with the table.
     """
 
@@ -153,26 +205,23 @@ class RollupTable(Table):
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        merge: Mapping[str, Callable[[str], Column]],
+        merge: Mapping[str, str],
         schema: StructType | str | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
+        super().__init__(spark, path, key, schema)
         self.merge = dict(merge)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         self._store_upsert(self._conformed(rows), label)
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._scan(versions)
-        if versions[-1].full:
-            return rows
-        merged = (combine(name).alias(name) for name, combine in self.merge.items())
-        return rows.groupBy(*self.key).agg(*merged)
+    def _sql(self, versions: Sequence[Version]) -> str:
+        key = ", ".join(map(quoted, self.key))
+        merged = ", ".join(f"{how}({quoted(n)}) AS {quoted(n)}" for n, how in self.merge.items())
+        return f"SELECT {key}, {merged} FROM {self._in_sql(versions)} GROUP BY {key}"
 
 
 def replace_table(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``rows`` at ``path`` in place of any earlier table, and name it for SQL."""
+    """Store ``rows`` at ``path`` in place of any earlier table, and name it in the catalog."""
     table = Table(rows.sparkSession, path)
     table.replace(rows)
     return table.register(name)

@@ -1,36 +1,59 @@
 """All-or-nothing writes to a folder, on any file system that Spark can reach.
 
 Spark's overwrite mode deletes the old files before it writes new ones, so a job that stops
-midway loses the table. Here every write goes to a new numbered subfolder, and counts only once a
-marker file lies beside it::
+midway loses the table. Here every write goes to a new subfolder, and counts only once a manifest
+names it::
 
-    00000001-full/          00000001-full+done          superseded by the next full version
-    00000002-full/                                      half-written and ignored
-    00000003-full/          00000003-full+done          the content starts here
-    00000004-part-batch-7/  00000004-part-batch-7+done  and includes this addition
+    00000001-full-5f2c01ab/    superseded by the next full version
+    00000002-full-90d1e7c4/    half-written, so no manifest names it
+    00000002-full-1b7ae302/    the content starts here
+    00000003-part-c4410d9e/    and includes this addition
+    _log/0/3.json              the newest manifest, which says so
 
+Manifests are numbered without gaps, so the newest is found by a few probes and nothing is listed.
 Nothing is deleted or overwritten. A folder has one writer at a time, and any number of readers.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import SparkSession
 
-_MARKER = "+done"
-_NAME = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|part)(?:-(?P<label>[\w.-]+))?", re.ASCII)
+# How many of the latest labelled writes are remembered. A stream repeats only its last batch.
+REMEMBERED_LABELS = 16
+
+_FOLDER = re.compile(r"(\d{8,})-(?:full|part)-[0-9a-f]{8}")
+_LABEL = re.compile(r"[\w.-]+", re.ASCII)
 
 
 @dataclass(frozen=True)
 class Version:
+    """One write. ``additions`` says how many were folded into it; a full version counts none."""
+
     number: int
-    full: bool
+    folder: str
     label: str | None
-    path: str
-    complete: bool = True
+    additions: int
+
+    @property
+    def full(self) -> bool:
+        return self.additions == 0
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The versions that make up the content, the latest labelled ones, and the names in SQL."""
+
+    number: int = 0
+    current: Sequence[Version] = ()
+    labelled: Sequence[Version] = ()
+    names: Sequence[str] = ()
 
 
 class VersionedFolder:
@@ -38,53 +61,87 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._array_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
-        self._root = self._hadoop.fs.Path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._seen = Manifest()
 
     def commit(
-        self, write: Callable[[str], None], *, full: bool, label: str | None = None
+        self,
+        write: Callable[[str], None],
+        *,
+        full: bool,
+        label: str | None = None,
+        folds: Sequence[Version] = (),
     ) -> Version:
-        """Call ``write`` with the path of a new version, then mark that version complete."""
-        number = max((version.number for version in self._list()), default=0) + 1
-        name = f"{number:08d}-{'full' if full else 'part'}" + (f"-{label}" if label else "")
-        if not _NAME.fullmatch(name):
+        """Call ``write`` with the path of a new version, then make that version count.
+
+        A ``full`` version is the whole content. Any other is added, in place of those it ``folds``.
+        """
+        if label and not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
-        version = Version(number, full, label, f"{self.path}/{name}")
-        write(version.path)
-        self._files.create(self._hadoop.fs.Path(version.path + _MARKER), False).close()
+        before = self.manifest()
+        number = before.number + 1
+        folder = f"{number:08d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        additions = 0 if full else max(sum(version.additions for version in folds), 1)
+        version = Version(number, folder, label, additions)
+        write(self.path_of(version))
+
+        kept = [] if full else [other for other in before.current if other not in folds]
+        labelled = [*before.labelled, version][-REMEMBERED_LABELS:] if label else before.labelled
+        self._publish(Manifest(number, [*kept, version], labelled, before.names))
         return version
 
+    def add_name(self, name: str) -> None:
+        """Note that the content goes by this name in SQL."""
+        before = self.manifest()
+        if name not in before.names:
+            self._publish(replace(before, number=before.number + 1, names=[*before.names, name]))
+
+    def path_of(self, version: Version) -> str:
+        return f"{self.path}/{version.folder}"
+
     def labelled(self, label: str) -> Version | None:
-        """The newest complete version with this label, if there is one."""
-        return next((v for v in reversed(self._list()) if v.complete and v.label == label), None)
+        """The newest of the remembered versions with this label, if there is one."""
+        return next((v for v in reversed(self.manifest().labelled) if v.label == label), None)
 
     def current(self) -> list[Version]:
-        """The newest complete full version and the additions after it, oldest first."""
-        complete = [version for version in self._list() if version.complete]
-        start = max((i for i, version in enumerate(complete) if version.full), default=0)
-        return complete[start:]
-
-    def superseded(self) -> list[Version]:
-        """Versions older than the current content, which a retention policy may remove."""
-        oldest = min((version.number for version in self.current()), default=0)
-        return [version for version in self._list() if version.number < oldest]
-
-    def _list(self) -> list[Version]:
-        if not self._files.exists(self._root):
-            return []
-        # A stream leaves thousands of entries, so they cross from the JVM as one "{path,path}".
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
-        names = set(re.findall(r"/([^/,}]+)[,}]", self._array_text(paths)))
-        return [
-            Version(
-                number=int(match["number"]),
-                full=match["kind"] == "full",
-                label=match["label"],
-                path=f"{self.path}/{name}",
-                complete=name + _MARKER in names,
-            )
-            for name in sorted(names)
-            if (match := _NAME.fullmatch(name))
-        ]
+        """The newest full version and the additions after it, oldest first."""
+        return list(self.manifest().current)
+
+    def superseded(self) -> list[str]:
+        """The paths of replaced and half-written versions, which a retention policy may remove."""
+        manifest = self.manifest()
+        needed = {version.folder for version in (*manifest.current, *manifest.labelled[-1:])}
+        entries = self._files.listStatus(self._hadoop_path(self.path)) if manifest.number else []
+        folders = (_FOLDER.fullmatch(entry.getPath().getName()) for entry in entries)
+        return sorted(
+            f"{self.path}/{folder[0]}"
+            for folder in folders
+            if folder and folder[0] not in needed and int(folder[1]) <= manifest.number
+        )
+
+    def manifest(self) -> Manifest:
+        """The newest manifest: found by doubling steps from the last one seen, then halving."""
+        number, step = self._seen.number, 1
+        while self._files.exists(self._log_entry(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._files.exists(self._log_entry(number + step))
+        if number != self._seen.number:
+            with closing(self._files.open(self._log_entry(number))) as stream:
+                stored = json.loads(stream.readAllBytes())
+            current, labelled = ([Version(**v) for v in stored[k]] for k in ("current", "labelled"))
+            self._seen = Manifest(number, current, labelled, stored["names"])
+        return self._seen
+
+    def _publish(self, manifest: Manifest) -> None:
+        entry = self._log_entry(manifest.number)
+        draft = entry.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(asdict(manifest)).encode())
+        if self._files.exists(entry) or not self._files.rename(draft, entry):
+            raise RuntimeError(f"another writer changed {self.path} meanwhile")
+        self._seen = manifest
+
+    def _log_entry(self, number: int):
+        return self._hadoop_path(f"{self.path}/_log/{number // 1000}/{number}.json")

@@ -27,10 +27,10 @@ from cohortflow.operators.cleaning import normalize_events
 from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import is_timely
-from cohortflow.streaming.job import StreamJob
+from cohortflow.streaming.order import OrderedJob
 
 
-class ChurnAlerts(StreamJob):
+class ChurnAlerts(OrderedJob):
     """An alert whenever a user completes ``inactive_days`` without activity.
 
     A user's active dates form a session with a gap of that length. The watermark closes it, also
@@ -79,7 +79,7 @@ class ChurnAlerts(StreamJob):
         return self.alerts.read()
 
 
-class UnverifiedSignups(StreamJob):
+class UnverifiedSignups(OrderedJob):
     """A reminder for each signup that no verification follows within ``within_hours``.
 
     A join of the two streams would pair every signup of a heavy account with every verification.

@@ -24,12 +24,10 @@ from cohortflow.operators.skew import broadcast_if_small
 from cohortflow.sources.tables import RollupTable, Table
 from cohortflow.streaming.deliveries import first_sightings, is_timely
 from cohortflow.streaming.job import StreamJob
+from cohortflow.streaming.order import OrderedJob
 
-# A heavy account's repeats of one step on one day are spread over this many tasks.
-_SALTS = 64
 
-
-class HourlyEvents(StreamJob):
+class HourlyEvents(OrderedJob):
     """Exact distinct events and users per hour and event name, allowing a day of lateness.
 
     The state remembers which ids each open hour has seen, one entry per id, and a batch adds only
@@ -44,7 +42,7 @@ class HourlyEvents(StreamJob):
             spark,
             f"{target}/hourly_events",
             key=["hour_start", "event_name"],
-            merge={"event_count": F.sum, "users": F.sum},
+            merge={"event_count": "sum", "users": "sum"},
             schema="hour_start timestamp_ntz, event_name string, event_count bigint, users bigint",
         )
 
@@ -76,9 +74,8 @@ class HourlyEvents(StreamJob):
 class FunnelCounts(StreamJob):
     """The users who first reached each step on each date, moved when an earlier event comes late.
 
-    The state holds the dates on which a user made a step, with the batch that brought each. That
-    gives the earliest date before and after a batch, so the counts are corrected by differences
-    and a batch costs the same however many users there are.
+    The state is one row per user and step, with the earliest date. When that changes, the stored
+    moves tell where the user was counted before, so the counts are corrected by differences.
     """
 
     output_mode = "update"
@@ -86,6 +83,11 @@ class FunnelCounts(StreamJob):
     def __init__(self, spark: SparkSession, target: str, funnel: Funnel = SUBSCRIPTION_FUNNEL):
         super().__init__(spark, target)
         self.funnel = funnel
+        self.moves = Table(
+            spark,
+            f"{target}/funnel_moves",
+            "user_id bigint, step string, counted_on date, due_on date",
+        )
         self.counts = Table(
             spark,
             f"{target}/funnel_counts",
@@ -93,38 +95,32 @@ class FunnelCounts(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        this_batch = F.current_timestamp()
-        earlier = F.filter("sightings", lambda sighting: sighting["batch"] != this_batch)
         return (
             stage_events(stream, self.funnel.events)
-            .select(
-                "user_id",
-                F.col("event_name").alias("step"),
-                event_date().alias("day"),
-                F.pmod(F.xxhash64("delivery_id"), F.lit(_SALTS)).alias("salt"),
-            )
-            # This bounds a user's sightings by the calendar, however often they repeat a step.
-            .dropDuplicates()
-            .withColumn("batch", this_batch)
-            .groupBy("user_id", "step")
-            .agg(F.collect_set(F.struct("day", "batch")).alias("sightings"))
-            .select(
-                "step",
-                F.array_min(earlier["day"]).alias("counted_on"),
-                F.array_min("sightings.day").alias("due_on"),
-            )
-            .where(~F.col("counted_on").eqNullSafe(F.col("due_on")))
+            .groupBy("user_id", F.col("event_name").alias("step"))
+            .agg(F.min(event_date()).alias("due_on"))
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        moves = [
+        key = ["user_id", "step"]
+        earlier = (
+            self.moves.read()
+            .join(broadcast_if_small(batch.select(*key)), key, "left_semi")
+            .groupBy(*key)
+            .agg(F.min("due_on").alias("counted_on"))
+        )
+        # Counting the moves as stored gives the same differences if the batch has to be run again.
+        moved = self.moves.append(
+            batch.join(earlier, key, "left").where("counted_on IS DISTINCT FROM due_on"), label
+        )
+        differences = [
             record(event_date=F.col("counted_on"), new_users=-1),
             record(event_date=F.col("due_on"), new_users=1),
         ]
         counts = (
             self.counts.read()
             .drop("total_users")
-            .unionByName(batch.select("step", as_rows(moves)).dropna())
+            .unionByName(moved.select("step", as_rows(differences)).dropna())
             .groupBy("step", "event_date")
             .agg(F.sum("new_users").alias("new_users"))
             .where(F.col("new_users") > 0)
@@ -155,7 +151,7 @@ class CohortRetention(StreamJob):
             spark,
             f"{target}/cohort_retention",
             key=["signup_date", "day_number"],
-            merge={"stored_users": F.sum, "current_users": F.sum},
+            merge={"stored_users": "sum", "current_users": "sum"},
         )
 
     def seed(self, events: DataFrame) -> None:
@@ -163,7 +159,9 @@ class CohortRetention(StreamJob):
         if self.counts.exists():
             return
         cohort = self.cohort.replace(signup_cohort(events))
-        activity = self._rewrite_activity(daily_activity(events))
+        # Sorted, so that Parquet's statistics let a batch skip the dates that it does not touch.
+        by_date = daily_activity(events).sortWithinPartitions("activity_date")
+        activity = self.activity.replace(by_date)
         zeros = (
             cohort.select("signup_date")
             .distinct()
@@ -182,17 +180,11 @@ class CohortRetention(StreamJob):
             active_days.unpersist()
         # Counting the rows as stored gives the same increments if the batch has to be run again.
         self.counts.upsert(self._count(broadcast_if_small(added), stored_users=0), label)
-        if self.activity.is_fragmented():
-            self._rewrite_activity(self.activity.read())
 
     def result(self) -> DataFrame:
         """Per cohort and day, the users active in the history, and in history or stream."""
         return self.counts.read()
 
-    def _rewrite_activity(self, activity: DataFrame) -> DataFrame:
-        # Sorted, so that Parquet's statistics let a batch skip the dates that it does not touch.
-        return self.activity.replace(activity.sortWithinPartitions("activity_date"))
-
     def _unseen(self, active_days: DataFrame) -> DataFrame:
         """The cohorts' active days that are not stored yet. A small batch shuffles no table."""
         key = ["user_id", "activity_date"]

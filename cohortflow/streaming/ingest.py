@@ -11,18 +11,21 @@ from cohortflow.operators.constraints import is_complete
 from cohortflow.operators.csv_records import mark_records, parse_file_lines
 from cohortflow.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA
 from cohortflow.schemas import DELIVERY_ORDER, RAW_COLUMNS, RAW_EVENTS, RAW_KEY
+from cohortflow.sources.csv_files import CsvInbox
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import first_sightings
 from cohortflow.streaming.job import StreamJob
+from cohortflow.streaming.order import OrderedJob
 
 
 class CsvLanding(StreamJob):
-    """Appends the sound records of a ``CsvInbox`` stream, and sets the others aside as text."""
+    """Appends the sound records of the stream of ``inbox``, and sets the others aside as text."""
 
     stateful = False
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, target: str, inbox: CsvInbox) -> None:
         super().__init__(spark, target)
+        self.inbox = inbox
         landed = StructType(list(RAW_EVENTS)).add("file_name", "string")
         self.landing = Table(spark, f"{target}/landed_events", landed)
         self.quarantine = Table(
@@ -35,7 +38,7 @@ class CsvLanding(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         parsed = parse_file_lines(batch).persist()
         try:
-            records = mark_records(parsed).where("is_record")
+            records = self.inbox.with_export_names(mark_records(parsed).where("is_record"))
             self.landing.append(records.where("sound").select(*RAW_COLUMNS, "file_name"), label)
             bad = records.where(~F.col("sound")).select("file_name", "line_text")
             self.quarantine.append(bad, label)
@@ -53,7 +56,7 @@ class CsvLanding(StreamJob):
         )
 
 
-class LiveFacts(StreamJob):
+class LiveFacts(OrderedJob):
     """Cleans deliveries into a fact table in which the first delivery of each event id wins.
 
     A resend can come at any time, so the state has no watermark. It holds the ids alone, and a
@@ -61,6 +64,7 @@ class LiveFacts(StreamJob):
     """
 
     output_mode = "update"
+    ties_matter = True
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)

@@ -59,7 +59,7 @@ class StreamJob(ABC):
         """Start or resume. Run a batch ``every`` so often, or stop when nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.prepare(stream)
+            self._plan(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_path)
             .trigger(**trigger)
@@ -72,17 +72,23 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        return self.prepare(stream)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        self.write_batch(batch, label)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{type(self).__name__}-{batch_id}"
         if not self.stateful:
-            self.write_batch(batch, label)
+            self._apply(batch, label)
             return
         # State is saved only as the batch is computed. That has to happen once and in full, even
         # if the batch is used twice, or not at all because the tables already hold it.
         batch.persist()
         try:
             batch.count()
-            self.write_batch(batch, label)
+            self._apply(batch, label)
         finally:
             batch.unpersist()
 

@@ -19,10 +19,11 @@ from cohortflow.functions.times import (
 from cohortflow.lifecycle import LATENESS_HOURS, SESSION_GAP_MINUTES
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.skew import lookup_join
+from cohortflow.schemas import DELIVERY_ORDER
 from cohortflow.sources.scratch import checkpoint
 from cohortflow.sources.tables import Table
 from cohortflow.streaming.deliveries import is_timely
-from cohortflow.streaming.job import StreamJob
+from cohortflow.streaming.order import OrderedJob
 
 _EVENT = "user_id bigint, event_id bigint, event_ts_utc timestamp_ntz"
 _SESSION = (
@@ -30,12 +31,12 @@ _SESSION = (
 )
 
 
-class LiveSessions(StreamJob):
+class LiveSessions(OrderedJob):
     """Sessions in event time, where a late event can join two that seemed apart.
 
     Spark's session window keeps only each open session's bounds. The session of a shared account
     may never end, so its event ids are not gathered in the state. They are appended to a table,
-    and counted from there, by many tasks, when the session closes.
+    and counted from there by many tasks. Every batch stores both closed and open sessions.
     """
 
     def __init__(self, spark: SparkSession, target: str, gap_minutes: int = SESSION_GAP_MINUTES):
@@ -49,7 +50,7 @@ class LiveSessions(StreamJob):
         events = (
             stage_events(stream)
             .where(is_timely() & F.col("event_id").isNotNull())
-            .select("user_id", "event_id", "event_ts_utc")
+            .select("user_id", *EVENT_ORDER, *DELIVERY_ORDER)
         )
         moments = events.withColumn("instant", to_instant("event_ts_utc"))
         # The extra second admits an event that is exactly as late as allowed.
@@ -58,27 +59,34 @@ class LiveSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         is_event = F.col("event_id").isNotNull()
-        events = batch.where(is_event).select("user_id", *EVENT_ORDER).distinct()
-        closed = batch.where(~is_event).drop(*EVENT_ORDER)
+        arrived = batch.where(is_event & ~self.is_overtaken())
+        events = arrived.select("user_id", *EVENT_ORDER).distinct()
+        closed = batch.where(~is_event).select("user_id", "session_start", "session_end")
         # A row without an event id notes that the user's events up to then are no longer open.
         endings = closed.select("user_id", F.col("session_end").alias("event_ts_utc"))
         self.events.append(events.unionByName(endings, allowMissingColumns=True), label)
-        self.closed.append(self._with_event_counts(closed), label)
+
+        still_open = self._open_sessions().withColumn("is_open", F.lit(True))
+        sessions = closed.withColumn("is_open", F.lit(False)).unionByName(still_open)
+        counted = checkpoint(self._with_event_counts(checkpoint(sessions)))
+        self.closed.append(counted.where("NOT is_open").drop("is_open"), label)
+        self.open.replace(counted.where("is_open").drop("is_open"), label)
         if self.events.is_fragmented():
             self.events.replace(self._open_events())
 
     def result(self) -> DataFrame:
-        """All sessions, after storing the open ones as they stand. Call it between runs."""
+        """The closed sessions, and the open ones as they stood after the last batch."""
+        return self.closed.read().unionByName(self.open.read())
+
+    def _open_sessions(self) -> DataFrame:
         time = F.col("event_ts_utc")
         # The first and last event of each slot decide the bounds, however many lie between.
-        moments = (
+        return self._bounds(
             self._open_events()
             .groupBy("user_id", floor_time(time, self.gap))
             .agg(F.array(to_instant(F.min(time)), to_instant(F.max(time))).alias("ends"))
             .select("user_id", F.explode("ends").alias("instant"))
         )
-        still_open = self._with_event_counts(checkpoint(self._bounds(moments)))
-        return self.closed.read().unionByName(self.open.replace(still_open))
 
     def _bounds(self, moments: DataFrame) -> DataFrame:
         """The sessions that each user's ``instant`` values fall into."""

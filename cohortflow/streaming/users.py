@@ -31,11 +31,11 @@ class UserState(StreamJob):
             f"{target}/user_state",
             key=["user_id"],
             merge={
-                "first_seen_at": F.min,
-                "last_seen_at": F.max,
-                "signup_time": F.min,
-                "subscribe_time": F.min,
-                "last_active_date": F.max,
+                "first_seen_at": "min",
+                "last_seen_at": "max",
+                "signup_time": "min",
+                "subscribe_time": "min",
+                "last_active_date": "max",
             },
         )
 

@@ -7,9 +7,14 @@ import shutil
 import pytest
 
 from cohortflow.cli import main
+from cohortflow.jobs import reports
+from cohortflow.jobs.warehouse import Warehouse
 from cohortflow.plans.catalog import all_queries, sql_definition
+from cohortflow.sources.csv_files import export_events_csv
+from cohortflow.sources.database import embedded_table
 from cohortflow.streaming.users import UserState
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.samples import at, event, raw_frame
 
 QUERIES = all_queries()
 
@@ -32,13 +37,39 @@ def test_query_writes_its_result(spark, awkward_data, tmp_path):
     assert_matches_sql(spark.read.parquet(output), sql, awkward_data)
 
 
-def test_build_then_stream(spark, awkward_data, tmp_path, capsys):
+def test_build_then_report_and_stream(spark, awkward_data, tmp_path, capsys):
     warehouse, inbox, target = (tmp_path / name for name in ("warehouse", "inbox", "live"))
     main(["build", "--data-dir", awkward_data, str(warehouse)])
     assert "churn_rate_pct" in capsys.readouterr().out
 
+    for name in ("conversion_by_device", "churn_by_cohort"):
+        output = str(tmp_path / name)
+        main(["report", name, str(warehouse), "--output", output])
+        assert_same_rows(spark.read.parquet(output), QUERIES[name](spark, awkward_data))
+
     inbox.mkdir()
     shutil.copy(f"{awkward_data}/event_feed.parquet", inbox)
     main(["stream", "user-state", str(inbox), str(target), "--history", str(warehouse)])
     sql = sql_definition(QUERIES["stream_user_state"])
     assert_matches_sql(UserState(spark, str(target)).result(), sql, awkward_data)
+
+
+def test_exports_are_loaded_into_a_database(spark, tmp_path):
+    export, options = str(tmp_path / "export"), tmp_path / "options.json"
+    options.write_text('{"batchsize": "10"}')
+    with embedded_table(spark) as table:
+        command = ["load-database", export, table.url, table.name, "--properties", str(options)]
+        for name, flags in {"login": [], "two\nlines": ["--multi-line"]}.items():
+            events = [event(n, 1, name, at()) for n in range(3)]
+            export_events_csv(raw_frame(spark, events), export)
+            main([*command, *flags])
+            assert_same_rows(table.read(spark), events)
+
+
+def test_a_build_takes_records_with_line_breaks_if_told_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "REPORTS", {"kpi_summary": reports.REPORTS["kpi_summary"]})
+    export, target = str(tmp_path / "export"), str(tmp_path / "warehouse")
+    events = [event(1, 1, "login", at(), device="two\nlines")]
+    export_events_csv(raw_frame(spark, events), export)
+    main(["build", "--csv", export, target, "--multi-line"])
+    assert_same_rows(Warehouse(spark, target).read("raw_events"), events)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from cohortflow.jobs import incremental, loading
+from cohortflow.jobs import incremental, loading, reports
 from cohortflow.jobs.warehouse import TABLES, StagingReport, Warehouse
+from cohortflow.operators.changes import summary_changes
 from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.constraints import ConstraintViolation, require_constraints
 from cohortflow.operators.dimensions import dim_users
@@ -34,6 +37,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
+def days_written_last(spark, folder: Path) -> list[str]:
+    writes = VersionedFolder(spark, str(folder / "days"))
+    return sorted(day.name for day in Path(writes.path_of(writes.current()[-1])).glob("event_*"))
+
+
+def assert_equals_a_rebuild(warehouse: Warehouse) -> None:
+    tables = warehouse.read_all()
+    events = stage_events(tables["raw_events"])
+    for name in TABLES[1:]:
+        summary = incremental.SUMMARIES.get(name)
+        assert_same_rows(tables[name], summary.compute(events) if summary else events)
+
+
 def test_a_refused_load_names_the_constraints_and_keeps_the_table(spark, tmp_path):
     good = [event(1, 1, "", at(), country=" ")]
     bad = [event(2, None, "login", at()), *[event(2, 1, "login", None)] * 2]
@@ -57,7 +73,7 @@ def test_a_build_checks_its_input_before_any_write(warehouse, raw, tmp_path):
 
 def test_a_stopped_build_resumes_without_rewriting_complete_tables(spark, raw, tmp_path):
     path = str(tmp_path / "stopped")
-    with stop_while_writing("fact_events"), pytest.raises(Stopped):
+    with stop_while_writing("fact_events/index"), pytest.raises(Stopped):
         Warehouse(spark, path, build_id="monday").build(raw)
     assert not Warehouse(spark, path).table("fact_events").exists()
 
@@ -65,8 +81,8 @@ def test_a_stopped_build_resumes_without_rewriting_complete_tables(spark, raw, t
     unbroken = Warehouse(spark, str(tmp_path / "unbroken")).build(raw)
     for name in TABLES:
         assert_same_rows(resumed[name], unbroken[name])
-        writes = sum(entry.is_dir() for entry in Path(path, name).iterdir())
-        assert writes == (2 if name == "fact_events" else 1)
+        folder = Path(path, "fact_events/days" if name == "fact_events" else name)
+        assert len(list(folder.glob("*-full-*"))) == (2 if name == "fact_events" else 1)
 
 
 def test_staging_and_star_schema_report_what_they_stored(spark, warehouse):
@@ -107,6 +123,63 @@ def test_a_merge_reaches_the_derived_tables(warehouse, raw, feed, awkward_data):
     assert_same_rows(facts, run_sql(awkward_data, "FROM merged_staged"))
 
 
+def test_a_merge_under_the_builds_id_equals_a_rebuild_also_in_sql(spark, raw, feed, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), build_id="monday")
+    before = warehouse.build(raw)["fact_events"].count()
+    warehouse.register("merged_")
+    merged = warehouse.merge(feed)
+    assert merged["fact_events"].count() > before
+    assert_equals_a_rebuild(warehouse)
+    for name in ("fact_events", "dim_users"):
+        assert_same_rows(spark.newSession().table(f"merged_{name}"), merged[name])
+
+
+def test_a_merge_writes_only_what_changes_and_survives_a_stop(spark, warehouse, tmp_path):
+    stored = [event(i, i % 3, "login" if i > 2 else "signup", at(days=i)) for i in range(9)]
+    warehouse.build(raw_frame(spark, stored))
+    moved = feed_frame(spark, [(1, at(days=20), *event(8, 2, "login", at(days=5)))])
+    warehouse.merge(moved)
+    assert days_written_last(spark, tmp_path / "fact_events") == ["event_date=2024-01-06"]
+    assert warehouse.table("dim_users").read_newest().count() == 1
+    assert len(warehouse.table("signup_cohort").versions.current()) == 1
+    assert_equals_a_rebuild(warehouse)
+
+    renamed = feed_frame(spark, [(2, at(days=21), *event(0, 0, "ping", at()))])
+    with stop_while_writing("signup_cohort"), pytest.raises(Stopped):
+        warehouse.merge(renamed)
+    with pytest.raises(RuntimeError, match="rebuild"):
+        warehouse.read_all()
+    warehouse.merge(renamed)
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_only_users_who_lost_a_first_or_last_event_are_aggregated_again(spark):
+    stored = [event(i, i // 3, "login", at(days=i % 3)) for i in range(15)]
+    events, aggregated = stage_events(raw_frame(spark, stored)), set()
+    corrections = [event(0, 0, "login", at(days=1)), event(4, 1, "login", at(days=9))]
+    changes = incremental.event_changes(events, raw_frame(spark, corrections))
+
+    def watched(rows):
+        aggregated.update(row.event_id for row in rows.collect())
+        return dim_users(rows)
+
+    summary = replace(incremental.SUMMARIES["dim_users"], compute=watched)
+    assert_same_rows(
+        summary_changes(summary, dim_users(events), events, changes).drop("country", "device_type"),
+        [(0, "updated", at(days=1), at(days=2)), (1, "updated", at(), at(days=9))],
+    )
+    assert aggregated == {0, 1, 2, 4}
+
+
+def test_reports_of_one_build_follow_the_churn_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "REPORTS", {"status": reports.REPORTS["recent_user_status"]})
+    warehouse = Warehouse(spark, str(tmp_path), build_id="monday")
+    tables = warehouse.build(raw_frame(spark, [event(1, 1, "login", at())]))
+    for as_of, churned in [(date(2024, 1, 2), 0), (date(2024, 6, 1), 1)]:
+        status = reports.publish_reports(warehouse, tables, as_of).reports["status"]
+        assert status.first().is_churned == churned
+
+
 def test_the_merged_dimension_equals_a_rebuild(warehouse, raw, feed, awkward_data):
     dim = warehouse.table("dim_users")
     dim.replace(dim_users(stage_events(raw)))
@@ -120,20 +193,20 @@ def test_the_merged_dimension_equals_a_rebuild(warehouse, raw, feed, awkward_dat
 
 def test_a_stopped_backfill_ends_equal_to_a_rebuild(spark, raw, feed, tmp_path, awkward_data):
     facts = incremental.daily_facts(spark, str(tmp_path))
-    facts.replace(incremental.dated_facts(raw))
+    facts.replace(stage_events(raw))
     with stop_while_writing("index"), pytest.raises(Stopped):
         incremental.backfill_fact_days(facts, feed)
-    assert_same_rows(facts.read(), incremental.dated_facts(raw))
+    assert_same_rows(facts.read(), stage_events(raw))
 
     incremental.backfill_fact_days(facts, feed)
     assert incremental.backfill_fact_days(facts, feed).isEmpty()
-    assert_same_rows(facts.read().drop("event_date"), run_sql(awkward_data, "FROM merged_staged"))
+    assert_same_rows(facts.read(), run_sql(awkward_data, "FROM merged_staged"))
 
 
 def test_a_backfill_rewrites_only_the_days_that_change(spark, tmp_path):
     facts = incremental.daily_facts(spark, str(tmp_path))
     stored = [event(day, 1, "login", at(days=day)) for day in range(4)]
-    facts.replace(incremental.dated_facts(raw_frame(spark, stored)))
+    facts.replace(stage_events(raw_frame(spark, stored)))
     corrections = [
         event(0, 1, " LOGIN", at(days=0)),
         event(1, 1, "login", at(days=9)),
@@ -144,6 +217,4 @@ def test_a_backfill_rewrites_only_the_days_that_change(spark, tmp_path):
         incremental.backfill_fact_days(facts, feed),
         [(at(days=1).date(), 1, 0), (at(days=2).date(), 1, 0), (at(days=9).date(), 0, 1)],
     )
-    rewrite = VersionedFolder(spark, str(tmp_path / "days")).current()[-1]
-    written = [day.name for day in Path(rewrite.path).glob("event_date=*")]
-    assert written == ["event_date=2024-01-10"]
+    assert days_written_last(spark, tmp_path) == ["event_date=2024-01-10"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortflow.cli import STREAMS, main
 from cohortflow.plans.catalog import sql_definition
 from cohortflow.plans.inputs import cleaned_events, csv_inbox
 from cohortflow.plans.streams import queries
@@ -19,6 +21,7 @@ from cohortflow.sources.feed import replay_deliveries, stream_deliveries
 from cohortflow.streaming.alerts import ChurnAlerts, UnverifiedSignups
 from cohortflow.streaming.counts import CohortRetention, FunnelCounts, HourlyEvents
 from cohortflow.streaming.ingest import CsvLanding, LiveFacts
+from cohortflow.streaming.order import OrderedJob
 from cohortflow.streaming.sessions import LiveSessions
 from cohortflow.streaming.users import SignupConversions, UserState
 from tests.compare import assert_matches_sql, sorted_rows
@@ -77,9 +80,24 @@ def test_stops_and_compactions_change_nothing(
     assert_matches_sql(restart().result(), sql_definition(query), awkward_data)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "query"), [job[:2] for job in JOBS if issubclass(job[0], OrderedJob)]
+)
+def test_a_parallel_write_is_taken_whole_and_a_cut_in_it_is_refused(
+    spark, awkward_data, tmp_path, job_type, query
+):
+    inbox, whole, cut = (str(tmp_path / name) for name in ("inbox", "whole", "cut"))
+    read_event_feed(spark, awkward_data).repartition(3).write.parquet(f"{inbox}/monday")
+    name = next(name for name, known in STREAMS.items() if known is job_type)
+    main(["stream", name, inbox, whole])
+    assert_matches_sql(job_type(spark, whole).result(), sql_definition(query), awkward_data)
+    with pytest.raises(StreamingQueryException, match="DeliveriesOutOfOrder"):
+        main(["stream", name, inbox, cut, "--files-per-batch", "2"])
+
+
 def test_csv_files_land_once_across_batches_and_a_stop(spark, awkward_data, tmp_path):
-    stream = csv_inbox(spark, awkward_data).stream(spark, files_per_batch=4)
-    job = CsvLanding(spark, str(tmp_path))
+    job = CsvLanding(spark, str(tmp_path), csv_inbox(spark, awkward_data))
+    stream = job.inbox.stream(spark, files_per_batch=4)
     with stop_while_writing("quarantined_lines"), pytest.raises(StreamingQueryException):
         job.catch_up(stream)
     job.catch_up(stream)
@@ -110,6 +128,12 @@ class Feeder:
         self.job.catch_up(self.stream)
         return sorted_rows(self.job.result())
 
+    def repeat_first_file(self) -> list[tuple]:
+        first = min(self.inbox.iterdir(), key=lambda file: int(file.stem))
+        shutil.copy(first, self.inbox / "again.parquet")
+        self.job.catch_up(self.stream)
+        return sorted_rows(self.job.result())
+
 
 NOTHING = (None,) * 7
 
@@ -131,7 +155,7 @@ def test_a_reminder_is_raised_once_and_only_after_the_last_chance(spark, tmp_pat
     assert feeder.deliver(due + DAY, event(5, 2, "verify_email", due)) == []
     assert feeder.deliver(due + DAY + TICK, NOTHING) == [(1, at(hours=9), due)]
     # The first file is delivered once more, long after its signups were decided.
-    assert feeder.deliver(at(hours=9), *signups) == [(1, at(hours=9), due)]
+    assert feeder.repeat_first_file() == [(1, at(hours=9), due)]
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
@@ -146,6 +170,17 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert joined == [(1, at(), at(hours=1), 2), (2, last_chance, last_chance, 1)]
 
 
+def test_every_batch_stores_the_open_sessions_and_a_repeat_opens_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 1)
+    feeder = Feeder(spark, tmp_path, LiveSessions)
+    for day in (0, 2, 4):
+        feeder.land(at(days=day), event(day, 1, "login", at(days=day)))
+        feeder.job.catch_up(feeder.stream)
+    sessions = [(1, at(days=day), at(days=day), 1) for day in (0, 2, 4)]
+    assert sorted_rows(feeder.job.open.read()) == sessions[1:]
+    assert feeder.repeat_first_file() == sessions
+
+
 def test_an_earlier_signup_takes_a_conversion_back(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, lambda *args: SignupConversions(*args, within_days=0))
     both = [event(1, 1, "signup", at(hours=5)), event(2, 1, "subscribe", at(hours=4))]
@@ -164,6 +199,9 @@ def test_a_running_job_moves_a_user_to_an_earlier_date(spark, tmp_path):
             assert sorted_rows(feeder.job.result()) == expected
     finally:
         query.stop()
+    operators = spark.read.format("state-metadata").load(feeder.job.checkpoint_path)
+    state = spark.read.format("statestore").load(feeder.job.checkpoint_path)
+    assert (operators.count(), state.count()) == (1, 1)
 
 
 def test_hourly_state_is_dropped_after_a_day(spark, tmp_path):

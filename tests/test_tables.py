@@ -6,13 +6,16 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.sources import scratch, tables
 from cohortflow.sources.daily_table import DailyTable
 from cohortflow.sources.datasets import small_frame
-from cohortflow.sources.tables import KeyedTable, RollupTable, Table
+from cohortflow.sources.tables import KeyedTable, RollupTable, Table, replace_table
+from cohortflow.sources.versions import VersionedFolder
 from tests.compare import rows, sorted_rows
 
 
@@ -29,7 +32,7 @@ def test_replace_and_append(spark, tmp_path, pairs):
     table.append(pairs((2, 2)))
     assert sorted_rows(Table(spark.newSession(), str(tmp_path)).read()) == [(1, 2), (2, 2)]
     assert rows(earlier) == [(1, 1)]
-    assert [version.number for version in table.versions.superseded()] == [1]
+    assert [Path(path).name[:13] for path in table.versions.superseded()] == ["00000001-full"]
 
 
 def test_a_missing_table_is_an_error_unless_its_schema_is_declared(spark, tmp_path):
@@ -104,7 +107,7 @@ def test_upserts_and_deletes(spark, tmp_path, pairs, monkeypatch, compact_after,
 @pytest.mark.parametrize("compact_after", [1, 50])
 def test_rollups_merge_each_label_once(spark, tmp_path, pairs, monkeypatch, compact_after):
     monkeypatch.setattr(tables, "COMPACT_AFTER", compact_after)
-    table = RollupTable(spark, str(tmp_path), ["k"], {"v": F.sum})
+    table = RollupTable(spark, str(tmp_path), ["k"], {"v": "sum"})
     for label in ("a", "b", "b", "c"):
         table.upsert(pairs((1, 1), (ord(label), 5)), label)
     assert sorted_rows(table.read()) == [(1, 3), (97, 5), (98, 5), (99, 5)]
@@ -113,17 +116,61 @@ def test_rollups_merge_each_label_once(spark, tmp_path, pairs, monkeypatch, comp
 def test_days_are_replaced_added_and_emptied_without_touching_others(spark, tmp_path):
     schema = "v int, event_date date"
     days = [date(2024, 1, n) for n in (1, 2, 3, 4)]
-    table = DailyTable(spark, str(tmp_path), schema)
+    table = DailyTable(spark, str(tmp_path), schema, F.col("event_date"))
     table.replace(small_frame(spark, [(0, days[0]), (1, days[1]), (2, days[2])], schema))
     update = small_frame(spark, [(9, days[0]), (9, days[1]), (9, days[3])], schema)
     table.replace_days(update, days[1:])
 
-    reopened = DailyTable(spark, str(tmp_path), schema)
+    reopened = DailyTable(spark, str(tmp_path), schema, F.col("event_date"))
     assert sorted_rows(reopened.read()) == [(0, days[0]), (9, days[1]), (9, days[3])]
     assert rows(reopened.read(days[1:3])) == [(9, days[1])]
     assert len(list(Path(tmp_path).rglob("event_date=2024-01-01"))) == 1
 
 
+def test_many_additions_leave_few_folders_to_read_and_old_rows_alone(
+    spark, tmp_path, pairs, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 20)
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs((0, 0)))
+    base = table.versions.current()[0]
+    for k in range(1, 201):
+        if len(table.versions.current()) > 20:
+            table.append(pairs((k, k)), f"batch-{k}")
+        else:
+            # Most additions are written without Spark, to save time.
+            row = pa.table({"k": [k], "v": [k]})
+            table.versions.commit(lambda path: pq.write_to_dataset(row, path), full=False)
+
+    reopened = Table(spark, str(tmp_path))
+    assert sorted_rows(reopened.read()) == [(k, k) for k in range(201)]
+    assert len(reopened.read().inputFiles()) <= 21 and reopened.versions.current()[0] == base
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.json")) < 4000
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written < 5 * 201
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    with pytest.raises(RuntimeError, match="another writer"):
+        first.commit(lambda _: second.commit(lambda _: None, full=True), full=True)
+    assert first.current() == second.current()
+
+
+def test_a_name_follows_every_write_in_every_session(spark, tmp_path, pairs):
+    path, other_session = str(tmp_path / "it's here"), spark.newSession()
+    replace_table(pairs((1, 1)), "followed", path)
+    assert rows(replace_table(pairs((2, 2), (3, 3)), "followed", path).orderBy("k"))[0] == (2, 2)
+    KeyedTable(spark, path, ["k"]).upsert(pairs((2, 20), (3, -1)), delete_when=F.col("v") < 0)
+    assert rows(other_session.sql("SELECT * FROM followed")) == [(2, 20)]
+    Table(other_session, path).replace(other_session.range(1))
+    assert rows(spark.table("followed")) == [(0,)]
+
+    replace_table(pairs((7, 7)), "followed", str(tmp_path / "successor"))
+    Table(spark, path).replace(pairs((8, 8)))
+    assert rows(spark.table("followed")) == [(7, 7)]
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     folder = scratch.scratch_folder(spark, "test")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", "file:"))
