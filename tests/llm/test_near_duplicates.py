@@ -18,8 +18,10 @@ from cohortflow.llm.minhash import (
     odd_sketches,
 )
 from cohortflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from cohortflow.plans.catalog import sql_definition
 from cohortflow.sources.datasets import small_frame
-from tests.llm.samples import assert_carried, documents, invented_words, table
+from tests.compare import assert_matches_sql
+from tests.llm.samples import assert_carried, documents, invented_words
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -102,10 +104,9 @@ def test_no_link_is_lost_in_crowded_buckets_cut_into_small_tiles(spark):
     assert sorted(found.collect()) == grouped_by_hand(dict(enumerate(texts)), 4)
 
 
-def test_query_on_realistic_documents(spark, medium_data):
-    texts = {row["doc_id"]: row["text"] for row in table(medium_data, "documents")}
-    found = queries.near_duplicate_groups(spark, medium_data).collect()
-    assert sorted(found) == grouped_by_hand(texts, 4)
+def test_query_matches_its_sql(spark, medium_data):
+    query = queries.near_duplicate_groups
+    assert_matches_sql(query(spark, medium_data), sql_definition(query), medium_data)
 
 
 def test_odd_rows(odd_docs):

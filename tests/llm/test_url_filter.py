@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.llm.bloom_cascade import BloomCascade, cascade_bytes
-from cohortflow.llm.queries import URL_RULES
+from cohortflow.llm.queries import URL_RULES, url_verdicts
 from cohortflow.llm.url_filter import MAX_CASCADE_BYTES, judge_urls, rule_table
+from cohortflow.plans.catalog import sql_definition
 from cohortflow.sources.datasets import small_frame
+from tests.compare import assert_matches_sql
 from tests.llm.samples import assert_carried, with_clashing_columns
 
 RULES = "verdict string, host string, path string"
@@ -60,6 +62,10 @@ def test_many_rules_match_a_search_by_hand(spark, max_bytes):
     assert all((row.rule, row.verdict) == judged_by_hand(row.url, rules) for row in rows)
 
 
+def test_query_matches_its_sql(spark, medium_data):
+    assert_matches_sql(url_verdicts(spark, medium_data), sql_definition(url_verdicts), medium_data)
+
+
 def test_odd_urls(spark):
     expected = {
         "https://WWW.Example.ORG/es/1#top": ("www.example.org", "/es/1", "example.org/es/", "block"),
