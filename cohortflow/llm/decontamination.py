@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.cgk import MIN_KEY_WORDS, CgkIndex
 from cohortflow.llm.rows import TEXT_TABLE, pack, unpack
-from cohortflow.llm.tokens import map_texts, split_alphanumeric
+from cohortflow.llm.tokens import map_texts, split_alphanumeric, valid_text
 from cohortflow.sources.scratch import spool
 
 # About how much benchmark text is indexed at once. Each further block takes a further pass.
@@ -79,7 +79,7 @@ def _with_leaks(
 
 def _blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The distinct items, measured first and then fetched a block at a time, in a fixed order."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
+    items = benchmark.select("item_id", valid_text(F.col("text")).alias("text")).distinct()
     n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()

@@ -66,8 +66,8 @@ SEED_LEXICON = tuple(Term(word, _SEED_WEIGHT, _SEED_WEIGHT * _TYPO_DISCOUNT) for
 def lexicon_hits(text: Column, lexicon: Sequence[Term]) -> Column:
     """The words of ``text`` that match a term, in order.
 
-    A hit has the ``term``, the lower-cased ``word``, the ``edits`` between them, its ``weight``, and
-    the ``CONTEXT_WORDS`` words ``before`` and ``after`` it. The closest term wins, then the first.
+    A hit has the ``term``, the lower-cased ``word``, the ``edits`` between them, its ``weight``,
+    and ``CONTEXT_WORDS`` words ``before`` and ``after`` it. The closest term wins, then the first.
     """
     automaton = LexiconAutomaton([(t.text.translate(_LOOKALIKES), t.max_edits) for t in lexicon])
 

@@ -27,6 +27,7 @@ from cohortflow.llm.tokens import (
     owners,
     ranges,
     split_with_punctuation,
+    valid_text,
 )
 from cohortflow.sources.scratch import spool
 
@@ -80,7 +81,7 @@ def cross_entropy_difference(
     roles = {"in_target": target, "in_background": True if background is None else background}
     encoded = docs.select(
         "doc_id",
-        F.col("text").cast("string"),
+        valid_text(F.col("text")).alias("text"),
         *(F.coalesce(F.lit(role), F.lit(False)).alias(name) for name, role in roles.items()),
     ).mapInArrow(lambda rows: _encode(rows, block_tokens), f"doc_id array<{id_type}>, {_BLOCKS}")
     blocks = spool(
@@ -118,7 +119,7 @@ def cross_entropy_difference(
 class _Block:
     """A stored block's n-grams.
 
-    ``keys`` are the distinct ones of all orders, ascending. ``grams[n][t]`` is the place in ``keys``
+    ``keys`` are the distinct ones of all orders, ascending. ``grams[n][t]`` is the place there
     of the n + 1 words that end at token t, and counts only if ``whole[n][t]``: inside one document.
     """
 

@@ -36,7 +36,7 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 class Words:
     """The words of several texts. Word i is ``data[starts[i]:ends[i]]``, in UTF-8.
 
-    Text t begins at ``text_starts[t]``. Its words are those from ``bounds[t]`` up to the next bound.
+    Text t begins at ``text_starts[t]``. Its words go from ``bounds[t]`` up to the next bound.
     """
 
     data: bytes
@@ -118,7 +118,12 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
-    return by_chunk(text.cast("string"))
+    return by_chunk(valid_text(text))
+
+
+def valid_text(text: Column) -> Column:
+    """Spark lets broken UTF-8 through, which Arrow refuses. It becomes replacement characters."""
+    return F.make_valid_utf8(text.cast("string"))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

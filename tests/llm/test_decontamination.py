@@ -120,6 +120,13 @@ def test_query_finds_every_copied_item_in_realistic_documents(spark, medium_data
         assert all(fewest_edits(items[i], words) <= len(items[i]) // 5 for i in found)
 
 
+def test_broken_utf8_is_read_around(spark):
+    # The text is corrupted on purpose.
+    text = F.lit(b"one two \xff three four \xc3 five").cast("string").alias("text")
+    rows = spark.range(1).select(F.col("id").alias("item_id"), text)
+    assert find_contamination(rows, rows).select("leaks").first()[0] == [(0, 0, 0, 5)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     texts = {doc_id: text for doc_id, text, _ in odd_rows()}
     items = [(1, texts[8][-200:]), (1, texts[8][-200:]), (None, "again " * 12)]

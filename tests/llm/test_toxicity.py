@@ -1,4 +1,4 @@
-"""Misspelt terms, their context, and learning from labels. All insults are made up for the tests."""
+"""Misspelt terms, their context, and learning from labels. All abuse is made up for the tests."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from tests.llm.test_decontamination import fewest_edits
 
 LABELS = "doc_id bigint, toxic int"
 TERMS = st.tuples(st.from_regex(r"[abc]{1,6}\*?", fullmatch=True), st.integers(0, 2))
+LEXICONS = st.lists(TERMS, max_size=6, unique_by=lambda term: term[0])
 
 
 def scores(spark, texts, model=ToxicityModel()) -> list[float]:
@@ -24,7 +25,7 @@ def scores(spark, texts, model=ToxicityModel()) -> list[float]:
     return [row.score for row in scored.collect()]
 
 
-@given(st.lists(TERMS, max_size=6, unique_by=lambda term: term[0]), st.lists(st.text("abcd", max_size=8)))
+@given(LEXICONS, st.lists(st.text("abcd", max_size=8)))
 @settings(deadline=None, max_examples=300)
 def test_automaton_matches_edit_distances_by_hand(terms, words):
     automaton = LexiconAutomaton(terms)
@@ -64,6 +65,12 @@ def test_hits_carry_their_spelling_and_a_context_inside_their_document(spark):
     assert (hit.before, hit.after, hit.context) == ("", ", été!", 1.0)
 
 
+def test_broken_utf8_is_read_around(spark):
+    # The text is corrupted on purpose.
+    docs = spark.range(1).select(F.lit(b"\xff idiot \xc3").cast("string").alias("text"))
+    assert score_toxicity(docs).select("hits.term").first()[0] == ["idiot"]
+
+
 def test_labels_teach_new_terms_and_innocent_lookalikes(spark):
     rng = random.Random(1)
     copied = f"{prose(rng, 40)} bystander grobnik grobnik"
@@ -86,10 +93,10 @@ def test_held_out_accuracy(spark, large_data):
 
 
 def test_held_out_labels_teach_nothing(spark, small_data, tmp_path):
-    labels = queries.read_table(spark, small_data, "labels")
+    docs, labels = (queries.read_table(spark, small_data, name) for name in ("documents", "labels"))
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, small_data, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, small_data)
 
 
