@@ -17,7 +17,8 @@ from cohortflow.llm.tokens import Words, chunks, split_alphanumeric, split_on_wh
 from cohortflow.sources.datasets import small_frame
 from tests.llm.samples import alphanumeric
 
-TEXTS = st.lists(st.none() | st.text("aAbé€😀É“1 \t\n\x00\xa0.", max_size=40), min_size=1, max_size=6)
+CHARACTERS = "aAbé€😀É“1 \t\n\x00\xa0."
+TEXTS = st.lists(st.none() | st.text(CHARACTERS, max_size=40), min_size=1, max_size=6)
 
 
 def per_text(words: Words) -> list[list[str]]:

@@ -48,7 +48,8 @@ def test_a_line_exactly_at_the_ratio_stays(spark, configure):
     configure("spark.cohortflow.maxBroadcastBytes", 0)
     pages = [(i, "http://a/", "at\n" * (i < 3) + "above\n" * (i < 4) + str(i)) for i in range(10)]
     cleaned = remove_site_boilerplate(small_frame(spark, pages, PAGES), max_ratio=0.3)
-    assert [row.text for row in cleaned.orderBy("page_id").take(4)] == ["at\n0", "at\n1", "at\n2", "3"]
+    first_four = [row.text for row in cleaned.orderBy("page_id").take(4)]
+    assert first_four == ["at\n0", "at\n1", "at\n2", "3"]
 
 
 def test_visible_text(spark):
@@ -80,7 +81,7 @@ def test_odd_rows(spark):
     rows = with_clashing_columns(small_frame(spark, pages, PAGES), ["host", "boilerplate"])
     cleaned = remove_site_boilerplate(rows)
     assert_carried(cleaned)
-    assert Counter(map(tuple, cleaned.select("text", "host", "n_lines", "n_dropped").collect())) == {
+    assert Counter(cleaned.select("text", "host", "n_lines", "n_dropped").collect()) == {
         ("", "a", 30_000, 30_000): 3,
         (None, "a", 0, 0): 1,
         ("", "a", 0, 0): 1,

@@ -48,7 +48,7 @@ def grouped_by_hand(texts: dict[int, str], width: int) -> list[tuple]:
     holders, links = defaultdict(list), []
     for a, own in sets.items():
         shared = Counter(b for shingle in own for b in holders[shingle])
-        links += [(a, b) for b, n in shared.items() if 100 * n >= 80 * (len(own) + len(sets[b]) - n)]
+        links += [(a, b) for b, n in shared.items() if 5 * n >= 4 * (len(own) + len(sets[b]) - n)]
         for shingle in own:
             holders[shingle].append(a)
     component = smallest_reachable(sets, links)

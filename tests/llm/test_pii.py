@@ -46,8 +46,8 @@ def masked(spark, texts) -> dict[str, str]:
 
 def test_core_spans_match_the_plain_patterns(spark):
     rng = random.Random(1)
-    pieces = [*"@@..-- _+(a😀\n", "0", "25", "256", "a@b.c", "1.2.3", "+1 (555) 010-0199", " test "]
-    pieces += ["4111111111111111", "4111 1111 1111 1111", "0" * 20]
+    pieces = [*"@@..-- _+(a😀\n", "0", "25", "256", "a@b.c", "1.2.3", "+1 (555) 010-0199"]
+    pieces += ["4111111111111111", "4111 1111 1111 1111", "0" * 20, " test "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3000)]
     rows = find_personal_data(documents(spark, texts), CORE_RECOGNIZERS).collect()
     assert all([span[:3] for span in row.spans] == spans_by_hand(row.text) for row in rows)

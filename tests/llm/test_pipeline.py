@@ -13,9 +13,9 @@ from tests.llm.samples import prose
 from tests.llm.test_sharding import assert_even_and_gapless
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "row": pa.int8()},
-    "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
-    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "documents": {"doc_id": "int64", "text": "string", "source": "string", "row": "int8"},
+    "labels": {"doc_id": "int64", "toxic": "int32"},
+    "benchmark": {"item_id": "int64", "text": "string"},
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.bloom_cascade import BloomCascade, cascade_bytes
 from cohortflow.llm.queries import URL_RULES, url_verdicts
-from cohortflow.llm.url_filter import MAX_CASCADE_BYTES, judge_urls, rule_table
+from cohortflow.llm.url_filter import MAX_CASCADE_BYTES, VERDICTS, judge_urls, rule_table
 from cohortflow.plans.catalog import sql_definition
 from cohortflow.sources.datasets import small_frame
 from tests.compare import assert_matches_sql
@@ -52,7 +52,7 @@ def test_many_rules_match_a_search_by_hand(spark, max_bytes):
         return ("/" + "".join(rng.choices("xyé/", k=length)))[:length]
 
     rules = [
-        (rng.choice(["allow", "block"]), host(rng.choice([2, 3, 3])), path(rng.choice([0, 3, 4, 4])))
+        (rng.choice(VERDICTS), host(rng.choice([2, 3, 3])), path(rng.choice([0, 3, 4, 4])))
         for _ in range(1000)
     ]
     urls = [f"http://{host(rng.randrange(1, 6))}{path(rng.randrange(8))}?q" for _ in range(3000)]
@@ -68,7 +68,7 @@ def test_query_matches_its_sql(spark, medium_data):
 
 def test_odd_urls(spark):
     expected = {
-        "https://WWW.Example.ORG/es/1#top": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "http://WWW.Example.ORG/es/1#top": ("www.example.org", "/es/1", "example.org/es/", "block"),
         "https://example.org/en/21": ("example.org", "/en/21", "org/", "allow"),
         "https://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "https://example.org?/es/": ("example.org", "", None, "allow"),
