@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.events import (
     first_event,
-    first_time,
     has_event,
     is_event,
     platform,
@@ -22,7 +21,7 @@ from cohortflow.functions.numbers import percent, quotient, wilson_interval
 from cohortflow.functions.rows import as_rows, record
 from cohortflow.functions.times import DAY, HOUR, MONTHLY, micros_between
 from cohortflow.lifecycle import CONVERSION_DAYS, PLATFORM_OF_DEVICE, SUBSCRIPTION_FUNNEL, Funnel
-from cohortflow.operators.dimensions import attach_segment, user_facts
+from cohortflow.operators.dimensions import attach_segment, dim_users_unique, user_facts
 from cohortflow.operators.funnel import step_users
 from cohortflow.operators.quantiles import exact_quantiles
 from cohortflow.sources.scratch import checkpoint
@@ -96,15 +95,11 @@ def funnel_cube(events: DataFrame) -> DataFrame:
     """
     funnel = SUBSCRIPTION_FUNNEL
     attributes = ["country", "device_type", "first_month"]
-    first_month = F.substring(F.col("first.event_ts_utc").cast("date").cast("string"), 1, 7)
+    first_month = F.substring(F.col("first_seen_at").cast("date").cast("string"), 1, 7)
     # The cube repeats its input eight times, so it gets the finest groups rather than the users.
     finest = (
-        events.groupBy("user_id")
-        .agg(
-            first_event("country", "device_type").alias("first"),
-            *(first_time(step.event).alias(step.time) for step in funnel.steps),
-        )
-        .groupBy("first.country", "first.device_type", first_month.alias("first_month"))
+        dim_users_unique(events, funnel.steps)
+        .groupBy("country", "device_type", first_month.alias("first_month"))
         .agg(*step_users(funnel))
     )
     counts = finest.columns[len(attributes) :]

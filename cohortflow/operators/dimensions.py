@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.events import first_event, first_time, last_time
-from cohortflow.lifecycle import ACTIVITY_EVENTS, SUBSCRIPTION_FUNNEL
+from cohortflow.functions.events import event_place, first_time, last_time
+from cohortflow.lifecycle import ACTIVITY_EVENTS, SUBSCRIPTION_FUNNEL, Step
 from cohortflow.operators.skew import salted_join
 from cohortflow.sources.scratch import checkpoint
 
@@ -38,12 +38,26 @@ def dim_users(events: DataFrame) -> DataFrame:
     return events.groupBy(*DIM_USERS_KEY).agg(*seen_range())
 
 
-def dim_users_unique(events: DataFrame) -> DataFrame:
-    """One row per user, with the country and device of their first event."""
+def dim_users_unique(events: DataFrame, steps: Sequence[Step] = ()) -> DataFrame:
+    """One row per user, with the country and device of their first event.
+
+    The first time of each of ``steps`` is added. Choosing text by order takes a sort, so events are
+    first reduced by hashing to one row per user, country and device.
+    """
     return (
-        events.groupBy("user_id")
-        .agg(first_event("country", "device_type").alias("first"), *seen_range())
-        .select("user_id", "first.country", "first.device_type", "first_seen_at", "last_seen_at")
+        events.groupBy(*DIM_USERS_KEY)
+        .agg(
+            F.min(event_place()).alias("place"),
+            *seen_range(),
+            *(first_time(step.event).alias(step.time) for step in steps),
+        )
+        .groupBy("user_id")
+        .agg(
+            *(F.min_by(name, "place").alias(name) for name in ("country", "device_type")),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            *(F.min(step.time).alias(step.time) for step in steps),
+        )
     )
 
 
@@ -73,7 +87,7 @@ def attach_segment(
 
     A row is repeated for each of the user's dimension rows, or with ``distinct`` for each of the
     user's values of ``by``. A user with very many of them is spread over tasks. Without ``dim``,
-    the rows are taken to be repeated for each dimension row already, as those of ``user_facts`` are.
+    the rows must be repeated for each dimension row already, as those of ``user_facts`` are.
     """
     if dim is None:
         return per_user.dropDuplicates(["user_id", by]) if distinct else per_user
