@@ -23,7 +23,7 @@ _ID_RANGES = 32
 
 @dataclass(frozen=True)
 class EventChanges:
-    """Computed sets of cleaned events: the stored ones that are ``removed``, and those ``added``."""
+    """Computed sets of cleaned events: stored ones that are ``removed``, and those ``added``."""
 
     removed: DataFrame
     added: DataFrame

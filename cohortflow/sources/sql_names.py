@@ -45,8 +45,8 @@ class SqlNames:
         return f"stored at {self._versions.path}"
 
     def _point(self, name: str) -> None:
-        comment = self._owner.replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS {self._definition()}")
+        owner = self._owner.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{owner}' AS {self._definition()}")
 
 
 def quoted(identifier: str) -> str:

@@ -281,7 +281,8 @@ def test_effects_adjust_for_every_country(spark):
     for user in range(12_000):
         country, start = rng.randrange(60), at(days=rng.randrange(200))
         keen = 0.2 + 0.5 * (country % 2)
-        for name, chance, hours in [("signup", 1, 0), ("verify_email", keen, 1), ("subscribe", keen, 99)]:
+        journey = [("signup", 1, 0), ("verify_email", keen, 1), ("subscribe", keen, 99)]
+        for name, chance, hours in journey:
             if rng.random() < chance:
                 actions.append((user, name, start + timedelta(hours=hours), "web", f"C{country}"))
 

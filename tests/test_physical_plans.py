@@ -28,6 +28,7 @@ ONE_PASS = (
     "user_sessions",
     "staging_checks",
 )
+BY_SEGMENT = ("conversion_by_country", "retention_by_device", "churn_by_device")
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def test_the_log_is_scanned_once(spark, small_data, plan, name):
     assert plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["conversion_by_country", "retention_by_device", "churn_by_device"])
+@pytest.mark.parametrize("name", BY_SEGMENT)
 def test_segment_reports_scan_the_log_once_into_a_summary(
     spark, small_data, plan, name, monkeypatch
 ):
