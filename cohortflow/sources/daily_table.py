@@ -68,6 +68,11 @@ class DailyTable:
         """Give the table a name in the catalog, which from now on follows every write."""
         return self._names.add(name)
 
+    def superseded(self) -> list[str]:
+        """The folders that hold no current day, which a retention policy may remove."""
+        needed = {f"{self._writes.path}/{version}" for version in self._days_by_version()}
+        return sorted({*self._writes.superseded(), *self._index.superseded()} - needed)
+
     def _days_by_version(self, days: Collection[date] | None = None) -> dict[str, list[date]]:
         grouped = defaultdict(list)
         for entry in self._index.read().collect():

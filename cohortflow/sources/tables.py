@@ -76,6 +76,10 @@ class Table:
         """Give the table a name in the catalog, which from now on follows every write."""
         return self._names.add(name)
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the table, which a retention policy may remove."""
+        return self.versions.superseded()
+
     def _existing_versions(self) -> list[Version]:
         if versions := self.versions.current():
             return versions

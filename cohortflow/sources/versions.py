@@ -109,7 +109,7 @@ class VersionedFolder:
         return list(self.manifest().current)
 
     def superseded(self) -> list[str]:
-        """The paths of replaced and half-written versions, which a retention policy may remove."""
+        """The paths of replaced and half-written versions. Only this lists the folder."""
         manifest = self.manifest()
         needed = {version.folder for version in (*manifest.current, *manifest.labelled[-1:])}
         entries = self._files.listStatus(self._hadoop_path(self.path)) if manifest.number else []

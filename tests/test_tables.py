@@ -32,7 +32,7 @@ def test_replace_and_append(spark, tmp_path, pairs):
     table.append(pairs((2, 2)))
     assert sorted_rows(Table(spark.newSession(), str(tmp_path)).read()) == [(1, 2), (2, 2)]
     assert rows(earlier) == [(1, 1)]
-    assert [Path(path).name[:13] for path in table.versions.superseded()] == ["00000001-full"]
+    assert [Path(path).name[:13] for path in table.superseded()] == ["00000001-full"]
 
 
 def test_a_missing_table_is_an_error_unless_its_schema_is_declared(spark, tmp_path):
@@ -125,6 +125,7 @@ def test_days_are_replaced_added_and_emptied_without_touching_others(spark, tmp_
     assert sorted_rows(reopened.read()) == [(0, days[0]), (9, days[1]), (9, days[3])]
     assert rows(reopened.read(days[1:3])) == [(9, days[1])]
     assert len(list(Path(tmp_path).rglob("event_date=2024-01-01"))) == 1
+    assert [Path(path).parent.name for path in reopened.superseded()] == ["index"]
 
 
 def test_many_additions_leave_few_folders_to_read_and_old_rows_alone(
