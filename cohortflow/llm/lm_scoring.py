@@ -4,9 +4,8 @@ One n-gram model learns the target documents and another the background. A docum
 predicts better than the second is more like the target than the corpus is.
 
 The models count every n-gram of every document, so they are as large as the corpus and are never
-gathered in one place. Blocks of documents send their distinct n-grams, already counted, to buckets
-that each own a range of hashes; the buckets add up and answer each block with the totals. However
-frequent an n-gram is, it costs its bucket one entry per block.
+gathered in one place. The corpus is cut into blocks of documents, and each learns the totals of its
+own n-grams through a ``CountExchange``.
 """
 
 from __future__ import annotations
@@ -19,11 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.count_exchange import (
+    COUNTS,
+    KEY_BITS,
+    MAX_FAN_OUT,
+    QUESTIONS,
+    CountExchange,
+    compress,
+    counts_elsewhere,
+    expand,
+)
 from cohortflow.llm.tokens import (
     GOLDEN,
     chunks,
     mix,
-    offsets,
     owners,
     ranges,
     split_with_punctuation,
@@ -31,16 +39,13 @@ from cohortflow.llm.tokens import (
 )
 from cohortflow.sources.scratch import spool
 
-# About how many tokens a block holds, and n-grams a bucket. It bounds a task's memory.
+# About how many tokens a block holds, and n-grams a node adds up. It bounds a task's memory.
 BLOCK_TOKENS = 2**20
 
-_KEY_BITS = 56
 _BLOCKS = (
     "lengths array<bigint>, in_target array<boolean>, in_background array<boolean>, "
     "words array<bigint>, tokens binary"
 )
-_COUNTS = "bucket bigint, block bigint, keys binary, target binary, background binary"
-_TOTALS = "bucket bigint, block bigint, target binary, background binary"
 _LOSSES = "n_tokens bigint, target_loss double, background_loss double"
 
 # A block is a row of megabytes, so the writer must look at its row group's size after every row.
@@ -59,6 +64,7 @@ def cross_entropy_difference(
     word_prior: float = 0.5,
     context_prior: float = 200.0,
     block_tokens: int = BLOCK_TOKENS,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -98,19 +104,14 @@ def cross_entropy_difference(
         context_prior=context_prior,
         n_words=blocks.select(F.explode("words")).distinct().count(),
         sizes=tuple(sizes),
-        n_buckets=n_tokens * order // block_tokens + 1,
-    )
-    totals = (
-        blocks.mapInArrow(models.count_blocks, _COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(_add_up_bucket, _TOTALS)
+        exchange=CountExchange.with_nodes(n_tokens * order // block_tokens + 1, max_fan_out),
     )
+    answers = models.exchange.answer(blocks.mapInArrow(models.count_blocks, QUESTIONS))
     return (
         blocks.groupBy("block")
-        .cogroup(totals.groupBy("block"))
+        .cogroup(answers.groupBy("sender"))
         .applyInArrow(
-            lambda block, answers: models.score_block(block, answers),
-            f"doc_id {id_type}, {_LOSSES}",
+            lambda block, heard: models.score_block(block, heard), f"doc_id {id_type}, {_LOSSES}"
         )
         .withColumn("score", F.col("target_loss") - F.col("background_loss"))
     )
@@ -133,11 +134,11 @@ class _Block:
         place = ranges(np.zeros_like(self.lengths), self.lengths)
         self.whole = [place >= n for n in range(order)]
 
-        words = values("words").view(np.uint64)[_expand(row["tokens"][0])]
+        words = values("words").view(np.uint64)[expand(row["tokens"][0])]
         hashes = [words]
         for whole in self.whole[1:]:
             hashes.append(np.where(whole, mix(np.roll(hashes[-1], 1) * GOLDEN + words), words))
-        keys = (np.concatenate(hashes) >> np.uint64(64 - _KEY_BITS)).view(np.int64)
+        keys = (np.concatenate(hashes) >> np.uint64(64 - KEY_BITS)).view(np.int64)
         self.keys, places = np.unique(keys, return_inverse=True)
         self.grams = places.reshape(order, len(words))
 
@@ -162,38 +163,22 @@ class _Models:
     context_prior: float
     n_words: int
     sizes: tuple[int, ...]
-    n_buckets: int
+    exchange: CountExchange
 
     def count_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each block and bucket, with that range of the block's keys and their counts."""
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
             block = _Block(row, self.order)
-            width = 2**_KEY_BITS // self.n_buckets + 1
-            buckets, firsts = np.unique(block.keys // width, return_index=True)
-            parts = list(map(slice, firsts, [*firsts[1:], None]))
-            keys = [_compress(np.diff(block.keys[part], prepend=0)) for part in parts]
-            target, background = (
-                pa.array([_compress(counts[part]) for part in parts], pa.binary())
-                for counts in map(block.counts, block.roles)
-            )
-            yield pa.record_batch(
-                {
-                    "bucket": buckets,
-                    "block": pa.repeat(row["block"][0], len(buckets)),
-                    "keys": pa.array(keys, pa.binary()),
-                    "target": target,
-                    "background": background,
-                }
-            )
+            counts = [block.counts(role) for role in block.roles]
+            yield self.exchange.ask(row["block"][0].as_py(), block.keys, counts)
 
     def score_block(self, row: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = _Block(row, self.order), answers.sort_by("bucket")
+        block = _Block(row, self.order)
         own = [block.own_counts(n) for n in range(self.order)]
         others = [size - block.lengths * role for size, role in zip(self.sizes, block.roles)]
         matched = np.minimum(*others)
         result = {"doc_id": row["doc_id"][0].values, "n_tokens": block.lengths}
-        for name, role, size in zip(("target", "background"), block.roles, others):
-            totals = _expand_all(answers[name]) + block.counts(role)
+        for name, role, size, heard in zip(COUNTS, block.roles, others, counts_elsewhere(answers)):
+            totals = heard + block.counts(role)
             scale, learnt = (matched / np.maximum(size, 1))[block.doc], role[block.doc]
             counts = [(totals[gram] - n * learnt) * scale for gram, n in zip(block.grams, own)]
             bits = -np.log2(self._probabilities(counts, matched[block.doc], block.whole))
@@ -238,37 +223,4 @@ def _block_row(docs: list[pa.RecordBatch], hashes: list[np.ndarray]) -> pa.Recor
         name: pa.ListArray.from_arrays([0, len(values)], values)
         for name, values in {**columns, "words": encoded.dictionary}.items()
     }
-    return pa.record_batch({**lists, "tokens": [_compress(encoded.indices.to_numpy())]})
-
-
-def _add_up_bucket(rows: pa.Table) -> pa.Table:
-    """Answer each block with how often its keys occur in all other blocks."""
-    keys = [np.cumsum(_expand(part)) for part in rows["keys"]]
-    cuts = offsets([len(part) for part in keys])[1:-1]
-    _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    answers = rows.select(["bucket", "block"])
-    for name in ("target", "background"):
-        counts = _expand_all(rows[name])
-        elsewhere = np.bincount(which, counts).astype(np.int64)[which] - counts
-        answers = answers.append_column(name, pa.array(map(_compress, np.split(elsewhere, cuts))))
-    return answers
-
-
-def _compress(numbers: np.ndarray) -> bytes:
-    """Natural numbers, with their bytes of equal rank side by side, where they compress well."""
-    width = int(numbers.max(initial=0)).bit_length() // 8 + 1
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return np.array([len(numbers), width], "<i4").tobytes() + pa.compress(planes, "zstd", True)
-
-
-def _expand(compressed: pa.Scalar) -> np.ndarray:
-    data = compressed.as_buffer()
-    count, width = np.frombuffer(data, "<i4", 2).tolist()
-    planes = np.frombuffer(pa.decompress(data[8:], count * width, "zstd"), np.uint8)
-    numbers = np.zeros((count, 8), np.uint8)
-    numbers[:, :width] = planes.reshape(width, count).T
-    return numbers.view("<i8").ravel()
-
-
-def _expand_all(parts: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *map(_expand, parts)])
+    return pa.record_batch({**lists, "tokens": [compress(encoded.indices.to_numpy())]})

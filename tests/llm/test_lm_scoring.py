@@ -41,8 +41,8 @@ def losses_by_hand(texts, scored: int, roles, order: int) -> list[float]:
     return losses
 
 
-@pytest.mark.parametrize("order, block_tokens", [(1, 10_000), (2, 100), (3, 300)])
-def test_losses_match_models_counted_by_hand(spark, order, block_tokens):
+@pytest.mark.parametrize("order, block_tokens, fan_out", [(1, 9999, 9), (2, 100, 4), (3, 300, 99)])
+def test_losses_match_models_counted_by_hand(spark, order, block_tokens, fan_out):
     rng = random.Random(order)
     words = ["the", "The", "of", "été,", "a", "b", "c", "d.", *(f"w{i}" for i in range(30))]
     texts = [" ".join(rng.choices(words[:n], k=rng.randrange(1, 60))) for n in [5, 38] * 20]
@@ -53,6 +53,7 @@ def test_losses_match_models_counted_by_hand(spark, order, block_tokens):
         order=order,
         context_prior=3.0,
         block_tokens=block_tokens,
+        max_fan_out=fan_out,
     ).collect()
     assert sorted(row.doc_id for row in scores) == list(range(40))
     for row in scores:
