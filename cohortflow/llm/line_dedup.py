@@ -14,12 +14,12 @@ from cohortflow.llm.rows import pack, pin_rows, unpack
 from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.scratch import spool
 
-# The HTML elements that start a new line, and the character references that are decoded.
+# The HTML elements that start a new line, and the entities that are decoded.
 _BLOCK_ELEMENTS = """
     address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 h4
     h5 h6 head header hr li main nav ol option p pre section table td th title tr ul
 """.split()
-_REFERENCES = {
+_ENTITIES = {
     "&nbsp;": " ",
     "&lt;": "<",
     "&gt;": ">",
@@ -122,6 +122,6 @@ def _trimmed(line: Column) -> Column:
 def _decoded(line: Column) -> Column:
     """``&amp;`` comes last, so that what it uncovers is not decoded again."""
     decoded = line
-    for reference, character in _REFERENCES.items():
-        decoded = F.replace(decoded, F.lit(reference), F.lit(character))
+    for entity, character in _ENTITIES.items():
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
     return F.when(line.contains("&"), decoded).otherwise(line)
