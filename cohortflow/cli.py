@@ -11,18 +11,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.jobs import reports
-from cohortflow.jobs.loading import ingest_exports
+from cohortflow.jobs import loading, reports
 from cohortflow.jobs.warehouse import Warehouse
 from cohortflow.lifecycle import CHURN_AS_OF
 from cohortflow.plans.catalog import TOPICS, all_queries, topic_queries
 from cohortflow.session import build_session
-from cohortflow.sources.csv_files import FILES_PER_BATCH, CsvInbox, read_events_csv
-from cohortflow.sources.database import write_events_jdbc
+from cohortflow.sources.csv_files import FILES_PER_BATCH, CsvInbox
+from cohortflow.sources.database import DatabaseTable
 from cohortflow.sources.datasets import read_event_feed, read_raw_events
 from cohortflow.sources.feed import stream_deliveries
-from cohortflow.sources.scratch import scratch_folder, spool
-from cohortflow.sources.tables import Table
 from cohortflow.streaming.alerts import ChurnAlerts, UnverifiedSignups
 from cohortflow.streaming.counts import CohortRetention, FunnelCounts, HourlyEvents
 from cohortflow.streaming.ingest import CsvLanding, LiveFacts
@@ -42,7 +39,7 @@ STREAMS = {
     "cohort-retention": CohortRetention,
 }
 
-_MULTI_LINE_HELP = "allow line breaks in quoted fields; any bad record then refuses the whole load"
+_MULTI_LINE_HELP = "allow line breaks in quoted fields; a malformed record then fails the load"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -148,7 +145,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.feed_dir:
             tables = warehouse.merge(read_event_feed(spark, args.feed_dir))
         elif args.csv:
-            tables = warehouse.build(read_events_csv(spark, args.csv))
+            raw, refused = warehouse.table("raw_events"), warehouse.table("refused_records")
+            loading.reload_export(args.csv, raw, refused, args.build_id)
+            tables = warehouse.rebuild()
         else:
             tables = warehouse.build(read_raw_events(spark, args.data_dir))
         published = reports.publish_reports(warehouse, tables, args.as_of)
@@ -159,13 +158,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    if args.multi_line:
-        raw = spool(read_events_csv(spark, args.csv), "exports")
-    else:
-        accepted = Table(spark, scratch_folder(spark, "exports"))
-        ingest_exports(CsvInbox(args.csv), accepted).orderBy("accepted").show(truncate=40)
-        raw = accepted.read()
-    print(f"loaded {write_events_jdbc(raw, args.url, args.table, properties)} rows")
+    table = DatabaseTable(args.url, args.table, properties)
+    loaded, refused = loading.csv_to_database(spark, CsvInbox(args.csv), table, args.multi_line)
+    print(f"loaded {loaded} rows; refused:")
+    refused.show(truncate=40)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

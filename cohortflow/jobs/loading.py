@@ -5,21 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.jobs.parallel import for_each
 from cohortflow.operators.constraints import (
     ConstraintViolation,
+    is_complete,
     refusal_reason,
     require_constraints,
 )
 from cohortflow.operators.csv_records import check_files, mark_records, parse_file_lines
 from cohortflow.operators.skew import lookup_join
 from cohortflow.schemas import RAW_COLUMNS
-from cohortflow.sources.csv_files import CsvInbox
+from cohortflow.sources.csv_files import CsvInbox, read_events_csv
+from cohortflow.sources.database import DatabaseTable
 from cohortflow.sources.datasets import small_frame
-from cohortflow.sources.scratch import checkpoint, spool
+from cohortflow.sources.scratch import checkpoint, scratch_folder, spool
 from cohortflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -71,6 +73,36 @@ def ingest_exports(inbox: CsvInbox, target: Table, label: str | None = None) ->
     return inbox.with_export_names(verdicts)
 
 
+def reload_export(path: str, target: Table, quarantine: Table, label: str | None = None) -> int:
+    """Replace the raw table with the export at ``path``, and return the rows loaded.
+
+    Records may span lines. Those that lack a required value go to ``quarantine``. A repeated key,
+    a record that cannot be parsed, or a missing or unreadable folder raises and changes nothing.
+    """
+    records = spool(read_events_csv(target.spark, path), "export")
+    loaded = load_raw_events(records.where(is_complete()), target, label)
+    quarantine.replace(records.where(~is_complete()))
+    return loaded
+
+
+def csv_to_database(
+    spark: SparkSession, inbox: CsvInbox, table: DatabaseTable, multi_line: bool = False
+) -> tuple[int, DataFrame]:
+    """Refresh a database table from checked exports. Return the rows loaded and what was refused.
+
+    That is files, as in ``ingest_exports``, or with ``multi_line`` records as in ``reload_export``.
+    """
+    accepted, quarantine = (Table(spark, scratch_folder(spark, "records")) for _ in range(2))
+    if multi_line:
+        reload_export(inbox.path, accepted, quarantine)
+        refused = quarantine.read()
+    else:
+        refused = ingest_exports(inbox, accepted).where(~F.col("accepted"))
+    loaded = table.refresh(accepted.read())
+    log.info("loaded %d rows into %s, with %d refusals", loaded, table.name, refused.count())
+    return loaded, refused
+
+
 def quarantine_deliveries(feed: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
     """Split the distinct deliveries between two tables, and return the quarantine with reasons."""
     checked = feed.withColumn("reason", refusal_reason())

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numbers import percent
+from cohortflow.functions.rows import as_rows, record
 from cohortflow.jobs.loading import ingest_exports
 from cohortflow.jobs.parallel import for_each
 from cohortflow.jobs.warehouse import Warehouse
-from cohortflow.lifecycle import CHURN_AS_OF
+from cohortflow.lifecycle import CHURN_AS_OF, CONVERSION_DAYS, RETENTION_DAYS
 from cohortflow.operators import churn, conversion, funnel, retention
 from cohortflow.sources.csv_files import CsvInbox
 from cohortflow.sources.scratch import spool
@@ -56,6 +57,29 @@ class StandardReports:
     def __getitem__(self, name: str) -> DataFrame:
         return REPORTS[name](self)
 
+    def cohort_rates(self) -> DataFrame:
+        """The reports by signup cohort in one shape: a row for each report and cohort."""
+
+        def rate(report: str, cohort: str, base: str, counted: str) -> Column:
+            return record(
+                report=report,
+                cohort_date=F.col(cohort),
+                base_users=F.col(base),
+                counted_users=F.col(counted),
+                rate_pct=percent(counted, base),
+            )
+
+        converted = f"subscribed_within_{CONVERSION_DAYS}d"
+        rates = {
+            "cohort_conversion": [rate("conversion", "signup_month", "signed_users", converted)],
+            "retention_matrix": [
+                rate(f"retention_d{n}", "signup_date", "d0_users", f"d{n}_retained")
+                for n in RETENTION_DAYS
+            ],
+            "churn_by_cohort": [rate("churn", "signup_month", "total_users", "churned_users")],
+        }
+        return reduce(DataFrame.union, (self[name].select(as_rows(rates[name])) for name in rates))
+
 
 REPORTS: Mapping[str, Callable[[StandardReports], DataFrame]] = {
     "funnel_counts": lambda on: funnel.funnel_counts(on.milestones),

@@ -16,6 +16,7 @@ from cohortflow.operators import cleaning, dimensions, profiling
 from cohortflow.operators.changes import EventChanges, changed_rows
 from cohortflow.schemas import RAW_KEY
 from cohortflow.sources.daily_table import DailyTable
+from cohortflow.sources.scratch import spool
 from cohortflow.sources.tables import KeyedTable, Table
 from cohortflow.sources.versions import VersionedFolder
 
@@ -103,18 +104,22 @@ class Warehouse:
         return self.rebuild()
 
     def merge(self, feed: DataFrame) -> dict[str, DataFrame]:
-        """Apply deliveries to all tables, writing only the rows and the days of facts that change.
+        """``apply`` deliveries, and return the seven tables as they then are."""
+        self.apply(feed)
+        return self.read_all()
+
+    def apply(self, feed: DataFrame) -> dict[str, DataFrame]:
+        """Apply deliveries to all tables, and return the ``changed_rows`` of each.
 
-        The result equals a rebuild. If an earlier build or merge was stopped, a rebuild is done.
+        Only those rows, and the days of facts that hold them, are written; the result equals a
+        rebuild. If an earlier build or merge was stopped, the tables are rebuilt first.
         """
-        was_complete = self._is_complete()
-        delivered = incremental.upsert_raw_events(self.table("raw_events"), feed)
-        if not was_complete:
-            return self.rebuild()
         if not self._is_complete():
-            self._update(incremental.event_changes(self.read("fact_events"), delivered))
-            self._mark_complete()
-        return self.read_all()
+            self.rebuild()
+        delivered = incremental.upsert_raw_events(self.table("raw_events"), feed)
+        changed = self._update(incremental.event_changes(self.read("fact_events"), delivered))
+        self._mark_complete()
+        return {"raw_events": delivered, **changed}
 
     def rebuild(self) -> dict[str, DataFrame]:
         """Derive all other tables from the stored raw table, and return the seven by name."""
@@ -151,20 +156,23 @@ class Warehouse:
         for name in TABLES:
             self.table(name).register(prefix + name)
 
-    def _update(self, changes: EventChanges) -> None:
+    def _update(self, changes: EventChanges) -> dict[str, DataFrame]:
         facts, days = self.table("fact_events"), changes.days()
         all_events, events_of_days = facts.read(), facts.read(days)
+        changed_events = spool(changed_rows(changes.removed, changes.added, [RAW_KEY]), "changes")
 
-        def update(name: str) -> None:
-            if name == "stg_events":
-                self.table(name).apply(changed_rows(changes.removed, changes.added, [RAW_KEY]))
-            elif name == "fact_events":
+        def update(name: str) -> DataFrame:
+            table = self.table(name)
+            if name in SUMMARIES:
+                events = events_of_days if name == "daily_activity" else all_events
+                return incremental.update_summary(table, SUMMARIES[name], events, changes)
+            if table is facts:
                 incremental.rewrite_days(facts, changes, days)
             else:
-                events = events_of_days if name == "daily_activity" else all_events
-                incremental.update_summary(self.table(name), SUMMARIES[name], events, changes)
+                table.apply(changed_events)
+            return changed_events
 
-        for_each(self.spark, _DERIVATIONS, update)
+        return for_each(self.spark, _DERIVATIONS, update)
 
     def _raw_version(self) -> str:
         return "".join(v.folder for v in self.table("raw_events").versions.current()[-1:])
@@ -173,4 +181,5 @@ class Warehouse:
         return self._completions.labelled(self._raw_version()) is not None
 
     def _mark_complete(self) -> None:
-        self._completions.commit(lambda path: None, full=True, label=self._raw_version())
+        if not self._is_complete():
+            self._completions.commit(lambda path: None, full=True, label=self._raw_version())

@@ -23,6 +23,28 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def merge_receipt(
+    before: Mapping[str, DataFrame],
+    after: Mapping[str, DataFrame],
+    changes: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Each table's size before and after its ``changes``. An updated row is added and removed."""
+    change = F.col("change_type")
+    receipts = (
+        rows.agg(
+            F.count_if(change != "deleted").alias("rows_added"),
+            F.count_if(change != "inserted").alias("rows_removed"),
+        ).select(
+            F.lit(name).alias("table_name"),
+            before[name].agg(F.count("*")).scalar().alias("rows_before"),
+            after[name].agg(F.count("*")).scalar().alias("rows_after"),
+            "*",
+        )
+        for name, rows in changes.items()
+    )
+    return reduce(DataFrame.unionByName, receipts)
+
+
 def distinct_users(events: DataFrame) -> DataFrame:
     """One row with the exact number of ``users``."""
     return events.agg(F.count_distinct("user_id").alias("users"))

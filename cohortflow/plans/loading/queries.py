@@ -32,6 +32,15 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_events_csv(spark, path)
 
 
+def reload_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feed and then the log to one path, and refresh the raw table from that path."""
+    path, table = scratch_folder(spark, "export"), new_table(spark, "raw_events")
+    for events in (read_event_feed(spark, data_dir), read_raw_events(spark, data_dir)):
+        csv_files.export_events_csv(events, path)
+    loading.reload_export(path, table, quarantine=new_table(spark, "refused_records"))
+    return table.read()
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered rows break the raw table's key and each of its required columns."""
     return constraints.check_constraints(read_event_feed(spark, data_dir))
@@ -81,3 +90,12 @@ def write_events_jdbc(
     with nullcontext(table) if table else embedded_table(spark) as target:
         target.refresh(read_raw_events(spark, data_dir))
         return spool(target.read(spark), "database-rows")
+
+
+def csv_to_database(
+    spark: SparkSession, data_dir: str, table: DatabaseTable | None = None
+) -> DataFrame:
+    """Load the sound CSV exports into a database, by default an embedded one, and read it back."""
+    with nullcontext(table) if table else embedded_table(spark) as target:
+        loading.csv_to_database(spark, csv_inbox(spark, data_dir), target)
+        return spool(target.read(spark), "database-rows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.jobs import incremental, reports
+from cohortflow.jobs.warehouse import TABLES
 from cohortflow.operators import cleaning, dimensions, engagement, profiling
 from cohortflow.plans.inputs import (
     cleaned_events,
@@ -55,8 +56,8 @@ def attach_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table of one row per user by the user dimension, and read it by its SQL name."""
     path = scratch_folder(spark, "dim_users")
-    tables.replace_table(dim_users_unique(spark, data_dir), "dim_users", path)
-    return tables.replace_table(user_dimension(spark, data_dir), "dim_users", path)
+    tables.replace_table(dim_users_unique(spark, data_dir), "user_dimension", path)
+    return tables.replace_table(user_dimension(spark, data_dir), "user_dimension", path)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,24 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.csv_to_reports(spark, csv_inbox(spark, data_dir), target).headline()
 
 
+def report_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse, and run the cohort reports on its SQL names from a new session."""
+    warehouse = new_warehouse(spark)
+    warehouse.build(read_raw_events(spark, data_dir))
+    warehouse.register()
+    analyst = spark.newSession()
+    return reports.StandardReports({name: analyst.table(name) for name in TABLES}).cohort_rates()
+
+
+def merge_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to all seven stored tables, and count the rows that came and went in each."""
+    warehouse = new_warehouse(spark)
+    before = warehouse.build(read_raw_events(spark, data_dir))
+    warehouse.register("merged_")
+    changes = warehouse.apply(read_event_feed(spark, data_dir))
+    return profiling.merge_receipt(before, warehouse.read_all(), changes)
+
+
 def user_lifecycle_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per user with their funnel, retention and churn facts."""
     mart = engagement.user_lifecycle_mart(cleaned_events(spark, data_dir))
