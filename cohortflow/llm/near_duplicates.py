@@ -1,10 +1,11 @@
 """Grouping documents whose word shingles are nearly the same.
 
-Documents with equal shingle sets become one node, and MinHash bands put nodes into buckets. In a
-bucket, odd sketches screen the candidates and full sets confirm them, in two steps:
+Documents with equal shingle sets become one node, and MinHash bands put nodes into buckets. The
+buckets that have the same hub make one group, so copies that share many bands meet only once. In a
+group, odd sketches screen the candidates and full sets confirm them, in two steps:
 
-1. Every member is compared with the bucket's hub. That takes linear work, and joins most copies.
-2. Where a bucket still holds several components, the members outside the largest are compared with
+1. Every member is compared with the hub. That takes linear work, and joins most copies.
+2. Where a group still holds several components, the members outside the largest are compared with
    all others, so that no link is lost. A count of shared shingles first rules out the documents
    that merely have a passage in common.
 
@@ -93,9 +94,9 @@ def _components(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
         signed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("node").alias("node")),
         "equal-sets",
     )
-    members = _shared_buckets(signed.join(classes, "node", "left_semi"))
+    groups = _hubs_and_spokes(_shared_buckets(signed.join(classes, "node", "left_semi")))
     wanted = spool(
-        signed.join(members.select("node").distinct(), "node").select("node", "row_key", "sketch"),
+        signed.join(groups.select("node").distinct(), "node").select("node", "row_key", "sketch"),
         "candidates",
     )
     nodes = spool(
@@ -106,12 +107,12 @@ def _components(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
     if nodes.count() > wanted.count():
         nodes = spool(nodes.distinct(), "candidate-texts", TEXT_TABLE)
 
-    def link(groups: DataFrame) -> DataFrame:
-        return connected_components(link_within_groups(groups, nodes, similarity, tile_shingles))
+    def link(members: DataFrame) -> DataFrame:
+        return connected_components(link_within_groups(members, nodes, similarity, tile_shingles))
 
-    around_hubs = link(_hubs_and_spokes(members))
-    crowded = _relabel(members.where("bucket_size > 2"), around_hubs)
-    between_components = link(_open_buckets(spool(crowded, "crowded"), nodes, similarity))
+    around_hubs = link(groups)
+    groups = spool(_relabel(groups, around_hubs), "groups")
+    between_components = link(_open_groups(groups, nodes, similarity))
 
     rows = signed.join(classes.withColumnRenamed("node", "class"), "fingerprint", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("class", "node").alias("component")
@@ -120,7 +121,7 @@ def _components(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of buckets that have several, each at first its own ``component``.
+    """The members of the buckets that have several.
 
     A node's ``company`` is the total size of its buckets, which is largest for the text that the
     others were copied from.
@@ -129,45 +130,41 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = banded.join(spool(sizes.where("bucket_size > 1"), "buckets"), "bucket")
     company = F.sum("bucket_size").over(Window.partitionBy("node"))
-    return spool(shared.withColumns({"company": company, "component": F.col("node")}), "members")
+    return spool(shared.withColumn("company", company), "members")
 
 
 def _hubs_and_spokes(members: DataFrame) -> DataFrame:
-    """A group for each node that has the most company in some bucket, with it as the probe."""
+    """A group for each node that has the most company in some buckets, with it as the probe."""
     rank = F.struct("company", "node", "n_shingles")
     pairs = with_group_values(members, "bucket", hub=F.max(rank)).where("node != hub.node")
     both_ends = as_rows(
         record(node=F.col(f"{end}node"), n_shingles=F.col(f"{end}n_shingles"))
         for end in ("", "hub.")
     )
-    return (
+    return spool(
         pairs.select(F.col("hub.node").alias("group"), both_ends)
         .distinct()
-        .withColumns({"is_probe": F.col("node") == F.col("group"), "component": F.col("node")})
+        .withColumns({"is_probe": F.col("node") == F.col("group"), "component": F.col("node")}),
+        "groups",
     )
 
 
-def _open_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A group for each bucket in which components might still be linked."""
-    is_mixed = F.min("component") != F.max("component")
-    unsettled = with_group_values(members, "bucket", is_mixed=is_mixed).where("is_mixed")
-    suspects = spool(unsettled.select("node", "component", "n_shingles").distinct(), "suspects")
+def _open_groups(groups: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that might still link components. Those outside the largest are the probes."""
+    is_open = (F.min("component") != F.max("component")) & (F.count("*") > 2)
+    members = spool(with_group_values(groups, "group", is_open=is_open).where("is_open"), "groups")
+    suspects = members.select("node", "component", "n_shingles").distinct()
     texts = nodes.join(broadcast_if_small(suspects), "node")
-    linkable = spool(members.join(_linkable(texts, similarity), "node", "left_semi"), "linkable")
+    members = spool(members.join(_linkable(texts, similarity), "node", "left_semi"), "groups")
     largest = (
-        linkable.groupBy("bucket", "component")
+        members.groupBy("group", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("group")
         .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
         .where("n_components > 1")
     )
-    return linkable.join(spool(largest, "open-buckets"), "bucket").select(
-        F.col("bucket").alias("group"),
-        "node",
-        "n_shingles",
-        "component",
-        (F.col("component") != F.col("largest")).alias("is_probe"),
-    )
+    contested = members.join(spool(largest, "largest-components"), "group")
+    return spool(contested.withColumn("is_probe", F.col("component") != F.col("largest")), "groups")
 
 
 def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:

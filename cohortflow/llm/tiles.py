@@ -32,9 +32,9 @@ def link_within_groups(
 ) -> DataFrame:
     """Links between components that connect each probe with all alike members of its group.
 
-    ``members`` has ``group``, ``node``, ``n_shingles``, ``is_probe`` and the ``component`` known so
-    far; members of one component are not compared. ``nodes`` is a stored table of each ``node``
-    with its ``sketch`` and ``text``.
+    Both tables are stored. ``members`` has ``group``, ``node``, ``n_shingles``, ``is_probe`` and
+    the ``component`` known so far; members of one component are not compared. ``nodes`` has each
+    ``node`` with its ``sketch`` and ``text``.
     """
     sketched = _tiles(members, tile_shingles).join(nodes.select("node", "sketch"), "node")
     plausible = sketched.groupBy(*_TILE).applyInArrow(
@@ -52,7 +52,7 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """A probe ``asks`` in one row of its group's grid, and every member ``answers`` in a column."""
     load = F.least(F.col("n_shingles") + _MEMBER_SHINGLES, F.lit(tile_shingles)) / tile_shingles
     gridded = with_group_values(
-        spool(members, "members"),
+        members,
         "group",
         height=F.ceil(F.sum(F.when(F.col("is_probe"), load))),
         width=F.ceil(F.sum(load)),
