@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_place, first_time, last_time
 from cohortflow.lifecycle import ACTIVITY_EVENTS, SUBSCRIPTION_FUNNEL, Step
-from cohortflow.operators.skew import salted_join
-from cohortflow.sources.scratch import checkpoint
+from cohortflow.operators.skew import salted_join, sample_limit
 
 FACT_SCHEMA = (
     "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, "
@@ -72,12 +71,45 @@ def user_facts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     facts = {step.time: (first_time(step.event), F.min) for step in SUBSCRIPTION_FUNNEL.steps}
     facts["signup_date"] = (first_time("signup").cast("date"), F.min)
     facts["last_active_date"] = (last_time(*ACTIVITY_EVENTS).cast("date"), F.max)
-    rows = events.groupBy("user_id", *by).agg(*(fact.alias(n) for n, (fact, _) in facts.items()))
+    aggregates = [fact.alias(name) for name, (fact, _) in facts.items()]
     if not by:
-        return rows
-    rows = checkpoint(rows)
-    per_user = rows.groupBy("user_id").agg(*(merge(n).alias(n) for n, (_, merge) in facts.items()))
-    return salted_join(rows.select("user_id", *by), per_user, ["user_id"], by)
+        return events.groupBy("user_id").agg(*aggregates)
+    rows = group_with_relays(events, by).agg(*aggregates)
+    return relay_user_facts(rows, by, {name: merge for name, (_, merge) in facts.items()})
+
+
+def group_with_relays(
+    events: DataFrame, by: Sequence[str], detail: Sequence[str] = ()
+) -> GroupedData:
+    """Group events so that ``relay_user_facts`` can bring each user's facts to their segments.
+
+    A user's ``is_segment`` rows, one per combination of ``by``, are spread over a bounded number
+    of salts. Each salt in use also gets a relay row, and each value of the columns ``detail`` gets
+    a row without a salt.
+    """
+    salt = F.pmod(F.xxhash64(*by), sample_limit(events.sparkSession))
+    sets = [["user_id", "salt", "is_segment", *by], ["user_id", "salt"]]
+    sets += [["user_id", *detail]] if detail else []
+    salted = events.withColumns({"salt": salt, "is_segment": F.lit(True)})
+    return salted.groupingSets(sets, *sets[0], *detail)
+
+
+def users_own_rows() -> WindowSpec:
+    """Where a user's relays and details meet. Their segments stay apart, by salt."""
+    return Window.partitionBy("user_id", F.when(F.col("is_segment"), F.col("salt")))
+
+
+def relay_user_facts(
+    rows: DataFrame, by: Sequence[str], extremes: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """The segment rows, each with the minimums and maximums of its whole user.
+
+    The relays meet to learn them, and then each joins the segments of its salt.
+    """
+    for window in (users_own_rows(), Window.partitionBy("user_id", "salt")):
+        merged = {name: extreme(name).over(window) for name, extreme in extremes.items()}
+        rows = rows.withColumns(merged).where(F.col("salt").isNotNull())
+    return rows.where("is_segment").select("user_id", *by, *extremes)
 
 
 def attach_segment(

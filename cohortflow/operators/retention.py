@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_date, has_event, is_event
 from cohortflow.functions.numbers import percent
 from cohortflow.functions.times import WEEKLY, Period
 from cohortflow.lifecycle import ACTIVITY_EVENTS, RETENTION_DAYS
-from cohortflow.operators.dimensions import attach_segment
+from cohortflow.operators.dimensions import (
+    attach_segment,
+    group_with_relays,
+    relay_user_facts,
+    users_own_rows,
+)
 from cohortflow.operators.series import fill_gaps, running_total
-from cohortflow.sources.scratch import checkpoint
 
 
 def daily_activity(
@@ -44,23 +48,23 @@ def activity_offsets(cohort: DataFrame, activity: DataFrame) -> DataFrame:
 
 def offsets_from_events(events: DataFrame) -> DataFrame:
     """``activity_offsets`` from one pass over the events, for when its inputs are not stored."""
-    return _numbered_days(_user_days(events.where(is_event("signup", *ACTIVITY_EVENTS))))
-
-
-def _user_days(events: DataFrame, *by: str) -> DataFrame:
-    return events.groupBy("user_id", event_date().alias("activity_date"), *by).agg(
-        has_event("signup").alias("signed_up"), has_event(*ACTIVITY_EVENTS).alias("active")
+    relevant = events.where(is_event("signup", *ACTIVITY_EVENTS))
+    by_day = relevant.groupBy("user_id", event_date().alias("activity_date"))
+    return (
+        _numbered_days(by_day, Window.partitionBy("user_id"))
+        .where(F.col("day_number").isNotNull())
+        .select("user_id", "signup_date", "activity_date", "day_number")
     )
 
 
-def _numbered_days(user_days: DataFrame) -> DataFrame:
-    """The active days of signed-up users, from rows that have each user and date once."""
+def _numbered_days(by_day: GroupedData, user: WindowSpec) -> DataFrame:
+    """A row per group, with a ``day_number`` if a signed-up user was active on its date."""
     day = F.col("activity_date")
-    signup_date = F.min(F.when(F.col("signed_up"), day)).over(Window.partitionBy("user_id"))
+    flags = has_event("signup").alias("signed_up"), has_event(*ACTIVITY_EVENTS).alias("active")
     return (
-        user_days.withColumn("signup_date", signup_date)
-        .where(F.col("active") & F.col("signup_date").isNotNull())
-        .select("user_id", "signup_date", day, F.datediff(day, "signup_date").alias("day_number"))
+        by_day.agg(*flags)
+        .withColumn("signup_date", F.min(F.when(F.col("signed_up"), day)).over(user))
+        .withColumn("day_number", F.when(F.col("active"), F.datediff(day, "signup_date")))
     )
 
 
@@ -102,11 +106,13 @@ def segment_retention_from_events(
     events: DataFrame, by: str, days: Sequence[int] = RETENTION_DAYS
 ) -> DataFrame:
     """``retention_by_segment`` from one pass over the events, where its inputs would take three."""
-    segment_days = checkpoint(_user_days(events, by))
-    user_days = segment_days.groupBy("user_id", "activity_date").agg(
-        F.bool_or("signed_up").alias("signed_up"), F.bool_or("active").alias("active")
-    )
-    return retention_by_segment(_numbered_days(user_days), segment_days, by, days)
+    dated = events.withColumn("activity_date", event_date())
+    rows = _numbered_days(group_with_relays(dated, [by], ["activity_date"]), users_own_rows())
+    day = F.col("day_number")
+    facts = {name: day.eqNullSafe(n).cast("int") for name, n in _day_names(days).items()}
+    facts["ever_active"] = day.isNotNull()
+    users = relay_user_facts(rows.withColumns(facts), [by], dict.fromkeys(facts, F.max))
+    return _pooled_rates(users.where("ever_active"), by, days)
 
 
 def _pooled_rates(users: DataFrame, by: str, days: Sequence[int]) -> DataFrame:

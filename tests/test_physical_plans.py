@@ -18,17 +18,19 @@ ONE_PASS = (
     "median_step_hours",
     "step_hours_by_device",
     "cross_device_conversion",
+    "conversion_by_country",
     "cohort_conversion",
     "funnel_cube",
     "retention_matrix",
+    "retention_by_device",
     "weekly_retention_triangle",
     "rolling_active_users",
     "churn_by_cohort",
+    "churn_by_device",
     "churn_history",
     "user_sessions",
     "staging_checks",
 )
-BY_SEGMENT = ("conversion_by_country", "retention_by_device", "churn_by_device")
 
 
 @pytest.fixture
@@ -55,22 +57,6 @@ def test_the_log_is_scanned_once(spark, small_data, plan, name):
     assert plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", BY_SEGMENT)
-def test_segment_reports_scan_the_log_once_into_a_summary(
-    spark, small_data, plan, name, monkeypatch
-):
-    frame_type, plans = type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
-
-    def explain_then_checkpoint(frame):
-        plans.append(plan(frame))
-        return checkpoint(frame)
-
-    monkeypatch.setattr(frame_type, "checkpoint", explain_then_checkpoint)
-    plans.append(plan(QUERIES[name](spark, small_data)))
-    assert [text.count("FileScan") for text in plans] == [1, 0]
-
-
 def test_milestones_read_three_columns_and_shuffle_once(spark, small_data, plan):
     text = plan(QUERIES["user_milestones"](spark, small_data))
     assert "struct<user_id:bigint,event_name:string,event_timestamp:timestamp_ntz>" in text
