@@ -4,23 +4,30 @@ The Levenshtein automata of all terms are intersected with the lexicon's trie. A
 is the set of trie nodes that the letters read so far can lead to, each with the fewest edits that
 it takes. States and their transitions are built when a word first needs them, so after a short
 while a word costs one dictionary lookup per letter, whatever the size of the lexicon.
+
+An edit adds, leaves out or replaces a letter, or swaps two neighbours (Schulz and Mihov, "Fast
+String Correction with Levenshtein Automata", 2002).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 STEM_MARK = "*"
 
 _MAX_CACHED_STATES = 50_000
 
+# A swap that is half read: the letter that completes it, and the node and edits that this gives.
+_Swap = tuple[str, int, int]
+
 
 @dataclass(slots=True)
 class _State:
-    """Trie nodes with their edits, the best term that ends here, and the known transitions."""
+    """Trie nodes with their edits, open swaps, the best term that ends here, and transitions."""
 
     nodes: tuple[tuple[int, int], ...]
+    swaps: frozenset[_Swap]
     match: tuple[int, int] | None
     following: dict[str, _State] = field(default_factory=dict)
 
@@ -67,8 +74,11 @@ class LexiconAutomaton:
         self._start = self._state_of(start)
 
     def _follow(self, state: _State, letter: str) -> _State:
-        """Read a letter as an extra one, or in the place of the term's next letter."""
+        """Read a letter as an extra one, in the place of the term's next one, or as swapped."""
         reached: dict[int, int] = {}
+        for awaited, node, edits in state.swaps:
+            if letter == awaited:
+                self._enter(reached, node, edits)
         for node, edits in state.nodes:
             children = self._children[node]
             if letter in children:
@@ -78,9 +88,18 @@ class LexiconAutomaton:
             if edits < self._reach[node]:
                 for other in (node, *children.values()):
                     self._enter(reached, other, edits + 1)
-        state.following[letter] = self._state_of(reached)
+        state.following[letter] = self._state_of(reached, self._swaps_begun(state, letter))
         return state.following[letter]
 
+    def _swaps_begun(self, state: _State, letter: str) -> Iterator[_Swap]:
+        """The ways in which ``letter`` can be a term's next letter but one."""
+        for node, edits in state.nodes:
+            if edits < self._reach[node]:
+                for skipped, child in self._children[node].items():
+                    after_both = self._children[child].get(letter)
+                    if after_both is not None and edits < self._reach[after_both]:
+                        yield skipped, after_both, edits + 1
+
     def _enter(self, reached: dict[int, int], node: int, edits: int) -> None:
         """Add a node, and those that follow from it if the word leaves letters out."""
         if edits < reached.get(node, self._reach[node] + 1):
@@ -92,10 +111,11 @@ class LexiconAutomaton:
                 for child in children.values():
                     self._enter(reached, child, edits + 1)
 
-    def _state_of(self, reached: dict[int, int]) -> _State:
+    def _state_of(self, reached: dict[int, int], swaps: Iterable[_Swap] = ()) -> _State:
         nodes = tuple(sorted(reached.items()))
-        if nodes not in self._states:
+        key = (nodes, frozenset(swaps))
+        if key not in self._states:
             ended = ((edits, *self._ends[node]) for node, edits in nodes if node in self._ends)
             matches = ((edits, term) for edits, term, allowed in ended if edits <= allowed)
-            self._states[nodes] = _State(nodes, min(matches, default=None))
-        return self._states[nodes]
+            self._states[key] = _State(*key, min(matches, default=None))
+        return self._states[key]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -31,6 +32,9 @@ SEED_WORDS = """
 # Digits that are written for letters.
 _LOOKALIKES = str.maketrans("013457", "oieast")
 
+# A letter that is drawn out for emphasis. Words are rarely spelt with three alike in a row.
+_STRETCHED = re.compile(r"(.)\1\1+")
+
 _SEED_WEIGHT, _TYPO_DISCOUNT = 0.9, 0.8
 _PRIOR_EXAMPLES = 2
 _MIN_WEIGHT = 0.15
@@ -68,12 +72,13 @@ def lexicon_hits(text: Column, lexicon: Sequence[Term]) -> Column:
 
     A hit has the ``term``, the lower-cased ``word``, the ``edits`` between them, its ``weight``,
     and ``CONTEXT_WORDS`` words ``before`` and ``after`` it. The closest term wins, then the first.
+    Digits that stand for letters cost no edit, and all stretched letters together cost one.
     """
     automaton = LexiconAutomaton([(t.text.translate(_LOOKALIKES), t.max_edits) for t in lexicon])
 
     def look_up(word: str) -> tuple | None:
         plain = word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES)
-        if (match := automaton.match(plain)) is None:
+        if (match := automaton.match(plain) or _match_stretched(automaton, plain)) is None:
             return None
         edits, term = match[0], lexicon[match[1]]
         weight = term.typo_weight if edits else term.weight
@@ -130,6 +135,14 @@ def learn_lexicon(
     return _with_learnt_typos(terms, examples, base_rate, max_terms)
 
 
+def _match_stretched(automaton: LexiconAutomaton, word: str) -> tuple[int, int] | None:
+    """The match of ``word`` if its stretched letters are read as single or as double ones."""
+    if not _STRETCHED.search(word):
+        return None
+    matches = (automaton.match(_STRETCHED.sub(short, word)) for short in (r"\1", r"\1\1"))
+    return min(((edits + 1, term) for edits, term in filter(None, matches)), default=None)
+
+
 def _contexts(words: Words, places: np.ndarray) -> list[tuple[str, str]]:
     """The text before and after each of these words, with the punctuation, inside its document."""
     text = np.searchsorted(words.bounds, places, "right") - 1

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ from cohortflow.llm.levenshtein import LexiconAutomaton
 from cohortflow.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from cohortflow.sources.datasets import small_frame
 from tests.llm.samples import area_under_curve, assert_carried, documents, prose, table
-from tests.llm.test_decontamination import fewest_edits
 
 LABELS = "doc_id bigint, toxic int"
 TERMS = st.tuples(st.from_regex(r"[abc]{1,6}\*?", fullmatch=True), st.integers(0, 2))
@@ -25,7 +25,23 @@ def scores(spark, texts, model=ToxicityModel()) -> list[float]:
     return [row.score for row in scored.collect()]
 
 
+@cache
+def fewest_typos(term: str, word: str) -> int:
+    """Letters added, left out or replaced, and neighbours swapped."""
+    if not term or not word:
+        return len(term) + len(word)
+    ways = [
+        fewest_typos(term[1:], word[1:]) + (term[0] != word[0]),
+        fewest_typos(term[1:], word) + 1,
+        fewest_typos(term, word[1:]) + 1,
+    ]
+    if len(term) > 1 and term[:2] == word[1::-1]:
+        ways.append(fewest_typos(term[2:], word[2:]) + 1)
+    return min(ways)
+
+
 @given(LEXICONS, st.lists(st.text("abcd", max_size=8)))
+@example([("abcab", 1), ("cbacb*", 2)], ["bacab", "abcba", "bacba", "bcabcdd"])
 @settings(deadline=None, max_examples=300)
 def test_automaton_matches_edit_distances_by_hand(terms, words):
     automaton = LexiconAutomaton(terms)
@@ -33,7 +49,7 @@ def test_automaton_matches_edit_distances_by_hand(terms, words):
         matches = []
         for number, (term, allowed) in enumerate(terms):
             ends = range(len(word) + 1) if term.endswith("*") else [len(word)]
-            edits = min(fewest_edits(term.rstrip("*"), word[:end], False) for end in ends)
+            edits = min(fewest_typos(term.rstrip("*"), word[:end]) for end in ends)
             matches += [(edits, number)] * (edits <= allowed)
         assert automaton.match(word) == min(matches, default=None)
 
@@ -56,6 +72,24 @@ def test_misspelt_abuse_scores_high_and_quotation_low(spark):
     assert min(found[: len(abuse)]) > 0.5 > max(found[len(abuse) :])
 
 
+def test_swapped_and_stretched_letters_are_misspellings(spark):
+    expected = {
+        "idoit": [("idiot", 1)],
+        "tsupid": [("stupid", 1)],
+        "stuuuuupid": [("stupid", 1)],
+        "sccccuuuuum": [("scum", 1)],
+        "jackassssss": [("jackass", 1)],
+        "m00000r0n": [("moron", 1)],
+        "stpuiiiiid": [("stupid", 2)],
+        "sucm": [],
+        "sooooo goooood, 1000000 times": [],
+        "z" * 500_000: [],
+    }
+    rows = score_toxicity(documents(spark, expected).coalesce(1)).collect()
+    assert [[(hit.term, hit.edits) for hit in row.hits] for row in rows] == list(expected.values())
+    assert [row.score > 0.5 for row in rows] == [bool(hits) for hits in expected.values()]
+
+
 def test_hits_carry_their_spelling_and_a_context_inside_their_document(spark):
     docs = documents(spark, ["it is you", "Morron, été!", "you again"]).coalesce(1)
     hits = [row.hits for row in score_toxicity(docs).collect()]
