@@ -25,6 +25,25 @@ _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: dou
 # Words which suggest that a value nearby names a thing or is made up.
 DOUBTING_WORDS = tuple("dummy example invoice isbn order sample serial sku test version".split())
 
+# Words which suggest that a value nearby is an address, a card or a phone number.
+_NETWORK_WORDS = tuple("address client host ip login server".split())
+_CARD_WORDS = tuple("amex card carte credit debit karte mastercard tarjeta visa".split())
+_PHONE_WORDS = tuple("call fax mobile phone tel telefon teléfono téléphone".split())
+
+# Phone numbers without a country code, as written in North America, France and Germany.
+_LOCAL_PHONES = (
+    r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"0[1-9](?:[ .][0-9]{2}){4}",
+    r"0[1-9][0-9]{1,3}[ /][0-9]{6,8}",
+)
+
+# A payment card's number as it is printed: in four groups of four, or of four, six and five.
+_PRINTED_CARD = r"[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+_IPV6_GROUP = r"[0-9A-Fa-f]{1,4}+(?!\w)"
+
+# The check letters of Spanish identity numbers, by the number's remainder modulo 23.
+_DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -71,10 +90,21 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or fewer and one gap, in the ranges that are given to machines."""
+    groups, gaps = F.size(F.split(match, ":+")), F.regexp_count(match, F.lit("::"))
+    return match.rlike(r"^[23Ff]\w{3}:") & (groups <= 8) & (gaps == (groups < 8).cast("int"))
+
+
 def _is_card(match: Column) -> Column:
     return F.length(_digits(match)).between(12, 19) & passes_luhn(_digits(match))
 
 
+def _starts_with_card(match: Column) -> Column:
+    """An expiry date or a security code after the number spoils the checksum of the whole run."""
+    return _is_card(F.regexp_extract(match, _PRINTED_CARD, 0))
+
+
 def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
@@ -92,6 +122,12 @@ def _is_french_nir(match: Column) -> Column:
     return 97 - mod_97(number) == key.cast("int")
 
 
+def _is_spanish_dni(match: Column) -> Column:
+    """Residents from abroad have X, Y or Z in place of a first digit 0, 1 or 2."""
+    number = F.left(F.translate(match, "XYZ-", "012"), F.lit(8)).cast("int")
+    return F.substring(F.lit(_DNI_LETTERS), number % 23 + 1, 1) == F.right(match, F.lit(1))
+
+
 # The length of the international bank account numbers of European countries.
 _IBAN_LENGTHS = {
     15: "NO",
@@ -134,26 +170,36 @@ CORE_RECOGNIZERS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         _is_ip,
         0.75,
-        ("address", "client", "host", "ip", "login", "server"),
+        _NETWORK_WORDS,
     ),
     Recognizer(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
         _is_card,
         0.8,
-        ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa"),
+        _CARD_WORDS,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         _is_phone,
         0.8,
-        ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"),
+        _PHONE_WORDS,
     ),
 )
 
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    Recognizer(
+        "card_details",
+        rf"(?<![\w-]){_PRINTED_CARD}(?:[ /][0-9]++)++",
+        _starts_with_card,
+        0.45,
+        (*_CARD_WORDS, "cvc", "cvv", "exp", "expiry"),
+    ),
+    Recognizer(
+        "ipv6", rf"(?<!\w){_IPV6_GROUP}(?:::?{_IPV6_GROUP}){{2,}}+", _is_ipv6, 0.75, _NETWORK_WORDS
+    ),
     Recognizer(
         "iban",
         _iban_pattern(),
@@ -168,6 +214,13 @@ RECOGNIZERS = (
         0.45,
         ("insee", "nir", "sécu", "sécurité sociale"),
     ),
+    Recognizer(
+        "dni",
+        r"(?<![\w-])(?:[0-9]|[XYZ]-?)[0-9]{7}-?[A-Z](?!\w)",
+        _is_spanish_dni,
+        0.45,
+        ("dni", "identidad", "nie", "nif"),
+    ),
     Recognizer(
         "ssn",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -177,11 +230,10 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![\w+.(-])(?<![0-9] )(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])"
-        r"[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        rf"(?<![\w+.(-])(?<![0-9] )(?:{'|'.join(_LOCAL_PHONES)})(?![\w-])",
         _is_phone,
         0.3,
-        ("call", "cell", "fax", "mobile", "phone", "tel"),
+        (*_PHONE_WORDS, "cell"),
     ),
 )
 
