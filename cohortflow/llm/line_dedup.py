@@ -9,28 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.character_references import decode_references
 from cohortflow.llm.expressions import WHITESPACE, bind, sorted_contains, url_host
 from cohortflow.llm.rows import pack, pin_rows, unpack
 from cohortflow.operators.skew import lookup_join
 from cohortflow.sources.scratch import spool
 
-# The HTML elements that start a new line, and the entities that are decoded.
+# The HTML elements that start a new line.
 _BLOCK_ELEMENTS = """
     address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 h4
     h5 h6 head header hr li main nav ol option p pre section table td th title tr ul
 """.split()
-_ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
 
 _INVISIBLE = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
 _BLOCK_TAG = rf"(?i)</?(?:{'|'.join(_BLOCK_ELEMENTS)})(?=[\s/>])[^<>]*+>"
@@ -41,10 +30,11 @@ def visible_text(html: Column) -> Column:
     """The text of a web page, with a trimmed line for each block and no blank lines.
 
     Scripts, styles and comments are left out; one that is never closed runs to the end.
+    Character references are decoded, so a line is the same however its pages spell it.
     """
     text = F.regexp_replace(html, _INVISIBLE, "")
     text = F.regexp_replace(F.regexp_replace(text, _BLOCK_TAG, "\n"), _OTHER_TAG, "")
-    lines = F.transform(F.split(text, "\n"), lambda line: _trimmed(_decoded(line)))
+    lines = F.transform(F.split(text, "\n"), lambda line: _trimmed(decode_references(line)))
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 
@@ -117,11 +107,3 @@ def _line_key(line: Column) -> Column:
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITESPACE))
-
-
-def _decoded(line: Column) -> Column:
-    """``&amp;`` comes last, so that what it uncovers is not decoded again."""
-    decoded = line
-    for entity, character in _ENTITIES.items():
-        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
-    return F.when(line.contains("&"), decoded).otherwise(line)

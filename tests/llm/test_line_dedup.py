@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from html import unescape
+from html.entities import name2codepoint
 
 from pyspark.sql import functions as F
 
@@ -66,6 +68,17 @@ def test_visible_text(spark):
     assert dict(pages.select("html", visible_text(F.col("html"))).collect()) == expected
 
 
+def test_character_references_are_decoded_like_the_standard_library_does(spark):
+    numbers = [0, 38, 39, *range(128, 256), 0x2019, 0xD800, 0xDFFF, 0x1F600, 0x110000, 9_999_999]
+    references = [f"&{name};" for name in (*name2codepoint, "apos")]
+    references += [f"&#{number};&#x{number:x};&#X{number:X};" for number in numbers]
+    references += ["&unknown;", "&#;", "&#x;", "&;", "&&amp;&", "&#38;lt;", "&eacute;" * 50_000]
+    texts = [f"{reference} end" for reference in references]
+    pages = small_frame(spark, [(text,) for text in texts], "html string")
+    decoded = dict(pages.select("html", visible_text(F.col("html"))).collect())
+    assert decoded == {text: unescape(text).replace("\xa0", " ").strip(" ") for text in texts}
+
+
 def test_query_on_realistic_pages(spark, large_data):
     pages = queries.read_table(spark, large_data, "pages")
     texts = pages.select("page_id", "url", visible_text(F.col("html"))).collect()
