@@ -17,7 +17,7 @@ from cohortflow.operators import churn, dimensions, retention
 from cohortflow.operators.changes import (
     EventChanges,
     Summary,
-    changed_rows,
+    computed_changes,
     latest_deliveries,
     rows_with_ids,
     summary_changes,
@@ -49,7 +49,7 @@ def upsert_raw_events(table: KeyedTable, feed: DataFrame) -> DataFrame:
     """Merge deliveries into the stored raw table, and return the inserted and updated rows."""
     latest = spool(latest_deliveries(feed), "latest-deliveries")
     resent = rows_with_ids(table.read(), latest)
-    changes = spool(changed_rows(resent, latest, [RAW_KEY]), "raw-changes")
+    changes = spool(computed_changes(resent, latest, [RAW_KEY]), "raw-changes")
     # An upsert keeps one row per key, so the table's constraints hold if the changes' do.
     require_constraints(changes)
     table.apply(changes)

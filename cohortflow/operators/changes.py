@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.events import event_date
 from cohortflow.operators.constraints import is_complete
-from cohortflow.operators.skew import broadcast_if_small, is_small
+from cohortflow.operators.skew import broadcast_if_small, is_small, shared_keys
 from cohortflow.schemas import DELIVERY_ORDER, RAW_COLUMNS, RAW_KEY
-from cohortflow.sources.scratch import checkpoint
+from cohortflow.sources.scratch import checkpoint, spool
 
 # Delivered ids are covered by at most this many ranges, which Parquet's statistics can use.
 _ID_RANGES = 32
@@ -69,13 +69,18 @@ def rows_with_ids(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Ids are given on arrival and resends are mostly recent, so a few tight ranges around the ids let
     Parquet's statistics skip most of the table before the join, even if some resends are very old.
+    Ids that are too many to broadcast are first narrowed to the stored ones, which moves only ids.
     """
     ids, key = delivered.select(RAW_KEY), F.col(RAW_KEY)
     low, high = ids.agg(F.min(key), F.max(key)).first()
     stretch = F.width_bucket(key, F.lit(low), F.lit(high), _ID_RANGES)
     ranges = ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
     in_range = reduce(operator.or_, (key.between(*ends) for _, *ends in ranges), F.lit(False))
-    return stored.where(in_range).join(broadcast_if_small(ids), RAW_KEY, "left_semi")
+    nearby = stored.where(in_range)
+    if is_small(ids):
+        return nearby.join(F.broadcast(ids), RAW_KEY, "left_semi")
+    resent = spool(shared_keys(nearby, ids, [RAW_KEY]), "resent-ids")
+    return nearby.join(broadcast_if_small(resent), RAW_KEY, "left_semi")
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -94,6 +99,19 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     )
 
 
+def computed_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``changed_rows`` of two versions that are already computed, and so cheap to read again.
+
+    If the keys of ``before`` are fit to broadcast, rows with new keys are not shuffled.
+    """
+    known = before.select(*key)
+    if not is_small(known):
+        return changed_rows(before, after, key)
+    met, new = (after.join(F.broadcast(known), list(key), how) for how in ("semi", "anti"))
+    inserted = new.withColumn("change_type", F.lit("inserted"))
+    return changed_rows(before, met, key).unionByName(inserted)
+
+
 def summary_changes(
     summary: Summary, stored: DataFrame, events: DataFrame, changes: EventChanges
 ) -> DataFrame:

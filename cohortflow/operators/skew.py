@@ -82,6 +82,23 @@ def lookup_join(
     return salted_join(many, few, on, spread_by, how)
 
 
+def shared_keys(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``stored`` that are also among the already computed ``offered`` rows.
+
+    At most the key columns are shuffled, and only from where the two sides' ranges overlap.
+    """
+
+    def within(rows: DataFrame, other: DataFrame) -> DataFrame:
+        ends = (other.agg(end(key[0])).scalar() for end in (F.min, F.max))
+        return rows.where(F.col(key[0]).between(*ends))
+
+    stored, offered = stored.select(*key), offered.select(*key)
+    if is_small(offered):
+        return stored.join(F.broadcast(offered), list(key), "left_semi")
+    candidates = broadcast_if_small(within(offered, stored))
+    return within(stored, offered).join(candidates, list(key), "left_semi")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark already computed ``rows`` for broadcast if they are small, else leave them."""
     return F.broadcast(rows) if is_small(rows) else rows

@@ -5,9 +5,11 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.jobs import incremental, loading
 from cohortflow.operators import constraints, csv_records, profiling
+from cohortflow.operators.skew import broadcast_if_small
 from cohortflow.plans.inputs import csv_inbox, new_table, new_warehouse
 from cohortflow.sources import csv_files
 from cohortflow.sources.database import DatabaseTable, embedded_table
@@ -70,8 +72,13 @@ def upsert_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_warehouse(spark).table("raw_events")
     loading.load_raw_events(read_raw_events(spark, data_dir), table)
     changes = incremental.upsert_raw_events(table, read_event_feed(spark, data_dir))
-    merged = table.read().join(changes.select("event_id", "change_type"), "event_id", "left")
-    return merged.fillna({"change_type": "unchanged"})
+    kept, upserted = table.read_parts()
+    updated = changes.where(F.col("change_type") == "updated").select("event_id", "change_type")
+    return (
+        upserted.join(broadcast_if_small(updated), "event_id", "left")
+        .fillna({"change_type": "inserted"})
+        .unionByName(kept.withColumn("change_type", F.lit("unchanged")))
+    )
 
 
 def refresh_database_table(

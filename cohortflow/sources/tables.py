@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.operators.skew import is_small, shared_keys
 from cohortflow.sources.sql_names import SqlNames, quoted
 from cohortflow.sources.versions import Version, VersionedFolder
 
 # A table is read from at most about this many versions. Beyond that, some are folded into one.
 COMPACT_AFTER = 50
 
+# Where applied changes list the keys that they replace or delete in the last full version. The
+# underscore hides the folder from a scan of the changes themselves.
+_REPLACED_KEYS = "_replaced/keys"
+
 
 class Table:
     """A table that is replaced as a whole or grows by appended rows."""
@@ -126,10 +131,10 @@ class Table:
         """A query for the content that these versions make up."""
         return f"SELECT * FROM {self._in_sql(versions)}"
 
-    def _in_sql(self, versions: Sequence[Version]) -> str:
-        """Versions with the same columns as one scan."""
+    def _in_sql(self, versions: Sequence[Version], *subfolder: str) -> str:
+        """Versions with the same columns, or the same subfolder of each, as one scan."""
         folders = "{" + ",".join(version.folder for version in versions) + "}"
-        return f"parquet.{quoted(f'{self.versions.path}/{folders}')}"
+        return f"parquet.{quoted('/'.join([self.versions.path, folders, *subfolder]))}"
 
 
 class _MergedOnRead(Table):
@@ -164,37 +169,74 @@ class KeyedTable(_MergedOnRead):
         self, rows: DataFrame, label: str | None = None, delete_when: Column | bool = False
     ) -> None:
         """Insert, replace or delete rows by key. Keys are not null and come once in ``rows``."""
-        self._store_changes(rows, self._conformed(rows).columns, F.lit(delete_when), label)
+        marked = self._marked(rows, self._conformed(rows).columns, F.lit(delete_when))
+        self._store_upsert(marked, label)
 
     def apply(self, changes: DataFrame) -> None:
-        """Upsert computed rows, deleting those whose ``change_type`` is ``deleted``."""
-        if not changes.isEmpty():
-            columns = self._conformed(changes.drop("change_type")).columns
-            self._store_changes(changes, columns, F.col("change_type") == "deleted", None)
+        """Upsert computed rows, one per key, deleting those whose ``change_type`` is ``deleted``.
 
-    def _store_changes(
-        self, rows: DataFrame, columns: Sequence[str], deleted: Column, label: str | None
-    ) -> None:
+        The stored keys among them are looked up once and kept with them. Readers then join the
+        table with those alone, however many rows were inserted.
+        """
+        if changes.isEmpty():
+            return
+        columns = self._conformed(changes.drop("change_type")).columns
+        whole = [version for version in self.versions.current() if version.full]
+
+        def write(path: str) -> None:
+            self._marked(changes, columns, F.col("change_type") == "deleted").write.parquet(path)
+            if whole:
+                replaced = shared_keys(self._scan(whole), changes, self.key)
+                replaced.write.parquet(f"{path}/{_REPLACED_KEYS}")
+
+        self.versions.commit(write, full=False)
+        self._names.refresh()
+        if self.is_fragmented():
+            self.compact()
+
+    def read_parts(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``read``: those left of the last full version, and those upserted since."""
+        versions = self.versions.current()
+        if len(versions) > 1 and versions[0].full:
+            kept, upserted = self._kept_sql(versions), self._upserted_sql(versions[1:])
+            return self.spark.sql(kept), self.spark.sql(upserted)
+        rows = self.read()
+        return (rows, rows.limit(0)) if versions and versions[0].full else (rows.limit(0), rows)
+
+    def _marked(self, rows: DataFrame, columns: Sequence[str], deleted: Column) -> DataFrame:
         version = F.lit(self.versions.manifest().number).cast("bigint").alias("_version")
-        marked = rows.select(*columns, deleted.eqNullSafe(True).alias("_deleted"), version)
-        self._store_upsert(marked, label)
+        return rows.select(*columns, deleted.eqNullSafe(True).alias("_deleted"), version)
 
     def _sql(self, versions: Sequence[Version]) -> str:
-        stored = f"SELECT * FROM {self._in_sql(versions[:1])} AS stored"
         if versions[-1].full:
-            return stored
-        upserts = self._in_sql([version for version in versions if not version.full])
-        key = list(map(quoted, self.key))
-        newest = f"""
-            SELECT * EXCEPT (_deleted, _version) FROM (
+            return super()._sql(versions)
+        if not versions[0].full:
+            return self._upserted_sql(versions)
+        return f"{self._upserted_sql(versions[1:])} UNION ALL {self._kept_sql(versions)}"
+
+    def _upserted_sql(self, upserts: Sequence[Version]) -> str:
+        """The newest row of each key, unless it is a deletion."""
+        newest = self._in_sql(upserts)
+        if len(upserts) > 1 or not self.versions.contains(upserts[0], _REPLACED_KEYS):
+            newest = f"""(
                 SELECT newest.* FROM (
                     SELECT max_by(struct(*), _version) AS newest
-                    FROM {upserts} GROUP BY {", ".join(key)}))
-            WHERE NOT _deleted"""
-        if not versions[0].full:
-            return newest
+                    FROM {newest} GROUP BY {", ".join(map(quoted, self.key))}))"""
+        return f"SELECT * EXCEPT (_deleted, _version) FROM {newest} WHERE NOT _deleted"
+
+    def _kept_sql(self, versions: Sequence[Version]) -> str:
+        """The rows of the full version whose keys no later one has."""
+        key = list(map(quoted, self.key))
+        listed = [v for v in versions[1:] if self.versions.contains(v, _REPLACED_KEYS)]
+        unlisted = [v for v in versions[1:] if v not in listed]
+        scans = [self._in_sql(listed, _REPLACED_KEYS)] if listed else []
+        scans += [self._in_sql(unlisted)] if unlisted else []
+        changed = " UNION ALL ".join(f"SELECT {', '.join(key)} FROM {scan}" for scan in scans)
+        hint = "/*+ BROADCAST(changed) */" if listed and is_small(self.spark.sql(changed)) else ""
         same_key = " AND ".join(f"stored.{name} = changed.{name}" for name in key)
-        return f"{newest} UNION ALL {stored} ANTI JOIN {upserts} AS changed ON {same_key}"
+        return f"""
+            SELECT {hint} * FROM {self._in_sql(versions[:1])} AS stored
+            ANTI JOIN ({changed}) AS changed ON {same_key}"""
 
 
 class RollupTable(_MergedOnRead):

@@ -100,6 +100,10 @@ class VersionedFolder:
     def path_of(self, version: Version) -> str:
         return f"{self.path}/{version.folder}"
 
+    def contains(self, version: Version, name: str) -> bool:
+        """Whether a file or folder of this name was written as part of the version."""
+        return self._files.exists(self._hadoop_path(f"{self.path_of(version)}/{name}"))
+
     def labelled(self, label: str) -> Version | None:
         """The newest of the remembered versions with this label, if there is one."""
         return next((v for v in reversed(self.manifest().labelled) if v.label == label), None)
