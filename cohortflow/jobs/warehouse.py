@@ -13,7 +13,7 @@ from cohortflow.jobs.incremental import SUMMARIES
 from cohortflow.jobs.loading import load_raw_events
 from cohortflow.jobs.parallel import for_each
 from cohortflow.operators import cleaning, dimensions, profiling
-from cohortflow.operators.changes import EventChanges, changed_rows
+from cohortflow.operators.changes import EventChanges, computed_changes
 from cohortflow.schemas import RAW_KEY
 from cohortflow.sources.daily_table import DailyTable
 from cohortflow.sources.scratch import spool
@@ -159,7 +159,8 @@ class Warehouse:
     def _update(self, changes: EventChanges) -> dict[str, DataFrame]:
         facts, days = self.table("fact_events"), changes.days()
         all_events, events_of_days = facts.read(), facts.read(days)
-        changed_events = spool(changed_rows(changes.removed, changes.added, [RAW_KEY]), "changes")
+        compared = computed_changes(changes.removed, changes.added, [RAW_KEY])
+        changed_events = spool(compared, "changes")
 
         def update(name: str) -> DataFrame:
             table = self.table(name)

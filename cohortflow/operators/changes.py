@@ -31,7 +31,7 @@ class EventChanges:
     def days(self) -> list[date]:
         """The dates whose events differ afterwards."""
         before, after = (e.withColumn("day", event_date()) for e in (self.removed, self.added))
-        changed = changed_rows(before, after, [RAW_KEY, "day"])
+        changed = computed_changes(before, after, [RAW_KEY, "day"])
         return sorted(row.day for row in changed.select("day").distinct().collect())
 
     def remaining(self, events: DataFrame) -> DataFrame:

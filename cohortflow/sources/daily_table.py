@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.sources.sql_names import SqlNames, quoted
-from cohortflow.sources.tables import Table
+from cohortflow.sources.tables import Table, table_writer
 from cohortflow.sources.versions import VersionedFolder
 
 
@@ -84,7 +84,7 @@ class DailyTable:
         """Store rows by day and return their index entries."""
         dated = rows.select(*self._schema.names).withColumn("event_date", self._day)
         # Rebalancing gives a quiet day one file, and splits a day with a rush over many tasks.
-        writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
+        writer = table_writer(dated.hint("rebalance", "event_date")).partitionBy("event_date")
         version = self._writes.commit(writer.parquet, full=True).folder
         sizes = self._scan(version).groupBy("event_date").agg(F.count("*").alias("row_count"))
         return sizes.withColumn("version", F.lit(version))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,12 @@ COMPACT_AFTER = 50
 _REPLACED_KEYS = "_replaced/keys"
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with Zstandard, unless the session names a codec. Old versions stay on disk."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 class Table:
     """A table that is replaced as a whole or grows by appended rows."""
 
@@ -57,7 +63,7 @@ class Table:
         Nothing is written if the table ``holds`` the label.
         """
         if not self.holds(label):
-            self.versions.commit(rows.write.parquet, full=True, label=label)
+            self.versions.commit(table_writer(rows).parquet, full=True, label=label)
             self._schema = rows.schema
         self._names.refresh()
         return self.read()
@@ -101,7 +107,8 @@ class Table:
 
     def _add(self, rows: DataFrame, label: str | None) -> Version:
         earlier = self.versions.labelled(label) if label else None
-        version = earlier or self.versions.commit(rows.write.parquet, full=False, label=label)
+        write = table_writer(rows).parquet
+        version = earlier or self.versions.commit(write, full=False, label=label)
         self._names.refresh()
         return version
 
@@ -117,7 +124,7 @@ class Table:
                 break
             folds.append(version)
         if len(folds) > 1:
-            writer = self._scan(folds).hint("rebalance").write
+            writer = table_writer(self._scan(folds).hint("rebalance"))
             self.versions.commit(writer.parquet, full=False, folds=folds)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
@@ -184,7 +191,8 @@ class KeyedTable(_MergedOnRead):
         whole = [version for version in self.versions.current() if version.full]
 
         def write(path: str) -> None:
-            self._marked(changes, columns, F.col("change_type") == "deleted").write.parquet(path)
+            marked = self._marked(changes, columns, F.col("change_type") == "deleted")
+            table_writer(marked).parquet(path)
             if whole:
                 replaced = shared_keys(self._scan(whole), changes, self.key)
                 replaced.write.parquet(f"{path}/{_REPLACED_KEYS}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from cohortflow.jobs.warehouse import TABLES, Warehouse
 from cohortflow.operators.changes import changed_rows, computed_changes, rows_with_ids
 from cohortflow.operators.skew import BROADCAST_BYTES_SETTING
 from cohortflow.plans.loading.queries import upsert_raw_events
@@ -48,6 +50,29 @@ def test_resent_events_are_found_without_shuffling_the_stored_rows(spark, data,
     assert_same_rows(resent, STORED[:2])
 
 
+def test_a_warehouse_merge_joins_only_resent_events_and_stores_compactly(
+    spark, data, tmp_path, monkeypatch
+):
+    joined = set()
+
+    def watched(before, after, key):
+        if "event_id" in key:
+            joined.update(row.event_id for row in after.collect())
+        return changed_rows(before, after, key)
+
+    monkeypatch.setattr("cohortflow.operators.changes.changed_rows", watched)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.build(read_raw_events(spark, data))
+    merged = warehouse.merge(read_event_feed(spark, data))
+    assert joined == {0, 2}
+    for name in ("raw_events", "stg_events", "fact_events"):
+        assert_same_rows(merged[name], [CORRECTED, *STORED[1:], *NEW])
+    for name in TABLES:
+        files = (tmp_path / "warehouse" / name).rglob("*.parquet")
+        largest = pq.read_metadata(max(files, key=lambda file: file.stat().st_size))
+        assert largest.row_group(0).column(0).compression == "ZSTD"
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_computed_changes_equal_those_of_a_full_join(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
