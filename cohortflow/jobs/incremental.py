@@ -48,7 +48,7 @@ SUMMARIES = {
 def upsert_raw_events(table: KeyedTable, feed: DataFrame) -> DataFrame:
     """Merge deliveries into the stored raw table, and return the inserted and updated rows."""
     latest = spool(latest_deliveries(feed), "latest-deliveries")
-    resent = rows_with_ids(table.read(), latest)
+    resent = spool(rows_with_ids(table.read(), latest), "resent-events")
     changes = spool(computed_changes(resent, latest, [RAW_KEY]), "raw-changes")
     # An upsert keeps one row per key, so the table's constraints hold if the changes' do.
     require_constraints(changes)
@@ -56,12 +56,15 @@ def upsert_raw_events(table: KeyedTable, feed: DataFrame) -> DataFrame:
     return changes
 
 
-def event_changes(events: DataFrame, latest: DataFrame) -> EventChanges:
+def event_changes(
+    events: DataFrame, latest: DataFrame, resent: DataFrame | None = None
+) -> EventChanges:
     """What the computed raw events ``latest`` do to the cleaned ``events``.
 
-    A resend that cleans to the stored row is both removed and added.
+    A resend that cleans to the stored row is both removed and added. If it is known which of
+    ``latest`` have a stored id, pass those as ``resent``, and no others are looked up.
     """
-    removed = spool(rows_with_ids(events, latest), "replaced-events")
+    removed = spool(rows_with_ids(events, latest if resent is None else resent), "replaced-events")
     return EventChanges(removed, dimensions.fact_events(stage_events(latest)))
 
 

@@ -117,7 +117,9 @@ class Warehouse:
         if not self._is_complete():
             self.rebuild()
         delivered = incremental.upsert_raw_events(self.table("raw_events"), feed)
-        changed = self._update(incremental.event_changes(self.read("fact_events"), delivered))
+        # An id that is new to the raw table cannot be among the facts.
+        facts, resent = self.read("fact_events"), delivered.where("change_type = 'updated'")
+        changed = self._update(incremental.event_changes(facts, delivered, resent))
         self._mark_complete()
         return {"raw_events": delivered, **changed}
 

@@ -122,9 +122,11 @@ def summary_changes(
     too many to broadcast, all are aggregated, which shuffles less than a join of the log would.
     """
     key = list(summary.key)
-    arrived, gone = summary.compute(changes.added), summary.compute(changes.removed)
-    touched = checkpoint(arrived.select(*key).union(gone.select(*key)))
-    old = checkpoint(stored.join(broadcast_if_small(touched), key, "left_semi"))
+    added = summary.compute(changes.added).withColumn("is_added", F.lit(True))
+    removed = summary.compute(changes.removed).withColumn("is_added", F.lit(False))
+    touched = checkpoint(added.unionByName(removed))
+    arrived, gone = (touched.where(side).drop("is_added") for side in ("is_added", "NOT is_added"))
+    old = checkpoint(stored.join(broadcast_if_small(touched.select(*key)), key, "left_semi"))
 
     held = [F.col(f"old.{name}") == F.col(f"gone.{name}") for name in summary.extremes]
     in_doubt = reduce(operator.or_, held) if held else F.lit(True)

@@ -90,10 +90,10 @@ def report_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to all seven stored tables, and count the rows that came and went in each."""
     warehouse = new_warehouse(spark)
-    before = warehouse.build(read_raw_events(spark, data_dir))
+    warehouse.build(read_raw_events(spark, data_dir))
     warehouse.register("merged_")
     changes = warehouse.apply(read_event_feed(spark, data_dir))
-    return profiling.merge_receipt(before, warehouse.read_all(), changes)
+    return profiling.merge_receipt(warehouse.read_all(), changes)
 
 
 def user_lifecycle_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,22 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from cohortflow.jobs import incremental
 from cohortflow.jobs.warehouse import TABLES, Warehouse
-from cohortflow.operators.changes import changed_rows, computed_changes, rows_with_ids
+from cohortflow.operators.changes import (
+    changed_rows,
+    computed_changes,
+    rows_with_ids,
+    summary_changes,
+)
+from cohortflow.operators.cleaning import stage_events
 from cohortflow.operators.skew import BROADCAST_BYTES_SETTING
 from cohortflow.plans.loading.queries import upsert_raw_events
+from cohortflow.plans.warehouse.queries import merge_warehouse
 from cohortflow.sources.datasets import read_event_feed, read_raw_events, small_frame
 from cohortflow.sources.tables import KeyedTable
 from tests.compare import assert_same_rows
+from tests.reads import scanned_folders
 from tests.samples import at, event, feed_frame, raw_frame
 
 STORED = [event(i, i % 7, "login", at(days=i % 3)) for i in range(0, 400, 2)]
@@ -73,6 +82,52 @@ def test_a_warehouse_merge_joins_only_resent_events_and_stores_compactly(
         assert largest.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_a_merge_looks_up_and_counts_stored_rows_once(spark, tmp_path, monkeypatch):
+    stored = [event(1, 1, "login", at()), event(2, 2, "signup", at()), event(3, 3, "ping", at())]
+    # Event 2 leaves the facts and event 3 joins them. Event 4 comes twice, and two are incomplete.
+    events = [stored[0], event(2, 2, "ping", at()), event(3, 3, "login", at())]
+    events += [event(4, 1, "login", at(hours=1))] * 2
+    events += [event(None, 1, "login", at()), event(5, 1, None, at())]
+    feed = feed_frame(spark, [(i, at(days=1), *row) for i, row in enumerate(events)])
+    raw_frame(spark, stored).write.parquet(f"{tmp_path}/raw_events.parquet")
+    feed.write.parquet(f"{tmp_path}/event_feed.parquet")
+    sought, compared = [], []
+
+    def look_up(rows, delivered):
+        sought.append({row.event_id for row in delivered.collect()})
+        return rows_with_ids(rows, delivered)
+
+    def compare(before, after, key):
+        compared.extend(scanned_folders(before))
+        return computed_changes(before, after, key)
+
+    monkeypatch.setattr(incremental, "rows_with_ids", look_up)
+    monkeypatch.setattr(incremental, "computed_changes", compare)
+    receipt = merge_warehouse(spark, str(tmp_path))
+    assert_same_rows(
+        receipt,
+        [
+            ("raw_events", 3, 4, 3, 2),
+            ("stg_events", 2, 3, 2, 1),
+            ("fact_events", 2, 3, 2, 1),
+            ("dim_users", 2, 2, 2, 2),
+            ("daily_activity", 1, 2, 1, 0),
+            ("signup_cohort", 1, 0, 0, 1),
+            ("user_last_activity", 1, 2, 1, 0),
+        ],
+    )
+    assert sought == [{1, 2, 3, 4}, {2, 3}]
+    assert not any("/raw_events/" in folder for folder in compared)
+    assert sum("/raw_events/00000001-full" in folder for folder in scanned_folders(receipt)) == 1
+
+
+def test_a_summary_aggregates_the_added_events_once(spark, data):
+    summary, events = incremental.SUMMARIES["dim_users"], stage_events(read_raw_events(spark, data))
+    changes = incremental.event_changes(events, read_event_feed(spark, data))
+    changed = summary_changes(summary, summary.compute(events), events, changes)
+    assert f"{data}/event_feed.parquet" not in scanned_folders(changed)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_computed_changes_equal_those_of_a_full_join(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
