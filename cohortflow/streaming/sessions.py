stream_sessions: carry open sessions from batch to batch

Symptom: Every batch rebuilt the open sessions from all stored events and counted closing sessions a second time.
Evidence: On 169,998 deliveries, a batch scanned the inbox three times and the stored events twice, plus once for the marks that noted where sessions had ended.
Fix: Merge a batch's events into the stored open sessions, move closed sessions over with the counts that they have, and take the receipts from the deliveries already in the batch.
Effect: at 1 GB of input CPU 1068 -> 1015 s, shuffle 2.66 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 5.41 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 4600 -> 2957 s, shuffle 17.35 -> 11.53 GB, spill 0.39 -> 0.00 GB, read 63.68 -> 32.39 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1628 -> 936 s, shuffle 2.40 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 5.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.events import EVENT_ORDER
+from cohortflow.functions.events import EVENT_ORDER, is_event
 from cohortflow.functions.numbers import quotient
 from cohortflow.functions.times import (
     MINUTE,
+    epoch_micros,
     floor_time,
     from_instant,
     later_by,
@@ -16,8 +17,8 @@ from cohortflow.functions.times import (
     time_literal,
     to_instant,
 )
-from cohortflow.lifecycle import LATENESS_HOURS, SESSION_GAP_MINUTES
-from cohortflow.operators.cleaning import stage_events
+from cohortflow.lifecycle import LATENESS_HOURS, LIFECYCLE_EVENTS, SESSION_GAP_MINUTES
+from cohortflow.operators.cleaning import normalize_events, stage_events
 from cohortflow.operators.skew import lookup_join
 from cohortflow.schemas import DELIVERY_ORDER
 from cohortflow.sources.scratch import checkpoint
@@ -36,7 +37,8 @@ class LiveSessions(OrderedJob):
 
     Spark's session window keeps only each open session's bounds. The session of a shared account
     may never end, so its event ids are not gathered in the state. They are appended to a table,
-    and counted from there by many tasks. Every batch stores both closed and open sessions.
+    and counted from there by many tasks. Every batch brings the stored open sessions up to date,
+    and moves those that the watermark has closed, with their counts, to the closed ones.
     """
 
     def __init__(self, spark: SparkSession, target: str, gap_minutes: int = SESSION_GAP_MINUTES):
@@ -47,30 +49,33 @@ class LiveSessions(OrderedJob):
         self.open = Table(spark, f"{target}/open_sessions", _SESSION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = (
-            stage_events(stream)
-            .where(is_timely() & F.col("event_id").isNotNull())
-            .select("user_id", *EVENT_ORDER, *DELIVERY_ORDER)
+        """Every delivery, with an ``event_id`` only if it counts, and the sessions that close."""
+        counts = is_event(*LIFECYCLE_EVENTS) & is_timely() & F.col("event_id").isNotNull()
+        deliveries = normalize_events(stream).select(
+            "user_id",
+            "event_ts_utc",
+            F.when(counts, F.col("event_id")).alias("event_id"),
+            *DELIVERY_ORDER,
         )
-        moments = events.withColumn("instant", to_instant("event_ts_utc"))
+        events = stage_events(stream).where(counts)
+        moments = events.select("user_id", to_instant("event_ts_utc").alias("instant"))
         # The extra second admits an event that is exactly as late as allowed.
         closing = self._bounds(moments.withWatermark("instant", f"{LATENESS_HOURS} hours 1 second"))
-        return events.unionByName(closing, allowMissingColumns=True)
+        return deliveries.unionByName(closing, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        is_event = F.col("event_id").isNotNull()
-        arrived = batch.where(is_event & ~self.is_overtaken())
-        events = arrived.select("user_id", *EVENT_ORDER).distinct()
-        closed = batch.where(~is_event).select("user_id", "session_start", "session_end")
-        # A row without an event id notes that the user's events up to then are no longer open.
-        endings = closed.select("user_id", F.col("session_end").alias("event_ts_utc"))
-        self.events.append(events.unionByName(endings, allowMissingColumns=True), label)
-
-        still_open = self._open_sessions().withColumn("is_open", F.lit(True))
-        sessions = closed.withColumn("is_open", F.lit(False)).unionByName(still_open)
-        counted = checkpoint(self._with_event_counts(checkpoint(sessions)))
-        self.closed.append(counted.where("NOT is_open").drop("is_open"), label)
-        self.open.replace(counted.where("is_open").drop("is_open"), label)
+        arrived = batch.where(F.col("event_id").isNotNull() & ~self.is_overtaken())
+        self.events.append(arrived.select("user_id", *EVENT_ORDER).distinct(), label)
+
+        # Sessions close in the order of their ends, and only once no timely event can reach them.
+        # So an earlier batch has stored each of them with its final count.
+        stored, closed_until = self.open.read(), batch.agg(F.max("session_end")).first()[0]
+        has_ended = F.col("session_end") <= time_literal(closed_until)
+        is_closed = has_ended if closed_until else F.lit(False)
+        self.closed.append(stored.where(is_closed), label)
+
+        sessions = checkpoint(self._open_sessions(stored.where(~is_closed), arrived))
+        self.open.replace(self._with_event_counts(sessions), label)
         if self.events.is_fragmented():
             self.events.replace(self._open_events())
 
@@ -78,15 +83,31 @@ class LiveSessions(OrderedJob):
         """The closed sessions, and the open ones as they stood after the last batch."""
         return self.closed.read().unionByName(self.open.read())
 
-    def _open_sessions(self) -> DataFrame:
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        # The batch holds every delivery, so the receipts need no scan of the inbox of their own.
+        return self.prepare(stream)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        deliveries = batch.where(F.col("session_end").isNull())
+        receipts = deliveries.select(F.struct(*DELIVERY_ORDER).alias("receipt"))
+        super()._apply(batch.unionByName(receipts, allowMissingColumns=True), label)
+
+    def _open_sessions(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The bounds of the ``earlier`` sessions and of the ``arrived`` events, taken together."""
         time = F.col("event_ts_utc")
         # The first and last event of each slot decide the bounds, however many lie between.
-        return self._bounds(
-            self._open_events()
-            .groupBy("user_id", floor_time(time, self.gap))
+        new = (
+            arrived.groupBy("user_id", floor_time(time, self.gap))
             .agg(F.array(to_instant(F.min(time)), to_instant(F.max(time))).alias("ends"))
             .select("user_id", F.explode("ends").alias("instant"))
         )
+        # Moments one gap apart, from a session's start to its end, stand for all of its events.
+        start, end = epoch_micros("session_start"), epoch_micros("session_end")
+        steps = F.array_union(F.sequence(start, end, F.lit(self.gap)), F.array(end))
+        old = earlier.select("user_id", F.explode(steps).alias("micros")).select(
+            "user_id", F.timestamp_micros("micros").alias("instant")
+        )
+        return self._bounds(new.unionByName(old))
 
     def _bounds(self, moments: DataFrame) -> DataFrame:
         """The sessions that each user's ``instant`` values fall into."""
@@ -102,13 +123,9 @@ class LiveSessions(OrderedJob):
         )
 
     def _open_events(self) -> DataFrame:
-        rows, is_ending = self.events.read(), F.col("event_id").isNull()
-        ended = checkpoint(
-            rows.where(is_ending).groupBy("user_id").agg(F.max("event_ts_utc").alias("ended"))
-        )
-        events = lookup_join(rows.where(~is_ending), ended, ["user_id"], EVENT_ORDER, how="left")
-        is_open = F.col("ended").isNull() | (F.col("event_ts_utc") > F.col("ended"))
-        return events.where(is_open).drop("ended")
+        starts = self.open.read().groupBy("user_id").agg(F.min("session_start").alias("since"))
+        events = lookup_join(self.events.read(), checkpoint(starts), ["user_id"], EVENT_ORDER)
+        return events.where(F.col("event_ts_utc") >= F.col("since")).drop("since")
 
     def _with_event_counts(self, sessions: DataFrame) -> DataFrame:
         span = sessions.agg(F.min("session_start"), F.max("session_end")).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -181,6 +182,32 @@ def test_every_batch_stores_the_open_sessions_and_a_repeat_opens_none(spark, tmp
     assert feeder.repeat_first_file() == sessions
 
 
+def test_a_sessions_batch_reads_the_inbox_twice_and_the_stored_events_once(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, LiveSessions)
+    feeder.job.events.read = mock.Mock(wraps=feeder.job.events.read)
+    feeder.land(at(), event(1, 1, "login", at()))
+    query = feeder.job.start(feeder.stream)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 2
+    assert feeder.job.events.read.call_count == 1
+
+
+def test_a_long_session_outlasts_others_and_ignores_odd_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 1)
+    feeder = Feeder(spark, tmp_path, LiveSessions)
+    steady = [event(i, 1, "login", at(minutes=25 * i)) for i in range(90)]
+    odd = [event(None, 2, "login", at(minutes=9)), event(91, None, "login", at()), NOTHING]
+    odd += [event(92, 2, None, at()), event(93, 2, "ping", at()), event(94, 2, "login", None)]
+    feeder.land(at(hours=19), *steady[:45], *[event(90, 2, "login", at())] * 2, *odd)
+    feeder.deliver(at(hours=38), *steady[45:])
+    # Event 0 is corrected into the middle of its session, where event 95 is new as well.
+    late = [event(i, 1, "login", at(hours=20, minutes=1)) for i in (0, 95)]
+    sessions = [(1, at(), at(minutes=25 * 89), 91), (2, at(), at(), 1)]
+    assert feeder.deliver(at(hours=39), *late) == sessions
+    assert sorted_rows(feeder.job.closed.read()) == sessions[1:]
+    assert feeder.repeat_first_file() == sessions
+
+
 def test_an_earlier_signup_takes_a_conversion_back(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, lambda *args: SignupConversions(*args, within_days=0))
     both = [event(1, 1, "signup", at(hours=5)), event(2, 1, "subscribe", at(hours=4))]
